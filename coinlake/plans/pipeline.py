@@ -96,15 +96,18 @@ class Warehouse:
         clock: RunClock | None = None,
         store: TableStore | None = None,
         overrides: dict[str, DataFrame] | None = None,
+        builders: dict[str, Callable[[], DataFrame]] | None = None,
     ):
         self.spark = prepare(spark)
         self.raw = raw
         self.clock = clock or RunClock()
         self.store = store
         self._tables: dict[str, DataFrame] = dict(overrides or {})
+        self.builders: dict[str, Callable[[], DataFrame]] = dict(builders or {})
         self.written: dict[str, int] = {}
         self.on_written: Callable[[str], None] | None = None
         self.data_dir: str | None = None
+        self._finished: dict[str, int] | None = None
 
     @classmethod
     def from_dir(
@@ -119,12 +122,25 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = getattr(self, "_build_" + name)()
+            if self.store is not None and name in self.finished:
+                # Written by an earlier attempt of this same run: reuse, do not rewrite.
+                self._tables[name] = self.store.read(name)
+                self.written[name] = self.finished[name]
+                return self._tables[name]
+            build = self.builders.get(name) or getattr(self, "_build_" + name)
+            df = build()
             if self.store is not None and name in LAYOUT:
                 df = self._persist(name, df)
             self._tables[name] = df
         return self._tables[name]
 
+    @property
+    def finished(self) -> dict[str, int]:
+        """Tables this run already wrote completely (read from the store's manifest)."""
+        if self._finished is None:
+            self._finished = self.store.finished(self.clock.run_id) if self.store is not None else {}
+        return self._finished
+
     def _persist(self, name: str, df: DataFrame) -> DataFrame:
         cluster_by, by_load_date = LAYOUT[name]
         stamp = "updated_at" if "updated_at" in df.columns else ("ingested_at" if "ingested_at" in df.columns else None)

@@ -41,37 +41,46 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def read_raw_csv(
-    spark: SparkSession, folder: str, table: str = "raw_trades"
-) -> tuple[DataFrame, DataFrame]:
-    """Read every headed CSV file of a folder as one raw table.
+CORRUPT_COLUMN = "_malformed_line"
+
+
+def read_raw_csv(spark: SparkSession, folder: str, table: str = "raw_trades") -> DataFrame:
+    """Read every headed CSV file of a folder (or glob) as one raw table.
 
     Columns are declared as strings before reading, so no value is re-typed and
     outer spaces and case survive. An empty field is NULL. A line whose field
-    count differs from the schema is set aside: the second result holds such
-    lines (``file``, ``line``) and the first holds only the well-formed rows.
+    count differs from the schema keeps its text in ``_malformed_line``; every
+    other row has NULL there.
     """
     schema = RAW_SCHEMAS[table]
-    corrupt = "_malformed_line"
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType(), True)])
-    parsed = (
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+    return (
         spark.read.schema(with_corrupt)
         .option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt)
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("enforceSchema", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
         .csv(folder)
     )
+
+
+def ingest_csv_extract(spark: SparkSession, folder: str, out_dir: str, table: str = "raw_trades") -> DataFrame:
+    """Load every CSV file of ``folder`` into the raw table ``<out_dir>/<table>``.
+
+    The files are parsed once into a landing copy; well-formed rows become the
+    raw table and malformed lines go to ``<out_dir>/<table>_bad_records``.
+    Returns the written raw table.
+    """
     from pyspark.sql import functions as F
 
-    # The corrupt-record column may only be read after the scan is cached or
-    # projected together with other columns; select it with the file name.
-    tagged = parsed.select("*", F.input_file_name().alias("_file"))
-    good = tagged.where(F.col(corrupt).isNull()).select(*schema.names)
-    bad = tagged.where(F.col(corrupt).isNotNull()).select(
-        F.col("_file").alias("file"), F.col(corrupt).alias("line")
-    )
-    return good, bad
+    landing = f"{out_dir}/{table}_parsed"
+    read_raw_csv(spark, folder, table).write.mode("overwrite").parquet(landing)
+    parsed = spark.read.parquet(landing)
+    names = RAW_SCHEMAS[table].names
+    parsed.where(F.col(CORRUPT_COLUMN).isNull()).select(*names).write.mode("overwrite").parquet(f"{out_dir}/{table}")
+    parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line")).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/{table}_bad_records")
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{out_dir}/{table}")
