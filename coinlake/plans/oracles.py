@@ -1 +1,29 @@
-ORACLE_SQL: dict[str, str] = {}
+"""Every DuckDB SQL statement that states a job's result, by job name."""
+
+from __future__ import annotations
+
+from coinlake.plans import models
+
+ORACLE_SQL: dict[str, str] = {
+    "stage_users": models.STAGE_USERS_SQL,
+    "stage_tokens": models.STAGE_TOKENS_SQL,
+    "stage_trades": models.STAGE_TRADES_SQL,
+    "stage_transfers": models.STAGE_TRANSFERS_SQL,
+    "user_dim": models.USER_DIM_SQL,
+    "token_dim": models.TOKEN_DIM_SQL,
+    "trade_side_dim": models.TRADE_SIDE_DIM_SQL,
+    "trade_status_dim": models.TRADE_STATUS_DIM_SQL,
+    "transfer_status_dim": models.TRANSFER_STATUS_DIM_SQL,
+    "trade_facts": models.TRADE_FACTS_SQL,
+    "transfer_facts": models.TRANSFER_FACTS_SQL,
+    "trade_details": models.TRADE_DETAILS_SQL,
+    "transfer_details": models.TRANSFER_DETAILS_SQL,
+    "token_summary": models.TOKEN_SUMMARY_SQL,
+    "user_pareto_monthly": models.USER_PARETO_MONTHLY_SQL,
+    "user_journey": models.USER_JOURNEY_SQL,
+    "region_retention": models.REGION_RETENTION_SQL,
+    "region_retention_by_cohort": models.REGION_RETENTION_BY_COHORT_SQL,
+    "category_retention": models.CATEGORY_RETENTION_SQL,
+    "token_amount_quartiles": models.TOKEN_AMOUNT_QUARTILES_SQL,
+    "transfer_volume_outliers": models.TRANSFER_VOLUME_OUTLIERS_SQL,
+}
