@@ -20,6 +20,16 @@ ZERO_USD = F.lit(0).cast("decimal(38,18)")
 ZERO_UNITS = F.lit(0).cast("decimal(38,9)")
 
 
+def _exact_difference(a: F.Column, b: F.Column) -> F.Column:
+    """``a - b`` for two decimal(38,9) sums without losing the ninth decimal.
+
+    Spark widens the result of a difference by one digit; at 38 digits it
+    drops a decimal place instead. Both sides fit 36 digits, so the difference
+    is taken there and is exact.
+    """
+    return (a.cast("decimal(36,9)") - b.cast("decimal(36,9)")).cast("decimal(38,9)")
+
+
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, data_dir)
 
@@ -172,7 +182,7 @@ def user_token_position(spark: SparkSession, data_dir: str) -> DataFrame:
         "token_id",
         bought.alias("bought"),
         sold.alias("sold"),
-        (bought - sold).cast("decimal(38,9)").alias("net"),
+        _exact_difference(bought, sold).alias("net"),
         F.coalesce(F.col("bu"), ZERO_USD).cast("decimal(38,18)").alias("buy_usd"),
         F.coalesce(F.col("su"), ZERO_USD).cast("decimal(38,18)").alias("sell_usd"),
     )
@@ -367,7 +377,7 @@ def transfer_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("transfers"),
     )
     return agg.select(
-        "user_id", "token_id", "received", "sent", (F.col("received") - F.col("sent")).cast("decimal(38,9)").alias("net"), "transfers"
+        "user_id", "token_id", "received", "sent", _exact_difference(F.col("received"), F.col("sent")).alias("net"), "transfers"
     )
 
 
@@ -412,3 +422,197 @@ def self_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.where(F.col("sender_id") == F.col("receiver_id")).select(
         "transfer_id", "sender_id", "token_id", "amount", "status_id", "transfer_created_time"
     )
+
+
+# -- the same results in DuckDB SQL over the raw tables, for checking ------------------
+
+from coinlake.plans.models import JOURNEYS_CTE, _cohort_query, monthly_pareto_sql  # noqa: E402
+from coinlake.plans.sql_layers import with_layers  # noqa: E402
+
+_MONTH = "CAST(date_trunc('month', {0}) AS DATE)"
+
+TOKEN_PARETO_MONTHLY_SQL = monthly_pareto_sql("token_id")
+
+TOKEN_CONCENTRATION_MONTHLY_SQL = with_layers("""
+, per_token AS (
+  SELECT CAST(date_trunc('month', trade_created_time) AS DATE) AS month, token_id, sum(trade_amount_usd) AS amount
+  FROM trade_facts WHERE status_id = 'TST1' AND trade_amount_usd IS NOT NULL AND token_id IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT *, CAST(amount AS DOUBLE) / CAST(sum(amount) OVER (PARTITION BY month) AS DOUBLE) AS share,
+    sum(amount) OVER (PARTITION BY month) AS total
+  FROM per_token
+)
+SELECT month, CAST(count(*) AS BIGINT) AS tokens, arg_min(token_id, (-amount, token_id)) AS top_token,
+  max(share) AS top_share, sum(share * share) AS hhi
+FROM shares WHERE total > 0 GROUP BY month""")
+
+
+def _segment_volume_sql(segment: str) -> str:
+    return with_layers(f"""
+SELECT CAST(date_trunc('month', trade_created_time) AS DATE) AS month, {segment},
+  CAST(count(DISTINCT trade_id) AS BIGINT) AS trades, CAST(count(DISTINCT user_id) AS BIGINT) AS traders,
+  CAST(sum(trade_amount_usd) AS DECIMAL(38,18)) AS volume_usd
+FROM trade_details WHERE status = 'FILLED' GROUP BY ALL""")
+
+
+REGION_VOLUME_MONTHLY_SQL = _segment_volume_sql("region")
+CATEGORY_VOLUME_MONTHLY_SQL = _segment_volume_sql("category")
+
+DAILY_EXCHANGE_SUMMARY_SQL = with_layers("""
+, t AS (
+  SELECT CAST(trade_created_time AS DATE) AS day, count(*) AS filled_trades, sum(trade_amount_usd) AS volume_usd,
+    count(DISTINCT user_id) AS traders
+  FROM trade_facts WHERE status_id = 'TST1' GROUP BY ALL
+), x AS (
+  SELECT CAST(transfer_created_time AS DATE) AS day, count(*) AS transfers, count(DISTINCT sender_id) AS senders
+  FROM transfer_facts WHERE status_id = 'PTST1' GROUP BY ALL
+)
+SELECT coalesce(t.day, x.day) AS day, CAST(coalesce(filled_trades, 0) AS BIGINT) AS filled_trades,
+  CAST(coalesce(volume_usd, 0) AS DECIMAL(38,18)) AS volume_usd, CAST(coalesce(traders, 0) AS BIGINT) AS traders,
+  CAST(coalesce(transfers, 0) AS BIGINT) AS transfers, CAST(coalesce(senders, 0) AS BIGINT) AS senders
+FROM t FULL JOIN x ON t.day = x.day""")
+
+TOKEN_DAILY_OHLC_SQL = with_layers("""
+SELECT token_id, CAST(trade_created_time AS DATE) AS day,
+  arg_min(price_usd, (trade_created_time, trade_id)) AS open, max(price_usd) AS high, min(price_usd) AS low,
+  arg_max(price_usd, (trade_created_time, trade_id)) AS close, CAST(count(*) AS BIGINT) AS trades,
+  CAST(sum(quantity) AS DECIMAL(38,9)) AS quantity
+FROM trade_facts WHERE status_id = 'TST1' AND token_id IS NOT NULL AND price_usd IS NOT NULL GROUP BY ALL""")
+
+TRADE_FAILURE_RATE_SQL = with_layers("""
+SELECT token_id, CAST(date_trunc('month', trade_created_time) AS DATE) AS month, CAST(count(*) AS BIGINT) AS trades,
+  CAST(count(*) FILTER (WHERE status_id = 'TST2') AS BIGINT) AS not_filled,
+  count(*) FILTER (WHERE status_id = 'TST2') / count(*) AS failure_rate
+FROM trade_facts GROUP BY ALL""")
+
+TRADE_SIDE_BALANCE_MONTHLY_SQL = with_layers("""
+, agg AS (
+  SELECT token_id, CAST(date_trunc('month', trade_created_time) AS DATE) AS month,
+    CAST(coalesce(sum(trade_amount_usd) FILTER (WHERE side_id = 'TSD1'), 0) AS DECIMAL(38,18)) AS buy_usd,
+    CAST(coalesce(sum(trade_amount_usd) FILTER (WHERE side_id = 'TSD2'), 0) AS DECIMAL(38,18)) AS sell_usd
+  FROM trade_facts WHERE status_id = 'TST1' GROUP BY ALL
+)
+SELECT *, CAST(buy_usd AS DOUBLE) / nullif(CAST(buy_usd AS DOUBLE) + CAST(sell_usd AS DOUBLE), 0) AS buy_share FROM agg""")
+
+TOP_TRADERS_SQL = with_layers("""
+, per_user AS (
+  SELECT user_id, CAST(sum(trade_amount_usd) AS DECIMAL(38,18)) AS volume_usd, CAST(count(*) AS BIGINT) AS trades
+  FROM trade_facts WHERE status_id = 'TST1' AND user_id IS NOT NULL GROUP BY user_id
+), ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY volume_usd DESC) AS BIGINT) AS rank FROM per_user WHERE volume_usd IS NOT NULL
+), top AS (SELECT * FROM ranked WHERE rank <= 100)
+SELECT user_id, volume_usd, trades, rank, CAST(volume_usd AS DOUBLE) / CAST(sum(volume_usd) OVER () AS DOUBLE) AS share
+FROM top""")
+
+USER_TOKEN_POSITION_SQL = with_layers("""
+, agg AS (
+  SELECT user_id, token_id,
+    CAST(coalesce(sum(quantity) FILTER (WHERE side_id = 'TSD1'), 0) AS DECIMAL(38,9)) AS bought,
+    CAST(coalesce(sum(quantity) FILTER (WHERE side_id = 'TSD2'), 0) AS DECIMAL(38,9)) AS sold,
+    CAST(coalesce(sum(trade_amount_usd) FILTER (WHERE side_id = 'TSD1'), 0) AS DECIMAL(38,18)) AS buy_usd,
+    CAST(coalesce(sum(trade_amount_usd) FILTER (WHERE side_id = 'TSD2'), 0) AS DECIMAL(38,18)) AS sell_usd
+  FROM trade_facts WHERE status_id = 'TST1' AND user_id IS NOT NULL AND token_id IS NOT NULL GROUP BY ALL
+)
+SELECT user_id, token_id, bought, sold, CAST(bought - sold AS DECIMAL(38,9)) AS net, buy_usd, sell_usd FROM agg""")
+
+USER_MONTHLY_CUMULATIVE_VOLUME_SQL = with_layers("""
+, m AS (
+  SELECT user_id, CAST(date_trunc('month', trade_created_time) AS DATE) AS month, CAST(count(*) AS BIGINT) AS trades,
+    CAST(coalesce(sum(trade_amount_usd), 0) AS DECIMAL(38,18)) AS month_volume
+  FROM trade_facts WHERE status_id = 'TST1' AND user_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(month_volume) OVER (PARTITION BY user_id ORDER BY month) AS DECIMAL(38,18)) AS cumulative_volume,
+  CAST(count(*) OVER (PARTITION BY user_id ORDER BY month) AS BIGINT) AS active_months
+FROM m""")
+
+MONTHLY_ACTIVE_USERS_SQL = with_layers("""
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS month,
+  CAST(count(DISTINCT user_id) FILTER (WHERE role = 'trader') AS BIGINT) AS traders,
+  CAST(count(DISTINCT user_id) FILTER (WHERE role = 'sender') AS BIGINT) AS senders,
+  CAST(count(DISTINCT user_id) FILTER (WHERE role = 'receiver') AS BIGINT) AS receivers,
+  CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
+FROM events WHERE event_time IS NOT NULL GROUP BY ALL""")
+
+OVERALL_RETENTION_SQL = _cohort_query(
+    "", "cohort", True,
+    "SELECT first_month, diff, total_users, size AS cohort_size, retention_rate FROM final",
+)
+
+FIRST_TOUCH_MIX_MONTHLY_SQL = with_layers(JOURNEYS_CTE + """
+, firsts AS (
+  SELECT CAST(date_trunc('month', least(min_trade_time, min_sender_time, min_receiver_time)) AS DATE) AS first_month,
+    start_from, start_as
+  FROM journey WHERE user_id IS NOT NULL
+), c AS (SELECT first_month, start_from, start_as, CAST(count(*) AS BIGINT) AS users FROM firsts GROUP BY ALL)
+SELECT *, users / sum(users) OVER (PARTITION BY first_month) AS share FROM c""")
+
+INACTIVE_USERS_SQL = with_layers(JOURNEYS_CTE + """
+, la AS (
+  SELECT *, greatest(max_trade_time, max_sender_time, max_receiver_time) AS last_activity FROM journey
+  WHERE user_id IS NOT NULL
+), latest AS (SELECT max(last_activity) AS as_of FROM la)
+SELECT user_id, last_activity,
+  CAST(floor((epoch(as_of) - epoch(last_activity)) / 86400) AS BIGINT) AS days_inactive, start_from, is_trade, is_p2p
+FROM la, latest WHERE epoch(as_of) - epoch(last_activity) > 90 * 86400""")
+
+SIGNUP_CONVERSION_SQL = with_layers(JOURNEYS_CTE + """
+, su AS (
+  SELECT user_id, min(signup_date) AS signup_date FROM user_dim
+  WHERE user_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY user_id
+), b AS (SELECT su.*, j.is_trade, j.is_p2p FROM su LEFT JOIN journey j ON su.user_id = j.user_id)
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, CAST(count(*) AS BIGINT) AS signed_up,
+  CAST(count(*) FILTER (WHERE is_trade) AS BIGINT) AS traded, CAST(count(*) FILTER (WHERE is_p2p) AS BIGINT) AS used_p2p,
+  count(*) FILTER (WHERE is_trade) / count(*) AS trade_rate, count(*) FILTER (WHERE is_p2p) / count(*) AS p2p_rate
+FROM b GROUP BY ALL""")
+
+SIGNUP_AFTER_FIRST_ACTIVITY_SQL = with_layers(JOURNEYS_CTE + """
+, fa AS (
+  SELECT user_id, CAST(least(min_trade_time, min_sender_time, min_receiver_time) AS DATE) AS first_activity_date
+  FROM journey WHERE user_id IS NOT NULL
+), su AS (
+  SELECT user_id, min(signup_date) AS signup_date FROM user_dim
+  WHERE user_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY user_id
+)
+SELECT fa.user_id, su.signup_date, fa.first_activity_date,
+  CAST(datediff('day', fa.first_activity_date, su.signup_date) AS BIGINT) AS days_early
+FROM fa JOIN su ON fa.user_id = su.user_id WHERE su.signup_date > fa.first_activity_date""")
+
+USERS_WITH_SEVERAL_REGIONS_SQL = with_layers("""
+SELECT user_id, list_sort(list(DISTINCT region)) AS regions, CAST(count(DISTINCT region) AS BIGINT) AS region_count
+FROM user_dim WHERE user_id IS NOT NULL AND region IS NOT NULL GROUP BY user_id HAVING count(DISTINCT region) >= 2""")
+
+TRANSFER_NET_FLOW_SQL = with_layers("""
+, ok AS (SELECT * FROM transfer_facts WHERE status_id = 'PTST1' AND token_id IS NOT NULL AND amount IS NOT NULL),
+legs AS (
+  SELECT receiver_id AS user_id, token_id, amount AS received, CAST(0 AS DECIMAL(38,9)) AS sent, 1 AS n FROM ok
+  UNION ALL
+  SELECT sender_id, token_id, CAST(0 AS DECIMAL(38,9)), amount,
+    CASE WHEN sender_id = receiver_id THEN 0 ELSE 1 END FROM ok
+), agg AS (
+  SELECT user_id, token_id, CAST(sum(received) AS DECIMAL(38,9)) AS received, CAST(sum(sent) AS DECIMAL(38,9)) AS sent,
+    CAST(sum(n) AS BIGINT) AS transfers
+  FROM legs WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT user_id, token_id, received, sent, CAST(received - sent AS DECIMAL(38,9)) AS net, transfers FROM agg""")
+
+TRANSFER_PAIRS_SQL = with_layers("""
+SELECT sender_id, receiver_id, token_id, CAST(count(*) AS BIGINT) AS transfers, CAST(sum(amount) AS DECIMAL(38,9)) AS amount,
+  min(transfer_created_time) AS first_time, max(transfer_created_time) AS last_time
+FROM transfer_facts WHERE status_id = 'PTST1' AND sender_id IS NOT NULL AND receiver_id IS NOT NULL AND token_id IS NOT NULL
+GROUP BY ALL""")
+
+REGION_TRANSFER_CORRIDORS_SQL = with_layers("""
+SELECT sender_region, receiver_region, token_id, CAST(count(*) AS BIGINT) AS transfers,
+  CAST(count(DISTINCT transfer_id) AS BIGINT) AS distinct_transfers, CAST(count(DISTINCT sender_id) AS BIGINT) AS senders,
+  CAST(count(DISTINCT receiver_id) AS BIGINT) AS receivers, CAST(sum(amount) AS DECIMAL(38,9)) AS amount
+FROM transfer_details WHERE status = 'SUCCESS' GROUP BY ALL""")
+
+TRANSFER_FAILURE_RATE_SQL = with_layers("""
+SELECT token_id, CAST(date_trunc('month', transfer_created_time) AS DATE) AS month, CAST(count(*) AS BIGINT) AS transfers,
+  CAST(count(*) FILTER (WHERE status_id = 'PTST2') AS BIGINT) AS not_success,
+  count(*) FILTER (WHERE status_id = 'PTST2') / count(*) AS failure_rate
+FROM transfer_facts GROUP BY ALL""")
+
+SELF_TRANSFERS_SQL = with_layers("""
+SELECT transfer_id, sender_id, token_id, amount, status_id, transfer_created_time FROM transfer_facts
+WHERE sender_id = receiver_id""")

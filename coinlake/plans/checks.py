@@ -189,3 +189,95 @@ def trade_version_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return ties.join(kept_rows, "trade_id", "left").select(
         "trade_id", "trade_updated_time", "versions", "statuses", "kept_status"
     )
+
+
+# -- the same results in DuckDB SQL over the raw tables, for checking ------------------
+
+from coinlake.plans.models import TRANSFER_VOLUME_OUTLIERS_SQL  # noqa: E402,F401
+from coinlake.plans.sql_layers import _date, _decimal, _ts, layers, with_layers  # noqa: E402
+
+
+def _failing(table: str, key: str, column: str, parsed: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, {key} AS row_id, '{column}' AS column_name, {column} AS raw_value "
+        f"FROM {table} WHERE {column} IS NOT NULL AND {parsed} IS NULL"
+    )
+
+
+def _raw_validation_sql() -> str:
+    parts = [_failing("raw_users", "user_id", "signup_date", _date("signup_date"))]
+    for t in ("raw_trades", "raw_trades_increment"):
+        parts += [
+            _failing(t, "trade_id", "price_usd", _decimal("price_usd", 18, 9)),
+            _failing(t, "trade_id", "quantity", _decimal("quantity", 19, 9)),
+            _failing(t, "trade_id", "trade_created_time", _ts("trade_created_time")),
+            _failing(t, "trade_id", "trade_updated_time", _ts("trade_updated_time")),
+        ]
+    for t in ("raw_p2p_transfers", "raw_p2p_transfers_increment"):
+        parts += [
+            _failing(t, "transfer_id", "amount", _decimal("amount", 38, 9)),
+            _failing(t, "transfer_id", "transfer_created_time", _ts("transfer_created_time")),
+            _failing(t, "transfer_id", "transfer_updated_time", _ts("transfer_updated_time")),
+        ]
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_VALIDATION_REPORT_SQL = _raw_validation_sql()
+
+_STAGED_COLUMNS = {
+    "stage_users": ["user_id", "region", "signup_date"],
+    "stage_tokens": ["token_id", "token_name", "category"],
+    "stage_trades": ["trade_id", "user_id", "token_id", "side", "price_usd", "quantity", "status",
+                     "trade_created_time", "trade_updated_time"],
+    "stage_transfers": ["transfer_id", "sender_id", "receiver_id", "token_id", "amount", "status",
+                        "transfer_created_time", "transfer_updated_time"],
+}
+
+NULL_VALUE_PROFILE_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows, "
+    f"CAST(count(*) AS BIGINT) AS total_rows, "
+    f"coalesce(count(*) FILTER (WHERE {c} IS NULL) / nullif(count(*), 0), 0) AS null_share FROM {t}"
+    for t, cols in _STAGED_COLUMNS.items() for c in cols
+))
+
+DUPLICATE_KEYS_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {cols[0]} AS key_value, CAST(count(*) AS BIGINT) AS occurrences, "
+    f"CAST(count(DISTINCT ({', '.join(cols)})) AS BIGINT) AS distinct_rows FROM {t} "
+    f"WHERE {cols[0]} IS NOT NULL GROUP BY {cols[0]} HAVING count(*) > 1"
+    for t, cols in _STAGED_COLUMNS.items()
+))
+
+ORPHAN_REFERENCES_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS fact_rows FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {dk} FROM {d} WHERE {dk} IS NOT NULL) GROUP BY {c}"
+    for t, c, d, dk in [
+        ("trade_facts", "user_id", "user_dim", "user_id"),
+        ("trade_facts", "token_id", "token_dim", "token_id"),
+        ("transfer_facts", "sender_id", "user_dim", "user_id"),
+        ("transfer_facts", "receiver_id", "user_dim", "user_id"),
+        ("transfer_facts", "token_id", "token_dim", "token_id"),
+    ]
+))
+
+UNEXPECTED_CODES_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS rows FROM {t} "
+    f"WHERE {c} IS NULL OR {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
+    for t, c, vals in EXPECTED_CODES
+))
+
+TRADE_VERSION_TIES_SQL = with_layers("""
+, top AS (
+  SELECT * FROM (SELECT *, max(trade_updated_time) OVER (PARTITION BY trade_id) AS latest FROM stage_trades)
+  WHERE trade_updated_time = latest
+), ties AS (
+  SELECT trade_id, max(trade_updated_time) AS trade_updated_time,
+    CAST(count(DISTINCT (trade_id, user_id, token_id, side, price_usd, quantity, status, trade_created_time, trade_updated_time)) AS BIGINT) AS versions,
+    list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)) AS statuses
+  FROM top GROUP BY trade_id HAVING versions >= 2
+), kept AS (
+  SELECT trade_id, status AS kept_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY trade_updated_time DESC NULLS LAST, user_id DESC NULLS LAST,
+      token_id DESC NULLS LAST, side DESC NULLS LAST, price_usd DESC NULLS LAST, quantity DESC NULLS LAST,
+      status DESC NULLS LAST, trade_created_time DESC NULLS LAST) AS rn FROM stage_trades) WHERE rn = 1
+)
+SELECT ties.trade_id, trade_updated_time, versions, statuses, kept_status FROM ties LEFT JOIN kept USING (trade_id)""")

@@ -238,3 +238,82 @@ def trade_facts_partition_merge(spark: SparkSession, data_dir: str, work_dir: st
     write_table(target, folder, partition_by=["month"])
     delta = warehouse.trade_facts(nx.trade_delta(), nx.clock)
     return partition_merge(spark, folder, delta)
+
+
+# -- the same results in DuckDB SQL over the raw tables, for checking ------------------
+
+from coinlake.plans.sql_layers import (  # noqa: E402
+    TRADE_ORDER,
+    layers,
+    staged_trades_select,
+    staged_transfers_select,
+    trade_facts_select,
+    with_layers,
+)
+
+_BOTH_TRADES = "(SELECT * FROM raw_trades UNION ALL SELECT * FROM raw_trades_increment)"
+_BOTH_TRANSFERS = "(SELECT * FROM raw_p2p_transfers UNION ALL SELECT * FROM raw_p2p_transfers_increment)"
+
+TRADE_FACTS_FULL_REFRESH_SQL = layers(_BOTH_TRADES, _BOTH_TRANSFERS) + "SELECT * FROM trade_facts"
+
+_TRADE_DELTA = f"""
+, inc AS ({staged_trades_select('raw_trades_increment')})
+, mark AS (SELECT max(trade_updated_time) AS m FROM trade_facts)
+, delta AS (SELECT inc.* FROM inc, mark WHERE mark.m IS NULL OR inc.trade_updated_time > mark.m)
+, delta_facts AS ({trade_facts_select('delta')})
+, merged AS (
+  SELECT f.* FROM trade_facts f ANTI JOIN delta_facts d ON f.trade_id = d.trade_id
+  UNION ALL SELECT * FROM delta_facts
+)
+"""
+TRADE_FACTS_INCREMENTAL_SQL = with_layers(_TRADE_DELTA + "SELECT * FROM merged")
+
+_TRANSFER_DELTA = f"""
+, xinc AS ({staged_transfers_select('raw_p2p_transfers_increment')})
+, xmark AS (SELECT max(transfer_updated_time) AS m FROM transfer_facts)
+, xdelta AS (SELECT xinc.* FROM xinc, xmark WHERE xmark.m IS NULL OR xinc.transfer_updated_time > xmark.m)
+, xdelta_facts AS (
+  SELECT transfer_id, sender_id, receiver_id, token_id, amount,
+    CASE WHEN status = 'SUCCESS' THEN 'PTST1' ELSE 'PTST2' END AS status_id, transfer_created_time, transfer_updated_time
+  FROM xdelta
+)
+"""
+TRANSFER_FACTS_INCREMENTAL_SQL = with_layers(_TRANSFER_DELTA + """
+SELECT f.* FROM transfer_facts f ANTI JOIN xdelta_facts d ON f.transfer_id = d.transfer_id
+UNION ALL SELECT * FROM xdelta_facts""")
+
+TRANSFER_MERGE_CONFLICTS_SQL = with_layers(_TRANSFER_DELTA + """
+, d AS (SELECT transfer_id, CAST(count(*) AS BIGINT) AS delta_rows FROM xdelta GROUP BY transfer_id HAVING count(*) >= 2)
+, t AS (SELECT transfer_id, CAST(count(*) AS BIGINT) AS target_rows FROM transfer_facts GROUP BY transfer_id)
+SELECT d.transfer_id, delta_rows, target_rows FROM d JOIN t ON d.transfer_id = t.transfer_id""")
+
+TRADES_ABOVE_MARK_SQL = with_layers(_TRADE_DELTA + "SELECT * FROM delta")
+
+LATE_TRADE_ROWS_SQL = with_layers(_TRADE_DELTA + """
+, late AS (
+  SELECT trade_id, user_id, token_id, side, price_usd, quantity, status, trade_created_time, trade_updated_time,
+    CAST(count(*) AS BIGINT) AS rows_in_extract
+  FROM inc, mark WHERE inc.trade_updated_time <= mark.m GROUP BY ALL
+)
+SELECT late.trade_id, trade_created_time, trade_updated_time, status,
+  late.trade_id NOT IN (SELECT trade_id FROM trade_facts) AS is_new_trade,
+  CAST(floor((epoch_us(mark.m) - epoch_us(trade_updated_time)) / 1000000) AS BIGINT) AS lag_seconds, rows_in_extract
+FROM late, mark""")
+
+TRADE_FACTS_LOOKBACK_SQL = with_layers(f"""
+, inc AS ({staged_trades_select('raw_trades_increment')})
+, mark AS (SELECT max(trade_updated_time) AS m FROM stage_trades)
+, candidates AS (
+  SELECT *, 1 AS stored FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY {TRADE_ORDER}) AS rn FROM stage_trades) WHERE rn = 1
+  UNION ALL
+  SELECT inc.*, 0 AS rn, 0 AS stored FROM inc, mark WHERE inc.trade_updated_time > mark.m - INTERVAL 7 DAY
+), winners AS (
+  SELECT * EXCLUDE (rn2) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY {TRADE_ORDER}, stored DESC) AS rn2 FROM candidates)
+  WHERE rn2 = 1
+)
+SELECT trade_id, user_id, token_id, CASE WHEN side = 'BUY' THEN 'TSD1' ELSE 'TSD2' END AS side_id,
+  price_usd, quantity, CAST(price_usd * quantity AS DECIMAL(38,18)) AS trade_amount_usd,
+  CASE WHEN status = 'FILLED' THEN 'TST1' ELSE 'TST2' END AS status_id, trade_created_time, trade_updated_time
+FROM winners""")
