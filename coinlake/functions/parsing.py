@@ -32,15 +32,20 @@ def parse_decimal(col: Column | str, precision: int, scale: int) -> Column:
 
 
 def parse_timestamp(col: Column | str) -> Column:
-    """``yyyy-MM-dd H:mm:ss[.fraction]`` text, read in the session zone (UTC), to a timestamp."""
+    """``yyyy-MM-dd H:mm:ss[.fraction]`` text, read in the session zone (UTC), to a timestamp.
+
+    The pattern test fixes the layout; Spark's built-in string-to-timestamp cast
+    then checks the calendar (no 30 February, no hour 24) several times faster
+    than a formatter-based parse, with the same result on text of this layout.
+    """
     c = _c(col)
-    return F.when(c.rlike(_TIMESTAMP_TEXT), F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)))
+    return F.when(c.rlike(_TIMESTAMP_TEXT), c.try_cast("timestamp"))
 
 
 def parse_date(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; NULL if it is not a real calendar date."""
     c = _c(col)
-    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(c, DATE_FORMAT))
+    return F.when(c.rlike(_DATE_TEXT), c.try_cast("date"))
 
 
 def fails(raw: Column | str, parsed: Column) -> Column:

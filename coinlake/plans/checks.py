@@ -45,9 +45,7 @@ def key_checks(wh: Warehouse) -> DataFrame:
     """One row per assertion (26): violations counted and whether it passed."""
     rows = []
     for table, col in KEY_COLUMNS:
-        df = wh.table(table)
-        rows.append(q.count_row(q.not_null_violations(df, col), table, "not_null", [col]))
-        rows.append(q.count_row(q.unique_violations(df, col), table, "unique", [col]))
+        rows.append(q.key_column_report(wh.table(table), table, col))
     for table, cols in KEY_COMBINATIONS:
         rows.append(q.count_row(q.unique_combination_violations(wh.table(table), cols), table, "unique_combination", cols))
     outliers = marts.transfer_volume_outliers(wh.table("transfer_details"))
@@ -57,7 +55,10 @@ def key_checks(wh: Warehouse) -> DataFrame:
 
 def key_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the key assertions on every built table and report violations per assertion."""
-    return key_checks(Warehouse.from_dir(spark, data_dir))
+    wh = Warehouse.from_dir(spark, data_dir)
+    # Tables read by several checks or tables: keep each after its first use.
+    wh.reused |= {"trade_facts", "transfer_facts", "trade_details", "transfer_details", "user_dim", "token_dim"}
+    return key_checks(wh)
 
 
 def raw_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,13 @@ LAYOUT: dict[str, tuple[tuple[str, ...], bool]] = {
     "category_retention": (("category",), True),
 }
 
+# Staged tables the detail tables read several times (facts and code
+# dimensions); without a store they are kept after their first use.
+DETAIL_INPUTS = {
+    "trade_details": ("stage_trades",),
+    "transfer_details": ("stage_transfers",),
+}
+
 RAW_INPUTS = {
     "stage_users": "raw_users",
     "stage_tokens": "raw_tokens",
@@ -75,6 +83,20 @@ RAW_INPUTS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an extract held in fewer files than the cluster has cores all its cores.
+
+    A large extract arrives as many files and is read in parallel as it is. A
+    small one may be a single Parquet row group that one task would parse
+    alone; it is hash-distributed on its first column (the row id) first, which
+    needs no sort and keeps retries deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(cores, df.columns[0])
+
+
 def load_raw(spark: SparkSession, data_dir: str, with_increments: bool = False) -> dict[str, DataFrame]:
     """The four raw inputs; with increments, trades and transfers include the next extract."""
     raw = {name: read_raw(spark, data_dir, name) for name in ("raw_users", "raw_tokens", "raw_trades", "raw_p2p_transfers")}
@@ -83,6 +105,8 @@ def load_raw(spark: SparkSession, data_dir: str, with_increments: bool = False)
         raw["raw_p2p_transfers"] = raw["raw_p2p_transfers"].unionByName(
             read_raw(spark, data_dir, "raw_p2p_transfers_increment")
         )
+    for name in ("raw_trades", "raw_p2p_transfers"):
+        raw[name] = spread(raw[name])
     return raw
 
 
@@ -108,6 +132,7 @@ class Warehouse:
         self.on_written: Callable[[str], None] | None = None
         self.data_dir: str | None = None
         self._finished: dict[str, int] | None = None
+        self.reused: set[str] = set()
 
     @classmethod
     def from_dir(
@@ -131,6 +156,9 @@ class Warehouse:
             df = build()
             if self.store is not None and name in LAYOUT:
                 df = self._persist(name, df)
+            elif name in self.reused:
+                # Parsed once per run, then shared by every table that reads it.
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._tables[name] = df
         return self._tables[name]
 
@@ -207,6 +235,7 @@ class Warehouse:
         return warehouse.encode_transfers(self.table("stage_transfers"), self.clock)
 
     def _build_trade_details(self):
+        self.reused.update(DETAIL_INPUTS["trade_details"])
         return warehouse.trade_details(
             self.table("trade_facts"),
             self.table("user_dim"),
@@ -217,6 +246,7 @@ class Warehouse:
         )
 
     def _build_transfer_details(self):
+        self.reused.update(DETAIL_INPUTS["transfer_details"])
         return warehouse.transfer_details(
             self.table("transfer_facts"),
             self.table("user_dim"),
