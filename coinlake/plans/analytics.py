@@ -16,8 +16,14 @@ from coinlake.operators.concentration import top_k_with_ties
 from coinlake.plans import marts
 from coinlake.plans.pipeline import Warehouse
 
-ZERO_USD = F.lit(0).cast("decimal(38,18)")
-ZERO_UNITS = F.lit(0).cast("decimal(38,9)")
+
+
+def zero_usd() -> F.Column:
+    return F.lit(0).cast("decimal(38,18)")
+
+
+def zero_units() -> F.Column:
+    return F.lit(0).cast("decimal(38,9)")
 
 
 def _exact_difference(a: F.Column, b: F.Column) -> F.Column:
@@ -104,7 +110,7 @@ def daily_exchange_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(
         "day",
         F.coalesce("filled_trades", F.lit(0)).cast("bigint").alias("filled_trades"),
-        F.coalesce(F.col("volume_usd"), ZERO_USD).cast("decimal(38,18)").alias("volume_usd"),
+        F.coalesce(F.col("volume_usd"), zero_usd()).cast("decimal(38,18)").alias("volume_usd"),
         F.coalesce("traders", F.lit(0)).cast("bigint").alias("traders"),
         F.coalesce("transfers", F.lit(0)).cast("bigint").alias("transfers"),
         F.coalesce("senders", F.lit(0)).cast("bigint").alias("senders"),
@@ -142,8 +148,8 @@ def trade_side_balance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("side_id") == "TSD1", F.col("trade_amount_usd"))).alias("buy_usd"),
         F.sum(F.when(F.col("side_id") == "TSD2", F.col("trade_amount_usd"))).alias("sell_usd"),
     )
-    buy = F.coalesce(F.col("buy_usd"), ZERO_USD).cast("decimal(38,18)")
-    sell = F.coalesce(F.col("sell_usd"), ZERO_USD).cast("decimal(38,18)")
+    buy = F.coalesce(F.col("buy_usd"), zero_usd()).cast("decimal(38,18)")
+    sell = F.coalesce(F.col("sell_usd"), zero_usd()).cast("decimal(38,18)")
     out = agg.select("token_id", "month", buy.alias("buy_usd"), sell.alias("sell_usd"))
     return out.withColumn(
         "buy_share", fraction(F.col("buy_usd"), F.col("buy_usd").cast("double") + F.col("sell_usd").cast("double"))
@@ -175,16 +181,16 @@ def user_token_position(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(buy, F.col("trade_amount_usd"))).alias("bu"),
         F.sum(F.when(sell, F.col("trade_amount_usd"))).alias("su"),
     )
-    bought = F.coalesce(F.col("b"), ZERO_UNITS).cast("decimal(38,9)")
-    sold = F.coalesce(F.col("s"), ZERO_UNITS).cast("decimal(38,9)")
+    bought = F.coalesce(F.col("b"), zero_units()).cast("decimal(38,9)")
+    sold = F.coalesce(F.col("s"), zero_units()).cast("decimal(38,9)")
     return agg.select(
         "user_id",
         "token_id",
         bought.alias("bought"),
         sold.alias("sold"),
         _exact_difference(bought, sold).alias("net"),
-        F.coalesce(F.col("bu"), ZERO_USD).cast("decimal(38,18)").alias("buy_usd"),
-        F.coalesce(F.col("su"), ZERO_USD).cast("decimal(38,18)").alias("sell_usd"),
+        F.coalesce(F.col("bu"), zero_usd()).cast("decimal(38,18)").alias("buy_usd"),
+        F.coalesce(F.col("su"), zero_usd()).cast("decimal(38,18)").alias("sell_usd"),
     )
 
 
@@ -193,7 +199,7 @@ def user_monthly_cumulative_volume(spark: SparkSession, data_dir: str) -> DataFr
     rows = _filled_facts(_wh(spark, data_dir)).where(F.col("user_id").isNotNull())
     monthly = rows.groupBy("user_id", month_start("trade_created_time").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("trades"),
-        F.coalesce(F.sum("trade_amount_usd"), ZERO_USD).cast("decimal(38,18)").alias("month_volume"),
+        F.coalesce(F.sum("trade_amount_usd"), zero_usd()).cast("decimal(38,18)").alias("month_volume"),
     )
     # One window partition per user holds at most one row per calendar month.
     to_date = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -366,8 +372,8 @@ def transfer_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     # A self-transfer touches its (user, token) pair once: its sending leg adds no count.
     self_leg = F.when(F.col("sender_id") == F.col("receiver_id"), 0).otherwise(1)
     legs = F.array(
-        F.struct(F.col("receiver_id").alias("user_id"), F.col("amount").alias("received"), ZERO_UNITS.alias("sent"), F.lit(1).alias("n")),
-        F.struct(F.col("sender_id").alias("user_id"), ZERO_UNITS.alias("received"), F.col("amount").alias("sent"), self_leg.alias("n")),
+        F.struct(F.col("receiver_id").alias("user_id"), F.col("amount").alias("received"), zero_units().alias("sent"), F.lit(1).alias("n")),
+        F.struct(F.col("sender_id").alias("user_id"), zero_units().alias("received"), F.col("amount").alias("sent"), self_leg.alias("n")),
     )
     flat = rows.select("token_id", F.explode(legs).alias("l"))
     flat = flat.select("token_id", "l.*").where(F.col("user_id").isNotNull())
