@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinlake.functions.ratios import fraction
+from coinlake.operators.ranking import ordered_scan
 
 
 def pareto(
@@ -16,6 +17,7 @@ def pareto(
     item: str,
     value: str,
     threshold: float = 0.81,
+    distributed: bool = True,
 ) -> DataFrame:
     """Rank items by value inside each group and flag the top contributors.
 
@@ -25,10 +27,21 @@ def pareto(
     ranks last and its share counts all values) and ``is_pareto`` (1 when
     ``pctg_pareto < threshold`` or the row ranks first).
 
-    ``totals`` holds one row per (group, item): after aggregation, so a window
-    partition holds one group's items, never its raw rows.
+    ``totals`` holds one row per (group, item). With ``distributed`` (the
+    default) ranks and running shares come from a range-partitioned ordered scan,
+    so a group with millions of items is spread over many tasks; otherwise from
+    windows over each group (one task per group; fine for a few tokens).
     """
     by_value = F.col(value).desc_nulls_last()
+    if distributed:
+        scanned = ordered_scan(totals, [group], [by_value], [F.col(item).asc()], value=value)
+        out = scanned.select(
+            *totals.columns,
+            fraction(F.col("running"), F.col("group_total")).alias("pctg_pareto"),
+            F.col("position").alias("ranks"),
+        )
+        flag = F.when((F.col("pctg_pareto") < F.lit(threshold)) | (F.col("ranks") == 1), 1).otherwise(0)
+        return out.withColumn("is_pareto", flag.cast("bigint"))
     cumulative = Window.partitionBy(group).orderBy(by_value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(group)
     ranked = Window.partitionBy(group).orderBy(by_value, F.col(item).asc())

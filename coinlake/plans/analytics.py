@@ -53,7 +53,7 @@ def _successful_facts(wh: Warehouse) -> DataFrame:
 
 def token_pareto_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and token: filled USD volume, cumulative share, rank and top-81% flag."""
-    return marts.monthly_pareto(_wh(spark, data_dir).table("trade_details"), "token_id")
+    return marts.monthly_pareto(_wh(spark, data_dir).table("trade_details"), "token_id", distributed=False)
 
 
 def token_concentration_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,12 +46,18 @@ def token_summary(trade_details: DataFrame, token_dim: DataFrame, clock: RunCloc
     return out.select("token_id", "trade", "pct_trade", "volume", "pct_volume", clock.stamp().alias("updated_at"))
 
 
-def monthly_pareto(trade_details: DataFrame, item: str, threshold: float = PARETO_SHARE) -> DataFrame:
-    """Per month and ``item`` (user or token): filled USD volume with Pareto rank and flag."""
+def monthly_pareto(
+    trade_details: DataFrame, item: str, threshold: float = PARETO_SHARE, distributed: bool = True
+) -> DataFrame:
+    """Per month and ``item`` (user or token): filled USD volume with Pareto rank and flag.
+
+    Users per month grow with the business, so their ranking is spread over many
+    tasks; tokens per month are few and use plain windows.
+    """
     totals = filled(trade_details).groupBy(month_start("trade_created_time").alias("month"), item).agg(
         F.sum("trade_amount_usd").cast("decimal(38,18)").alias("total_trade_amount")
     )
-    return pareto(totals, "month", item, "total_trade_amount", threshold).select(
+    return pareto(totals, "month", item, "total_trade_amount", threshold, distributed=distributed).select(
         "month", item, "total_trade_amount", "pctg_pareto", "ranks", "is_pareto"
     )
 

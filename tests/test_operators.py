@@ -128,3 +128,18 @@ def test_top_k_keeps_ties_at_the_cut(spark):
     df = spark.createDataFrame(rows, "u string, v double")
     got = sorted((r["u"], r["rank"]) for r in top_k_with_ties(df, "v", 2).collect())
     assert got == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_distributed_pareto_equals_window_pareto(spark):
+    from coinlake.operators.concentration import pareto
+
+    prepare(spark)
+    rng = random.Random(21)
+    rows = [("2024-01" if rng.random() < 0.7 else "2024-02", f"u{i:04d}", float(rng.randrange(50)) if i % 37 else None)
+            for i in range(3000)]
+    rows += [("2024-03", "solo", 0.0)]  # a month whose total is zero
+    df = spark.createDataFrame(rows, "m string, u string, v double")
+    a = {tuple(r) for r in pareto(df, "m", "u", "v", distributed=True).select("m", "u", "pctg_pareto", "ranks", "is_pareto").collect()}
+    b = {tuple(r) for r in pareto(df, "m", "u", "v", distributed=False).select("m", "u", "pctg_pareto", "ranks", "is_pareto").collect()}
+    norm = lambda s: {(m, u, None if p is None else round(p, 9), k, f) for m, u, p, k, f in s}
+    assert norm(a) == norm(b)
