@@ -622,3 +622,14 @@ FROM transfer_facts GROUP BY ALL""")
 SELF_TRANSFERS_SQL = with_layers("""
 SELECT transfer_id, sender_id, token_id, amount, status_id, transfer_created_time FROM transfer_facts
 WHERE sender_id = receiver_id""")
+
+RETENTION_BY_FIRST_ROLE_SQL = _cohort_query(
+    "start_as", "cohort", False,
+    "SELECT seg AS start_as, first_month, diff, total_users, size AS cohort_size, retention_rate FROM final",
+    source="role_events",
+    prefix=JOURNEYS_CTE + """
+, role_events AS (
+  SELECT e.user_id, j.start_as, e.event_time FROM events e JOIN journey j ON e.user_id = j.user_id
+  WHERE e.user_id IS NOT NULL
+)""",
+)

@@ -317,3 +317,61 @@ SELECT trade_id, user_id, token_id, CASE WHEN side = 'BUY' THEN 'TSD1' ELSE 'TSD
   price_usd, quantity, CAST(price_usd * quantity AS DECIMAL(38,18)) AS trade_amount_usd,
   CASE WHEN status = 'FILLED' THEN 'TST1' ELSE 'TST2' END AS status_id, trade_created_time, trade_updated_time
 FROM winners""")
+
+INCREMENTAL_DRIFT_REPORT_SQL = with_layers(_TRADE_DELTA + f"""
+, stage_all AS ({staged_trades_select(_BOTH_TRADES)})
+, full_facts AS ({trade_facts_select('stage_all')})
+, cmp AS (
+  SELECT coalesce(i.trade_id, f.trade_id) AS trade_id, i.trade_id IS NOT NULL AS in_i, f.trade_id IS NOT NULL AS in_f,
+    i.trade_updated_time AS incremental_updated_time, f.trade_updated_time AS full_updated_time,
+    (i.user_id IS NOT DISTINCT FROM f.user_id AND i.token_id IS NOT DISTINCT FROM f.token_id
+     AND i.side_id IS NOT DISTINCT FROM f.side_id AND i.price_usd IS NOT DISTINCT FROM f.price_usd
+     AND i.quantity IS NOT DISTINCT FROM f.quantity AND i.trade_amount_usd IS NOT DISTINCT FROM f.trade_amount_usd
+     AND i.status_id IS NOT DISTINCT FROM f.status_id AND i.trade_created_time IS NOT DISTINCT FROM f.trade_created_time
+     AND i.trade_updated_time IS NOT DISTINCT FROM f.trade_updated_time) AS same
+  FROM merged i FULL JOIN full_facts f ON i.trade_id = f.trade_id
+)
+SELECT trade_id, CASE WHEN NOT in_i THEN 'missing_in_incremental' WHEN NOT in_f THEN 'missing_in_full'
+  ELSE 'different_version' END AS reason, incremental_updated_time, full_updated_time
+FROM cmp WHERE NOT in_i OR NOT in_f OR NOT same""")
+
+TRADE_DETAILS_INCREMENTAL_SQL = with_layers(_TRADE_DELTA + f"""
+, stage_all AS ({staged_trades_select(_BOTH_TRADES)})
+, side_all AS (SELECT DISTINCT CASE WHEN side = 'BUY' THEN 'TSD1' ELSE 'TSD2' END AS side_id, side FROM stage_all)
+, status_all AS (
+  SELECT DISTINCT CASE WHEN status = 'FILLED' THEN 'TST1' ELSE 'TST2' END AS status_id, status FROM stage_all
+)
+, fresh AS (
+  SELECT f.trade_id, f.user_id, u.region, f.token_id, t.token_name, t.category, f.side_id, sd.side, f.status_id,
+    st.status, f.price_usd, f.quantity, f.trade_amount_usd, f.trade_created_time, f.trade_updated_time
+  FROM merged f
+  LEFT JOIN user_dim u ON f.user_id = u.user_id
+  LEFT JOIN token_dim t ON f.token_id = t.token_id
+  LEFT JOIN side_all sd ON f.side_id = sd.side_id
+  LEFT JOIN status_all st ON f.status_id = st.status_id
+  WHERE f.trade_updated_time > (SELECT max(trade_updated_time) FROM trade_details)
+)
+SELECT d.* FROM trade_details d ANTI JOIN fresh n ON d.trade_id = n.trade_id
+UNION ALL SELECT * FROM fresh""")
+
+TRANSFER_DETAILS_INCREMENTAL_SQL = with_layers(_TRANSFER_DELTA + f"""
+, xmerged AS (
+  SELECT f.* FROM transfer_facts f ANTI JOIN xdelta_facts d ON f.transfer_id = d.transfer_id
+  UNION ALL SELECT * FROM xdelta_facts
+)
+, xstage_all AS ({staged_transfers_select(_BOTH_TRANSFERS)})
+, xstatus_all AS (
+  SELECT DISTINCT CASE WHEN status = 'SUCCESS' THEN 'PTST1' ELSE 'PTST2' END AS status_id, status FROM xstage_all
+)
+, fresh AS (
+  SELECT f.transfer_id, f.sender_id, su.region AS sender_region, f.receiver_id, ru.region AS receiver_region,
+    f.token_id, t.token_name, t.category, f.amount, f.status_id, st.status, f.transfer_created_time, f.transfer_updated_time
+  FROM xmerged f
+  LEFT JOIN user_dim su ON f.sender_id = su.user_id
+  LEFT JOIN user_dim ru ON f.receiver_id = ru.user_id
+  LEFT JOIN token_dim t ON f.token_id = t.token_id
+  LEFT JOIN xstatus_all st ON f.status_id = st.status_id
+  WHERE f.transfer_updated_time > (SELECT max(transfer_updated_time) FROM transfer_details)
+)
+SELECT d.* FROM transfer_details d ANTI JOIN fresh n ON d.transfer_id = n.transfer_id
+UNION ALL SELECT * FROM fresh""")

@@ -228,7 +228,7 @@ JOURNEYS_CTE = """
 USER_JOURNEY_SQL = with_layers(JOURNEYS_CTE + "SELECT * FROM journey")
 
 
-def cohort_sql(segment: str, denominator: str, dense: bool, users_name: str = "total_users") -> str:
+def cohort_sql(segment: str, denominator: str, dense: bool, users_name: str = "total_users", source: str = "events") -> str:
     seg_filter = f"AND {segment} IS NOT NULL" if segment else ""
     seg_col = f"{segment} AS seg" if segment else "'all' AS seg"
     grid = (
@@ -250,7 +250,7 @@ def cohort_sql(segment: str, denominator: str, dense: bool, users_name: str = "t
     return f"""
 , months AS (
   SELECT DISTINCT user_id, {seg_col}, CAST(date_trunc('month', event_time) AS DATE) AS month
-  FROM events WHERE user_id IS NOT NULL AND event_time IS NOT NULL {seg_filter}
+  FROM {source} WHERE user_id IS NOT NULL AND event_time IS NOT NULL {seg_filter}
 ), firsts AS (
   SELECT user_id, seg, min(month) AS first_month FROM months GROUP BY user_id, seg
 ), counts AS (
@@ -264,8 +264,8 @@ SELECT seg, first_month, diff, CAST(total_users AS BIGINT) AS {users_name}, size
 FROM rated"""
 
 
-def _cohort_query(segment: str, denominator: str, dense: bool, select: str) -> str:
-    body = cohort_sql(segment, denominator, dense).replace("SELECT seg, first_month, diff", ", final AS (SELECT seg, first_month, diff", 1)
+def _cohort_query(segment: str, denominator: str, dense: bool, select: str, source: str = "events", prefix: str = "") -> str:
+    body = prefix + cohort_sql(segment, denominator, dense, source=source).replace("SELECT seg, first_month, diff", ", final AS (SELECT seg, first_month, diff", 1)
     return with_layers(body + ")\n" + select)
 
 

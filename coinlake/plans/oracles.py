@@ -62,4 +62,8 @@ ORACLE_SQL: dict[str, str] = {
     "trades_above_mark": incremental.TRADES_ABOVE_MARK_SQL,
     "late_trade_rows": incremental.LATE_TRADE_ROWS_SQL,
     "trade_facts_lookback": incremental.TRADE_FACTS_LOOKBACK_SQL,
+    "retention_by_first_role": analytics.RETENTION_BY_FIRST_ROLE_SQL,
+    "incremental_drift_report": incremental.INCREMENTAL_DRIFT_REPORT_SQL,
+    "trade_details_incremental": incremental.TRADE_DETAILS_INCREMENTAL_SQL,
+    "transfer_details_incremental": incremental.TRANSFER_DETAILS_INCREMENTAL_SQL,
 }
