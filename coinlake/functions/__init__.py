@@ -4,20 +4,12 @@ whole-stage code generation."""
 
 from coinlake.functions.calendar import hour_start, month_start, months_between_starts, utc_day
 from coinlake.functions.codes import SIDE_CODES, TRADE_STATUS_CODES, TRANSFER_STATUS_CODES, two_valued_code
-from coinlake.functions.parsing import (
-    DATE_FORMAT,
-    TIMESTAMP_FORMAT,
-    parse_date,
-    parse_decimal,
-    parse_timestamp,
-)
+from coinlake.functions.parsing import parse_date, parse_decimal, parse_timestamp
 from coinlake.functions.ratios import fraction, half_up_rate
 from coinlake.functions.text import title_case, trim_space
 
 __all__ = [
-    "DATE_FORMAT",
     "SIDE_CODES",
-    "TIMESTAMP_FORMAT",
     "TRADE_STATUS_CODES",
     "TRANSFER_STATUS_CODES",
     "fraction",

@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Times as the source writes them: one- or two-digit hour, optional fraction.
-TIMESTAMP_FORMAT = "yyyy-MM-dd H:mm:ss[.SSSSSSSSS]"
-DATE_FORMAT = "yyyy-MM-dd"
 # Plain decimal text: optional sign, digits, optional point and up to 9 decimals.
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{0,9})?$"
+# Times as the source writes them: yyyy-MM-dd H:mm:ss, one- or two-digit hour, optional fraction.
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 

@@ -7,8 +7,6 @@ maker can hold a large share of all trades).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +56,3 @@ def lookup_checked(
     """``lookup`` that broadcasts the dimension when its row count is within the limit."""
     kept, small = bounded(dim)
     return lookup(fact, kept, fact_key, dim_key, attributes, small=small)
-
-
-def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys).distinct()

@@ -15,6 +15,8 @@ from coinlake.operators import activity as act
 from coinlake.operators.concentration import top_k_with_ties
 from coinlake.plans import marts
 from coinlake.plans.pipeline import Warehouse
+from coinlake.plans.models import JOURNEYS_CTE, cohort_query_sql, monthly_pareto_sql
+from coinlake.plans.sql_layers import with_layers
 
 
 
@@ -432,8 +434,6 @@ def self_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the same results in DuckDB SQL over the raw tables, for checking ------------------
 
-from coinlake.plans.models import JOURNEYS_CTE, _cohort_query, monthly_pareto_sql  # noqa: E402
-from coinlake.plans.sql_layers import with_layers  # noqa: E402
 
 _MONTH = "CAST(date_trunc('month', {0}) AS DATE)"
 
@@ -539,7 +539,7 @@ SELECT CAST(date_trunc('month', event_time) AS DATE) AS month,
   CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
 FROM events WHERE event_time IS NOT NULL GROUP BY ALL""")
 
-OVERALL_RETENTION_SQL = _cohort_query(
+OVERALL_RETENTION_SQL = cohort_query_sql(
     "", "cohort", True,
     "SELECT first_month, diff, total_users, size AS cohort_size, retention_rate FROM final",
 )
@@ -623,7 +623,7 @@ SELF_TRANSFERS_SQL = with_layers("""
 SELECT transfer_id, sender_id, token_id, amount, status_id, transfer_created_time FROM transfer_facts
 WHERE sender_id = receiver_id""")
 
-RETENTION_BY_FIRST_ROLE_SQL = _cohort_query(
+RETENTION_BY_FIRST_ROLE_SQL = cohort_query_sql(
     "start_as", "cohort", False,
     "SELECT seg AS start_as, first_month, diff, total_users, size AS cohort_size, retention_rate FROM final",
     source="role_events",

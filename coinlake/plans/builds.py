@@ -13,10 +13,7 @@ and rebuilds the marts from the merged details.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinlake.operators.incremental import high_water_mark, newer_than, upsert
 from coinlake.plans import warehouse

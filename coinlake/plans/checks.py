@@ -12,6 +12,7 @@ from coinlake.operators import quality as q
 from coinlake.operators.lookup import bounded
 from coinlake.plans import marts, staging
 from coinlake.plans.pipeline import Warehouse
+from coinlake.plans.sql_layers import date_sql, decimal_sql, timestamp_sql, with_layers
 from coinlake.plans.warehouse import latest_trades
 from coinlake.sources.raw import read_raw
 
@@ -194,8 +195,6 @@ def trade_version_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the same results in DuckDB SQL over the raw tables, for checking ------------------
 
-from coinlake.plans.models import TRANSFER_VOLUME_OUTLIERS_SQL  # noqa: E402,F401
-from coinlake.plans.sql_layers import _date, _decimal, _ts, layers, with_layers  # noqa: E402
 
 
 def _failing(table: str, key: str, column: str, parsed: str) -> str:
@@ -206,19 +205,19 @@ def _failing(table: str, key: str, column: str, parsed: str) -> str:
 
 
 def _raw_validation_sql() -> str:
-    parts = [_failing("raw_users", "user_id", "signup_date", _date("signup_date"))]
+    parts = [_failing("raw_users", "user_id", "signup_date", date_sql("signup_date"))]
     for t in ("raw_trades", "raw_trades_increment"):
         parts += [
-            _failing(t, "trade_id", "price_usd", _decimal("price_usd", 18, 9)),
-            _failing(t, "trade_id", "quantity", _decimal("quantity", 19, 9)),
-            _failing(t, "trade_id", "trade_created_time", _ts("trade_created_time")),
-            _failing(t, "trade_id", "trade_updated_time", _ts("trade_updated_time")),
+            _failing(t, "trade_id", "price_usd", decimal_sql("price_usd", 18, 9)),
+            _failing(t, "trade_id", "quantity", decimal_sql("quantity", 19, 9)),
+            _failing(t, "trade_id", "trade_created_time", timestamp_sql("trade_created_time")),
+            _failing(t, "trade_id", "trade_updated_time", timestamp_sql("trade_updated_time")),
         ]
     for t in ("raw_p2p_transfers", "raw_p2p_transfers_increment"):
         parts += [
-            _failing(t, "transfer_id", "amount", _decimal("amount", 38, 9)),
-            _failing(t, "transfer_id", "transfer_created_time", _ts("transfer_created_time")),
-            _failing(t, "transfer_id", "transfer_updated_time", _ts("transfer_updated_time")),
+            _failing(t, "transfer_id", "amount", decimal_sql("amount", 38, 9)),
+            _failing(t, "transfer_id", "transfer_created_time", timestamp_sql("transfer_created_time")),
+            _failing(t, "transfer_id", "transfer_updated_time", timestamp_sql("transfer_updated_time")),
         ]
     return "\nUNION ALL\n".join(parts)
 

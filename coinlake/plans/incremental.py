@@ -19,6 +19,14 @@ from coinlake.operators.dedup import latest_per_key
 from coinlake.operators.incremental import at_or_below, high_water_mark, merge_latest, newer_than, upsert
 from coinlake.plans import staging, warehouse
 from coinlake.plans.pipeline import Warehouse
+from coinlake.plans.sql_layers import (
+    TRADE_ORDER,
+    layers,
+    staged_trades_select,
+    staged_transfers_select,
+    trade_facts_select,
+    with_layers,
+)
 from coinlake.session import new_run_folder
 from coinlake.sources.raw import read_raw
 from coinlake.sources.tables import write_table
@@ -242,14 +250,6 @@ def trade_facts_partition_merge(spark: SparkSession, data_dir: str, work_dir: st
 
 # -- the same results in DuckDB SQL over the raw tables, for checking ------------------
 
-from coinlake.plans.sql_layers import (  # noqa: E402
-    TRADE_ORDER,
-    layers,
-    staged_trades_select,
-    staged_transfers_select,
-    trade_facts_select,
-    with_layers,
-)
 
 _BOTH_TRADES = "(SELECT * FROM raw_trades UNION ALL SELECT * FROM raw_trades_increment)"
 _BOTH_TRANSFERS = "(SELECT * FROM raw_p2p_transfers UNION ALL SELECT * FROM raw_p2p_transfers_increment)"

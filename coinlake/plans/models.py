@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinlake.plans import marts
 from coinlake.plans.pipeline import Warehouse
+from coinlake.plans.sql_layers import with_layers
 
 RunTs = dt.datetime | str | None
 
@@ -144,7 +145,6 @@ def approx_transfer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the same results in DuckDB SQL over the raw tables, for checking ------------------
 
-from coinlake.plans.sql_layers import with_layers  # noqa: E402
 
 STAGE_USERS_SQL = with_layers("SELECT * FROM stage_users")
 STAGE_TOKENS_SQL = with_layers("SELECT * FROM stage_tokens")
@@ -264,20 +264,20 @@ SELECT seg, first_month, diff, CAST(total_users AS BIGINT) AS {users_name}, size
 FROM rated"""
 
 
-def _cohort_query(segment: str, denominator: str, dense: bool, select: str, source: str = "events", prefix: str = "") -> str:
+def cohort_query_sql(segment: str, denominator: str, dense: bool, select: str, source: str = "events", prefix: str = "") -> str:
     body = prefix + cohort_sql(segment, denominator, dense, source=source).replace("SELECT seg, first_month, diff", ", final AS (SELECT seg, first_month, diff", 1)
     return with_layers(body + ")\n" + select)
 
 
-REGION_RETENTION_SQL = _cohort_query(
+REGION_RETENTION_SQL = cohort_query_sql(
     "region", "segment_first", False,
     "SELECT seg AS region, first_month, diff, total_users, size AS total_users_first_month, retention_rate FROM final",
 )
-REGION_RETENTION_BY_COHORT_SQL = _cohort_query(
+REGION_RETENTION_BY_COHORT_SQL = cohort_query_sql(
     "region", "cohort", False,
     "SELECT seg AS region, first_month, diff, total_users, size AS total_users_first_month, retention_rate FROM final",
 )
-CATEGORY_RETENTION_SQL = _cohort_query(
+CATEGORY_RETENTION_SQL = cohort_query_sql(
     "category", "cohort", True,
     "SELECT seg AS category, first_month, diff, total_users AS total_customers, size AS total_users_first_month, "
     "retention_rate FROM final",

@@ -15,7 +15,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinlake.operators.activity import activity
 from coinlake.plans import marts, staging, warehouse

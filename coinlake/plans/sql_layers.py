@@ -22,18 +22,18 @@ def _trim(expr: str) -> str:
     return f"regexp_replace({expr}, '^[[:space:]]+|[[:space:]]+$', '', 'g')"
 
 
-def _decimal(expr: str, p: int, s: int) -> str:
+def decimal_sql(expr: str, p: int, s: int) -> str:
     return f"(CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+([.][0-9]{{0,9}})?') THEN TRY_CAST({expr} AS DECIMAL({p},{s})) END)"
 
 
-def _ts(expr: str) -> str:
+def timestamp_sql(expr: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?') "
         f"THEN try_strptime({expr}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) END)"
     )
 
 
-def _date(expr: str) -> str:
+def date_sql(expr: str) -> str:
     return f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END)"
 
 
@@ -44,30 +44,30 @@ def _ok(raw: str, parsed: str) -> str:
 def staged_trades_select(source: str) -> str:
     checks = " AND ".join(
         [
-            _ok("price_usd", _decimal("price_usd", 18, 9)),
-            _ok("quantity", _decimal("quantity", 19, 9)),
-            _ok("trade_created_time", _ts("trade_created_time")),
-            _ok("trade_updated_time", _ts("trade_updated_time")),
+            _ok("price_usd", decimal_sql("price_usd", 18, 9)),
+            _ok("quantity", decimal_sql("quantity", 19, 9)),
+            _ok("trade_created_time", timestamp_sql("trade_created_time")),
+            _ok("trade_updated_time", timestamp_sql("trade_updated_time")),
         ]
     )
     return f"""SELECT upper(trade_id) AS trade_id, upper(user_id) AS user_id, upper(token_id) AS token_id,
-      upper(side) AS side, {_decimal('price_usd', 18, 9)} AS price_usd, {_decimal('quantity', 19, 9)} AS quantity,
-      upper(status) AS status, {_ts('trade_created_time')} AS trade_created_time,
-      {_ts('trade_updated_time')} AS trade_updated_time
+      upper(side) AS side, {decimal_sql('price_usd', 18, 9)} AS price_usd, {decimal_sql('quantity', 19, 9)} AS quantity,
+      upper(status) AS status, {timestamp_sql('trade_created_time')} AS trade_created_time,
+      {timestamp_sql('trade_updated_time')} AS trade_updated_time
     FROM {source} WHERE {checks}"""
 
 
 def staged_transfers_select(source: str) -> str:
     checks = " AND ".join(
         [
-            _ok("amount", _decimal("amount", 38, 9)),
-            _ok("transfer_created_time", _ts("transfer_created_time")),
-            _ok("transfer_updated_time", _ts("transfer_updated_time")),
+            _ok("amount", decimal_sql("amount", 38, 9)),
+            _ok("transfer_created_time", timestamp_sql("transfer_created_time")),
+            _ok("transfer_updated_time", timestamp_sql("transfer_updated_time")),
         ]
     )
     return f"""SELECT upper(transfer_id) AS transfer_id, upper(sender_id) AS sender_id, upper(receiver_id) AS receiver_id,
-      upper(token_id) AS token_id, {_decimal('amount', 38, 9)} AS amount, upper({_trim('status')}) AS status,
-      {_ts('transfer_created_time')} AS transfer_created_time, {_ts('transfer_updated_time')} AS transfer_updated_time
+      upper(token_id) AS token_id, {decimal_sql('amount', 38, 9)} AS amount, upper({_trim('status')}) AS status,
+      {timestamp_sql('transfer_created_time')} AS transfer_created_time, {timestamp_sql('transfer_updated_time')} AS transfer_updated_time
     FROM {source} WHERE {checks}"""
 
 
@@ -92,8 +92,8 @@ def layers(trades_source: str = "raw_trades", transfers_source: str = "raw_p2p_t
     """WITH-clause of every layer from staging to successful activity."""
     return f"""WITH
 stage_users AS (
-  SELECT upper(user_id) AS user_id, {_title(_trim('region'))} AS region, {_date('signup_date')} AS signup_date
-  FROM raw_users WHERE {_ok('signup_date', _date('signup_date'))}
+  SELECT upper(user_id) AS user_id, {_title(_trim('region'))} AS region, {date_sql('signup_date')} AS signup_date
+  FROM raw_users WHERE {_ok('signup_date', date_sql('signup_date'))}
 ),
 stage_tokens AS (
   SELECT upper(token_id) AS token_id, {_title(_trim('token_name'))} AS token_name, {_title(_trim('category'))} AS category

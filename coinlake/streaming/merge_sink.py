@@ -25,7 +25,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinlake.functions.calendar import month_start
 from coinlake.operators.dedup import latest_per_key

@@ -141,5 +141,7 @@ def test_distributed_pareto_equals_window_pareto(spark):
     df = spark.createDataFrame(rows, "m string, u string, v double")
     a = {tuple(r) for r in pareto(df, "m", "u", "v", distributed=True).select("m", "u", "pctg_pareto", "ranks", "is_pareto").collect()}
     b = {tuple(r) for r in pareto(df, "m", "u", "v", distributed=False).select("m", "u", "pctg_pareto", "ranks", "is_pareto").collect()}
-    norm = lambda s: {(m, u, None if p is None else round(p, 9), k, f) for m, u, p, k, f in s}
+    def norm(rows):
+        return {(m, u, None if p is None else round(p, 9), k, f) for m, u, p, k, f in rows}
+
     assert norm(a) == norm(b)
