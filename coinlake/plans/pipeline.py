@@ -180,9 +180,27 @@ class Warehouse:
         return self.store.read(name)
 
     def events(self) -> DataFrame:
-        """Successful activity of every user in every role."""
+        """Successful activity of every user in every role.
+
+        Consumers only take minima, maxima and distinct months of it, so when the
+        detail tables are built in this run the events come straight from the
+        filled and successful facts, filtered before the user and token lookups.
+        (A filled fact's detail rows all carry status 'FILLED', and a successful
+        transfer's all carry 'SUCCESS'.) Detail tables that are stored or merged
+        keep their own attributes and are read as they are.
+        """
         if "_events" not in self._tables:
-            self._tables["_events"] = activity(self.table("trade_details"), self.table("transfer_details"))
+            built_here = self.store is None and not {"trade_details", "transfer_details"} & (
+                set(self.builders) | set(self._tables)
+            )
+            if built_here:
+                trades, transfers = warehouse.successful_activity_details(
+                    self.table("trade_facts"), self.table("transfer_facts"),
+                    self.table("user_dim"), self.table("token_dim"), self.clock,
+                )
+            else:
+                trades, transfers = self.table("trade_details"), self.table("transfer_details")
+            self._tables["_events"] = activity(trades, transfers)
         return self._tables["_events"]
 
     # -- staging --------------------------------------------------------------
