@@ -25,10 +25,12 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinlake.functions.calendar import month_start
 from coinlake.operators.dedup import latest_per_key
 from coinlake.operators.incremental import merge_latest
+from coinlake.operators.lookup import bounded
 from coinlake.session import RunClock
 from coinlake.sources.tables import write_table
 
@@ -84,12 +86,16 @@ class LatestVersionSink:
         if stored is None:
             fresh = incoming
         else:
-            keys = incoming.select(self.key).distinct()
+            # A micro-batch's keys and months are few: once checked, they are
+            # broadcast, so the stored table is scanned but never shuffled.
+            keys, small_keys = bounded(incoming.select(self.key).distinct())
+            keys = F.broadcast(keys) if small_keys else keys
             touched_rows = stored.join(keys, on=self.key, how="left_semi")
             winners = merge_latest(
                 touched_rows.drop("month"), incoming.drop("month"), self.key, self.order()
             ).withColumn("month", month_start(self.created))
-            months = winners.select("month").union(touched_rows.select("month")).distinct()
+            months, small_months = bounded(winners.select("month").union(touched_rows.select("month")).distinct())
+            months = F.broadcast(months) if small_months else months
             kept = stored.join(months, on="month", how="left_semi").join(keys, on=self.key, how="left_anti")
             fresh = kept.unionByName(winners.select(*stored.columns))
         write_table(fresh, pending, partition_by=["month"])
