@@ -142,6 +142,18 @@ class Warehouse:
         wh.data_dir = data_dir
         return wh
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store_dir: str, run_ts: dt.datetime | str | None = None) -> "Warehouse":
+        """The tables of a finished build, read from storage instead of recomputed.
+
+        Marts and checks built on it scan the stored Parquet (typed, clustered,
+        with exact sizes for the planner) rather than re-parsing raw text.
+        """
+        prepare(spark)
+        store = TableStore(spark, store_dir)
+        stored = {name: store.read(name) for name in BUILD_ORDER if store.exists(name)}
+        return cls(spark, {}, RunClock.of(run_ts), overrides=stored)
+
     # -- access ---------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:

@@ -106,3 +106,17 @@ def test_csv_round_trip_keeps_text_and_sets_bad_lines_aside(spark, small_dir, sc
     loaded = ingest_csv_extract(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/out")
     assert rows_of(loaded)[0] == rows_of(raw)[0]
     assert spark.read.parquet(f"{scratch_dir}/out/raw_trades_bad_records").count() == 1
+
+
+def test_jobs_over_a_stored_build_equal_jobs_over_raw(spark, small_dir, scratch_dir):
+    from coinlake.plans import marts
+
+    clock = RunClock()
+    warehouse_build(spark, small_dir, f"{scratch_dir}/wh", clock.utc)
+    stored = Warehouse.from_store(spark, f"{scratch_dir}/wh", clock.utc)
+    lazy = Warehouse.from_dir(spark, small_dir, clock.utc)
+    for name in ("token_summary", "user_journey", "category_retention"):
+        assert rows_of(stored.table(name))[0] == rows_of(lazy.table(name))[0]
+    a = marts.region_retention(stored.events(), clock, denominator="cohort")
+    b = marts.region_retention(lazy.events(), clock, denominator="cohort")
+    assert rows_of(a)[0] == rows_of(b)[0]
