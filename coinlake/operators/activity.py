@@ -123,7 +123,7 @@ def retention(
 
     ``denominator='cohort'`` divides by each cohort's own size (users at diff 0);
     ``'segment_first'`` divides every row of a segment by the size of its
-    earliest cohort, as the project's region mart does. ``dense=True`` adds the
+    earliest cohort, as the region mart defines it. ``dense=True`` adds the
     missing offsets 0..(largest offset of the cohort) with 0 users.
     Output columns: segments..., first_month, diff, total_users,
     total_users_first_month, retention_rate.

@@ -100,7 +100,7 @@ def segment_retention(events: DataFrame, segment: str, denominator: str, dense:
 
 def region_retention(events: DataFrame, clock: RunClock, denominator: str = "segment_first") -> DataFrame:
     """Monthly retention by user region; by default every cohort of a region is
-    divided by the region's earliest cohort, as the project's mart does."""
+    divided by the region's earliest cohort, which is how the region mart is defined."""
     out = segment_retention(events, "region", denominator, dense=False)
     return out.withColumn("updated_at", clock.stamp())
 

@@ -1,4 +1,4 @@
-"""Jobs that return one table of the project, built from the raw extracts in
+"""Jobs that return one table of the warehouse, built from the raw extracts in
 ``data_dir`` (``<data_dir>/<raw table>.parquet``).
 
 Each job takes ``(spark, data_dir)`` and an optional ``run_ts`` for the audit

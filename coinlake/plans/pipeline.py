@@ -1,6 +1,6 @@
 """One run of the warehouse over a set of raw extracts.
 
-``Warehouse`` builds each table of the project from the tables it reads, once
+``Warehouse`` builds each table of the warehouse from the tables it reads, once
 per run, with one run clock for all audit stamps. Without a store the tables
 are lazy DataFrames and Spark plans any query over them end to end. With a
 store each table is written when first needed and read back from storage, so
@@ -110,7 +110,7 @@ def load_raw(spark: SparkSession, data_dir: str, with_increments: bool = False)
 
 
 class Warehouse:
-    """The project's tables for one run over ``raw``."""
+    """The warehouse's tables for one run over ``raw``."""
 
     def __init__(
         self,
