@@ -424,6 +424,38 @@ def transfer_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("failure_rate", fraction("not_success", "transfers"))
 
 
+def token_velocity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token and month: token units moved in successful transfers against units
+    traded in filled trades, to see which tokens move more than they trade.
+
+    velocity = transferred / traded as double (NULL when nothing was traded).
+    Every transfer row counts; NULL tokens, amounts and quantities are left out.
+    """
+    wh = _wh(spark, data_dir)
+    moved = (
+        _successful_facts(wh)
+        .where(F.col("token_id").isNotNull() & F.col("amount").isNotNull())
+        .groupBy("token_id", month_start("transfer_created_time").alias("month"))
+        .agg(F.sum("amount").alias("transferred"), F.count(F.lit(1)).alias("transfers"))
+    )
+    traded = (
+        _filled_facts(wh)
+        .where(F.col("token_id").isNotNull() & F.col("quantity").isNotNull())
+        .groupBy("token_id", month_start("trade_created_time").alias("month"))
+        .agg(F.sum("quantity").alias("traded"), F.count(F.lit(1)).alias("trades"))
+    )
+    both = moved.join(traded, on=["token_id", "month"], how="full")
+    return both.select(
+        "token_id",
+        "month",
+        F.coalesce("transferred", zero_units()).cast("decimal(38,9)").alias("transferred"),
+        F.coalesce("transfers", F.lit(0)).cast("bigint").alias("transfers"),
+        F.coalesce("traded", zero_units()).cast("decimal(38,9)").alias("traded"),
+        F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
+        fraction(F.col("transferred"), F.col("traded")).alias("velocity"),
+    )
+
+
 def self_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers whose sender and receiver are the same user."""
     facts = _wh(spark, data_dir).table("transfer_facts")
@@ -633,3 +665,19 @@ RETENTION_BY_FIRST_ROLE_SQL = cohort_query_sql(
   WHERE e.user_id IS NOT NULL
 )""",
 )
+
+TOKEN_VELOCITY_MONTHLY_SQL = with_layers("""
+, moved AS (
+  SELECT token_id, CAST(date_trunc('month', transfer_created_time) AS DATE) AS month, sum(amount) AS transferred,
+    count(*) AS transfers
+  FROM transfer_facts WHERE status_id = 'PTST1' AND token_id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+), traded AS (
+  SELECT token_id, CAST(date_trunc('month', trade_created_time) AS DATE) AS month, sum(quantity) AS traded,
+    count(*) AS trades
+  FROM trade_facts WHERE status_id = 'TST1' AND token_id IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(m.token_id, t.token_id) AS token_id, coalesce(m.month, t.month) AS month,
+  CAST(coalesce(transferred, 0) AS DECIMAL(38,9)) AS transferred, CAST(coalesce(transfers, 0) AS BIGINT) AS transfers,
+  CAST(coalesce(traded, 0) AS DECIMAL(38,9)) AS traded, CAST(coalesce(trades, 0) AS BIGINT) AS trades,
+  CAST(transferred AS DOUBLE) / nullif(CAST(traded AS DOUBLE), 0) AS velocity
+FROM moved m FULL JOIN traded t ON m.token_id = t.token_id AND m.month = t.month""")
