@@ -2,7 +2,7 @@
 
 Files carry the raw all-string columns. Each micro-batch is staged (invalid
 rows quarantined) and merged by id, the latest version winning, into a
-month-partitioned table of staged rows; the fact view encodes it. Progress is
+period-partitioned table of staged rows; the fact view encodes it. Progress is
 checkpointed, so a restarted query resumes with the first unrecorded batch and
 the idempotent sink absorbs a replay.
 """
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinlake.functions.calendar import hour_start, month_start
+from coinlake.functions.calendar import hour_start
 from coinlake.plans import staging, warehouse
 from coinlake.session import RunClock, prepare
 from coinlake.sources.raw import RAW_SCHEMAS
 from coinlake.sources.tables import write_table
-from coinlake.streaming.merge_sink import LatestVersionSink, read_target
+from coinlake.streaming.merge_sink import GRAINS, PARTITION, LatestVersionSink, read_target
 
 
 @dataclass(frozen=True)
@@ -72,11 +72,11 @@ def hourly_filled_volume(staged_latest: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_updater(folders: StreamFolders):
-    def update(spark: SparkSession, fresh_months: DataFrame) -> None:
-        # Recompute the touched months from their new content; other months stay.
-        agg = hourly_filled_volume(fresh_months.drop("month")).withColumn("month", month_start("hour"))
-        write_table(agg, folders.hourly, partition_by=["month"], dynamic=True)
+def _hourly_updater(folders: StreamFolders, grain: str):
+    def update(spark: SparkSession, fresh: DataFrame) -> None:
+        # Recompute the touched periods from their new content; other periods stay.
+        agg = hourly_filled_volume(fresh.drop(PARTITION)).withColumn(PARTITION, GRAINS[grain]("hour"))
+        write_table(agg.hint("rebalance", PARTITION), folders.hourly, partition_by=[PARTITION], dynamic=True)
 
     return update
 
@@ -90,11 +90,13 @@ def start_fact_stream(
     source_format: str = "parquet",
     max_files_per_trigger: int | None = None,
     hourly_volume: bool = False,
+    grain: str = "month",
 ) -> StreamingQuery:
     """Start the stream over every file (present and arriving) of ``source_dir``.
 
     Runs until all available files are processed (``availableNow``); start it
-    again later to pick up new files from the checkpoint.
+    again later to pick up new files from the checkpoint. ``grain`` sets the
+    target's partitions ("month" or "day"); keep it the same across restarts.
     """
     prepare(spark)
     spec = KINDS[kind]
@@ -115,7 +117,8 @@ def start_fact_stream(
         stage=spec["stage"],
         reject=lambda df, t=spec["raw"]: staging.quarantine(df, t),
         clock=clock,
-        on_published=_hourly_updater(folders) if hourly_volume else None,
+        on_published=_hourly_updater(folders, grain) if hourly_volume else None,
+        grain=grain,
     )
     return (
         raw.writeStream.foreachBatch(sink)
@@ -140,14 +143,14 @@ def current_facts(spark: SparkSession, kind: str, folders: StreamFolders, run_ts
     clock = RunClock.of(run_ts)
     if stored is None:
         raise ValueError(f"no {kind} target at {folders.target}")
-    stored = stored.drop("month")
+    stored = stored.drop(PARTITION)
     if kind == "trades":
         return warehouse.encode_trades(stored, clock)
     return warehouse.encode_transfers(stored, clock)
 
 
 def current_hourly_volume(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return spark.read.parquet(folders.hourly).drop("month")
+    return spark.read.parquet(folders.hourly).drop(PARTITION)
 
 
 def quarantined(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -1,16 +1,16 @@
 """An idempotent latest-version merge sink for ``foreachBatch``.
 
-The target holds staged rows partitioned by the UTC month of their created
-time. For each micro-batch the sink
+The target holds staged rows partitioned by the UTC period (month by default,
+or day for very large streams) of their created time. For each micro-batch the sink
 
 1. stages the raw rows and writes the unparseable values to the batch's own
    quarantine folder (a replayed batch overwrites the same folder, so each
    invalid row is recorded once);
-2. computes the new content of every month the batch touches (months of the
+2. computes the new content of every period the batch touches (periods of the
    winning rows and of the stored rows they replace) into a pending folder
    named after the batch, marked complete by Spark's success file;
-3. publishes the pending months into the target with a dynamic partition
-   overwrite, leaving every other month's files untouched.
+3. publishes the pending periods into the target with a dynamic partition
+   overwrite, leaving every other period's files untouched.
 
 A row replaces the stored version only if it wins under the version order; on a
 full tie the stored row stays. Replaying a batch therefore changes nothing, and
@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlake.functions.calendar import month_start
+from coinlake.functions.calendar import month_start, utc_day
 from coinlake.operators.dedup import latest_per_key
 from coinlake.operators.incremental import merge_latest
 from coinlake.operators.lookup import bounded
@@ -35,6 +35,17 @@ from coinlake.session import RunClock
 from coinlake.sources.tables import write_table
 
 
+# The target's partition column: the UTC period (month or day) of the created time.
+PARTITION = "created_period"
+GRAINS = {"month": month_start, "day": utc_day}
+
+
+def _by_period(df: DataFrame) -> DataFrame:
+    """Group rows of a period into few tasks before a partitioned write, so each
+    period gets few files; adaptive execution still splits one that is too large."""
+    return df.hint("rebalance", PARTITION)
+
+
 def _has_success(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path + "/_SUCCESS").count()
@@ -52,7 +63,11 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
 
 @dataclass
 class LatestVersionSink:
-    """foreachBatch handler merging staged rows into a month-partitioned target."""
+    """foreachBatch handler merging staged rows into a period-partitioned target.
+
+    ``grain`` is "month" or "day": a day rewrites less per batch on a very large
+    table, a month keeps far fewer partitions on a small one.
+    """
 
     target: str
     quarantine: str
@@ -64,6 +79,10 @@ class LatestVersionSink:
     reject: Callable[[DataFrame], DataFrame]
     clock: RunClock
     on_published: Callable[[SparkSession, DataFrame], None] | None = None
+    grain: str = "month"
+
+    def _period(self) -> Column:
+        return GRAINS[self.grain](self.created)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -75,27 +94,27 @@ class LatestVersionSink:
             staged = self.stage(batch, self.clock).drop("ingested_at")
             self._prepare(spark, staged, pending)
         fresh = spark.read.parquet(pending)
-        write_table(fresh, self.target, partition_by=["month"], dynamic=True)
+        write_table(_by_period(fresh), self.target, partition_by=[PARTITION], dynamic=True)
         if self.on_published is not None:
             self.on_published(spark, fresh)
         batch.unpersist()
 
     def _prepare(self, spark: SparkSession, staged: DataFrame, pending: str) -> None:
-        incoming = latest_per_key(staged, self.key, self.order()).withColumn("month", month_start(self.created))
+        incoming = latest_per_key(staged, self.key, self.order()).withColumn(PARTITION, self._period())
         stored = read_target(spark, self.target)
         if stored is None:
             fresh = incoming
         else:
-            # A micro-batch's keys and months are few: once checked, they are
+            # A micro-batch's keys and periods are few: once checked, they are
             # broadcast, so the stored table is scanned but never shuffled.
             keys, small_keys = bounded(incoming.select(self.key).distinct())
             keys = F.broadcast(keys) if small_keys else keys
             touched_rows = stored.join(keys, on=self.key, how="left_semi")
             winners = merge_latest(
-                touched_rows.drop("month"), incoming.drop("month"), self.key, self.order()
-            ).withColumn("month", month_start(self.created))
-            months, small_months = bounded(winners.select("month").union(touched_rows.select("month")).distinct())
-            months = F.broadcast(months) if small_months else months
-            kept = stored.join(months, on="month", how="left_semi").join(keys, on=self.key, how="left_anti")
+                touched_rows.drop(PARTITION), incoming.drop(PARTITION), self.key, self.order()
+            ).withColumn(PARTITION, self._period())
+            periods, small = bounded(winners.select(PARTITION).union(touched_rows.select(PARTITION)).distinct())
+            periods = F.broadcast(periods) if small else periods
+            kept = stored.join(periods, on=PARTITION, how="left_semi").join(keys, on=self.key, how="left_anti")
             fresh = kept.unionByName(winners.select(*stored.columns))
-        write_table(fresh, pending, partition_by=["month"])
+        write_table(_by_period(fresh), pending, partition_by=[PARTITION])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from coinlake.plans.builds import build_warehouse, incremental_build, warehouse_build
@@ -52,12 +53,13 @@ def test_trade_stream_with_restart_equals_full_refresh(spark, small_dir, scratch
     assert hourly == rows_of(expected)[0]
 
 
-def test_transfer_stream_keeps_latest_version(spark, small_dir, scratch_dir):
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_transfer_stream_keeps_latest_version(spark, small_dir, scratch_dir, grain):
     prepare(spark)
     source, folders = f"{scratch_dir}/source", StreamFolders(f"{scratch_dir}/stream")
     n = _deliver(read_raw(spark, small_dir, "raw_p2p_transfers"), source, 2, 0)
     _deliver(read_raw(spark, small_dir, "raw_p2p_transfers_increment"), source, 1, n)
-    run_fact_stream(spark, "transfers", f"{source}/file_*", folders, max_files_per_trigger=1)
+    run_fact_stream(spark, "transfers", f"{source}/file_*", folders, max_files_per_trigger=1, grain=grain)
     got = current_facts(spark, "transfers", folders)
     assert got.count() == got.select("transfer_id").distinct().count()
     both = Warehouse.from_dir(spark, small_dir, with_increments=True).table("stage_transfers")
