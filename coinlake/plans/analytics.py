@@ -297,11 +297,12 @@ def first_touch_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_users(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Users whose last successful activity is more than ``days`` before the latest activity."""
-    j = _journeys(_wh(spark, data_dir)).where(F.col("user_id").isNotNull())
+    wh = _wh(spark, data_dir)
+    wh.reused |= {"stage_trades", "stage_transfers"}  # the activity is read twice
+    j = _journeys(wh).where(F.col("user_id").isNotNull())
     j = j.withColumn("last_activity", F.greatest("max_trade_time", "max_sender_time", "max_receiver_time"))
-    # The latest activity of any user: one scalar aggregate over the events.
-    wh_events = _wh(spark, data_dir).events()
-    as_of = wh_events.where(F.col("user_id").isNotNull()).agg(F.max("event_time").alias("as_of")).first()["as_of"]
+    # The latest activity of any user: one scalar aggregate over the same events.
+    as_of = wh.events().where(F.col("user_id").isNotNull()).agg(F.max("event_time").alias("as_of")).first()["as_of"]
     gap = F.lit(as_of).cast("double") - F.col("last_activity").cast("double")
     out = j.where(gap > F.lit(days * 86400.0))
     return out.select(
