@@ -125,6 +125,7 @@ def churn_likelihood(spark: SparkSession, data_dir: str, horizon_days: int = CHU
     then scores every trader's features as of the latest activity.
     """
     wh = Warehouse.from_dir(spark, data_dir)
+    wh.reused |= {"stage_trades", "stage_transfers"}  # training, labels and scoring all read the activity
     events = wh.events().select("user_id", "role", "event_time").where(F.col("event_time").isNotNull())
     as_of = events.agg(F.max("event_time").alias("t")).first()["t"]
     horizon = dt.timedelta(days=horizon_days)
