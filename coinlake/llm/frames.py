@@ -31,6 +31,12 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id.cast("long"), doc_id.isNull(), text)
 
 
+def keyed(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """Each row as ``row``, with ``doc`` (its id, or NO_ID) and ``key`` (see ``row_key``)."""
+    ident = docs[f"`{doc_id}`"].cast("long")
+    return docs.select(packed(docs), F.coalesce(ident, F.lit(NO_ID)).alias("doc"), row_key(ident, docs[f"`{text}`"]).alias("key"))
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """The frame written to the cluster's shared folder and read back.
 

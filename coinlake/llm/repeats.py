@@ -28,12 +28,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.frames import NO_ID, row_key, stored
+from coinlake.llm.frames import keyed, stored, whole_groups
 
 #: Counters of the sketch as a power of two: 64 MB of bits on each executor, at any data size.
 SKETCH_BITS = 29
 BLOCK_BITS = 22
 FLUSH = 4_000_000
+#: Runs of windows that are compared together; the runs of one anchor are never split.
+CHUNK_ROWS = 200_000
 PRIME = 0x9E3779B97F4A7C15
 
 
@@ -75,14 +77,17 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 class Windows:
     """How to read a document: its units, the window's length and the gram's length.
 
-    ``units`` turns the UTF-8 text into one 64-bit hash a unit. ``content`` gives the bytes by
-    which windows ``first`` to ``last`` (exclusive) of a document are compared.
+    ``units`` turns the UTF-8 text into one 64-bit hash a unit. ``content`` gives what stands for
+    units ``first`` to ``last`` (exclusive) from then on, and ``content_units`` its hashes.
+    ``compared`` gives from that the bytes by which windows ``first`` to ``last`` are compared.
     """
 
-    units: Callable[[bytes], np.ndarray]
-    content: Callable[[bytes, np.ndarray, int, int], bytes]
     length: int
     gram: int
+    units: Callable[[bytes], np.ndarray]
+    content: Callable[[bytes, np.ndarray, int, int], bytes]
+    content_units: Callable[[bytes], np.ndarray]
+    compared: Callable[[bytes, int, int], bytes]
 
     def anchors(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Runs of windows with one anchor: the first window of each run, and its anchor."""
@@ -180,7 +185,7 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
             edges = np.append(starts, len(units) - windows.length + 1)
             change = edges[np.flatnonzero(seen[1:] != seen[:-1])]
             for first, last in zip(change[::2].tolist(), change[1::2].tolist()):
-                content = windows.content(text, units, first, last)
+                content = windows.content(text, units, first, last + windows.length - 1)
                 rows.append((doc, key, first, last - first, xxhash.xxh3_128_digest(content), content))
             if len(rows) > 5000:
                 yield pd.DataFrame(rows, columns=names)
@@ -189,24 +194,60 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
             yield pd.DataFrame(rows, columns=names)
 
 
+def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows) -> Iterator[pd.DataFrame]:
+    """Each run of windows with one anchor, as the bytes by which they are compared."""
+    names = ["anchor", "doc", "key", "start", "context"]
+    for batch in batches:
+        rows = []
+        for doc, key, start, content in zip(batch["doc"], batch["key"], batch["start"], batch["content"]):
+            units = windows.content_units(content)
+            runs, anchors = windows.anchors(units)
+            ends = np.append(runs[1:], len(units) - windows.length + 1)
+            for a, b, anchor in zip(runs.tolist(), ends.tolist(), anchors.view(np.int64).tolist()):
+                rows.append((anchor, doc, key, start + a, windows.compared(content, a, b)))
+            if len(rows) > 20_000:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+
+def lost_spans(chunk: pd.DataFrame, row: np.ndarray, within: np.ndarray, group: np.ndarray, length: int) -> pd.DataFrame:
+    """Runs of windows that a smaller doc has too.
+
+    For each window: its row of the chunk, its place there, and the number of its group of equal
+    windows; the windows are sorted by group.
+    """
+    docs = chunk["doc"].to_numpy(np.int64)[row]
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    owner = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs)))) if len(docs) else docs
+    lost = np.flatnonzero(owner < docs)
+    lost = lost[np.lexsort((within[lost], row[lost]))]
+    row, within = row[lost], within[lost]
+    new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(within, prepend=-1) != 1))
+    last = np.append(new[1:], len(lost))[: len(new)] - 1
+    start = chunk["start"].to_numpy(np.int64)[row[new]]
+    return pd.DataFrame({
+        "doc": chunk["doc"].to_numpy(np.int64)[row[new]],
+        "key": chunk["key"].to_numpy(np.int64)[row[new]],
+        "span": (start + within[new]) << 32 | (start + within[last] + length),
+    })
+
+
 def span(start, end):
     """A range of units as one long, so that Arrow moves plain numbers."""
     return F.shiftleft(start.cast("long"), 32).bitwiseOR(end.cast("long"))
 
 
 def repeated_spans(
-    docs: DataFrame, text: str, doc_id: str, windows: Windows, earlier: Callable[[DataFrame], DataFrame], bits: int
+    docs: DataFrame, text: str, doc_id: str, windows: Windows, owned_earlier: Callable[[pd.DataFrame], pd.DataFrame], bits: int
 ) -> DataFrame:
     """Per row key, the ranges of units covered by windows that a smaller doc_id has too.
 
-    ``earlier`` gets one row for each distinct segment in its first document (doc, key, start,
-    n, content) and returns doc, key and span of the windows that a smaller doc has.
+    Equal windows share an anchor, so runs of windows are dealt out by their anchor's hash.
+    ``owned_earlier`` compares the windows of some anchors exactly (see ``lost_spans``).
     """
-    ident = F.col(f"`{doc_id}`").cast("long")
-    body = F.col(f"`{text}`")
-    texts = docs.select(
-        F.coalesce(ident, F.lit(NO_ID)).alias("doc"), row_key(ident, body).alias("key"), body.cast("binary").alias("text")
-    )
+    texts = keyed(docs, text, doc_id).select("doc", "key", F.col(f"row.`{text}`").cast("binary").alias("text"))
     flags = repeated_anchors(texts, windows, bits)
     found = stored(
         texts.mapInPandas(
@@ -219,8 +260,18 @@ def repeated_spans(
     later = placed.where("doc > first").select(
         "doc", "key", span(F.col("start"), F.col("start") + F.col("n") + windows.length - 1).alias("span")
     )
-    first = placed.where("doc = first").select("doc", "key", "start", "n", "content")
-    return later.unionByName(earlier(first)).groupBy("doc", "key").agg(F.collect_list("span").alias("spans"))
+    contexts = placed.where("doc = first").select("doc", "key", "start", "content").mapInPandas(
+        lambda b: around_anchors(b, windows), "anchor long, doc long, key long, start int, context binary"
+    )
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in whole_groups(batches, "anchor", CHUNK_ROWS):
+            chunk = chunk[chunk.duplicated("anchor", keep=False)]
+            if len(chunk):
+                yield owned_earlier(chunk)
+
+    earlier = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, "doc long, key long, span long")
+    return later.unionByName(earlier).groupBy("doc", "key").agg(F.collect_list("span").alias("spans"))
 
 
 def covered(spans, n: int) -> np.ndarray:

@@ -8,8 +8,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.frames import NO_ID, packed, row_key, unpacked
-from coinlake.llm.repeats import PRIME, SKETCH_BITS, Windows, covered, gram_hashes, repeated_spans, span
+from coinlake.llm.frames import keyed, unpacked
+from coinlake.llm.repeats import PRIME, SKETCH_BITS, Windows, covered, gram_hashes, lost_spans, repeated_spans
 
 SECOND_BASE = 0xD6E8FEB86659FD93
 
@@ -20,11 +20,30 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def word_windows(length: int) -> Windows:
-    def content(text: bytes, units: np.ndarray, first: int, last: int) -> bytes:
-        own = units[first : last + length - 1]
+    def keys(content: bytes, first: int, last: int) -> bytes:
+        own = np.frombuffer(content, np.uint64)[first : last + length - 1]
         return np.stack([gram_hashes(own, length, b) for b in (PRIME, SECOND_BASE)], axis=1).tobytes()
 
-    return Windows(word_hashes, content, length, (length + 1) // 2)
+    return Windows(
+        length,
+        (length + 1) // 2,
+        units=word_hashes,
+        content=lambda _, units, first, last: units[first:last].tobytes(),
+        content_units=lambda content: np.frombuffer(content, np.uint64),
+        compared=keys,
+    )
+
+
+def same_words_earlier(chunk: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Group the windows of the chunk by their 128-bit keys."""
+    keys = np.frombuffer(b"".join(chunk["context"]), np.uint64).reshape(-1, 2)
+    counts = chunk["context"].str.len().to_numpy(np.int64) // 16
+    row = np.repeat(np.arange(len(chunk)), counts)
+    within = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    ordered = keys[order]
+    group = np.cumsum(np.concatenate(([False], (ordered[1:] != ordered[:-1]).any(axis=1))))
+    return lost_spans(chunk, row[order], within[order], group, length)
 
 
 def cut_words(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -52,16 +71,9 @@ def remove_repeated_passages(
     don't take words from each other. An empty table gives an empty result.
     """
 
-    def earlier(first: DataFrame) -> DataFrame:
-        each = first.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")).select(
-            "doc", "key", (F.col("start") + F.col("i")).alias("at"), F.expr("substring(content, i * 16 + 1, 16)").alias("window")
-        )
-        owner = each.groupBy("window").agg(F.min("doc").alias("owner"))
-        return each.join(owner, "window").where("owner < doc").select("doc", "key", span(F.col("at"), F.col("at") + length).alias("span"))
-
-    spans = repeated_spans(docs, text, doc_id, word_windows(length), earlier, sketch_bits)
-    ident, body = F.col(f"`{doc_id}`").cast("long"), F.col(f"`{text}`")
-    rows = docs.select(packed(docs), F.coalesce(ident, F.lit(NO_ID)).alias("doc"), row_key(ident, body).alias("key"), body.cast("binary").alias("body"))
+    windows = word_windows(length)
+    spans = repeated_spans(docs, text, doc_id, windows, lambda chunk: same_words_earlier(chunk, length), sketch_bits)
     cut = F.pandas_udf(cut_words, "kept string, n_words long, n_removed long")
-    done = rows.join(spans, ["doc", "key"], "left").withColumn("cut", cut("body", "spans"))
+    body = F.col(f"row.`{text}`").cast("binary")
+    done = keyed(docs, text, doc_id).join(spans, ["doc", "key"], "left").withColumn("cut", cut(body, "spans"))
     return unpacked(done, kept_text=F.col("cut.kept"), n_words=F.col("cut.n_words"), n_removed=F.col("cut.n_removed"))

@@ -7,19 +7,15 @@ partition sorts the suffixes of its own text by the difference-cover method.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.frames import NO_ID, packed, row_key, unpacked, whole_groups
-from coinlake.llm.repeats import SKETCH_BITS, Windows, covered, mix, repeated_spans
+from coinlake.llm.frames import keyed, unpacked
+from coinlake.llm.repeats import SKETCH_BITS, Windows, covered, lost_spans, mix, repeated_spans
 
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
-#: Rows of text around anchors that are sorted together; a group of one anchor is never split.
-CHUNK_ROWS = 200_000
 
 
 def byte_hashes(text: bytes) -> np.ndarray:
@@ -27,7 +23,14 @@ def byte_hashes(text: bytes) -> np.ndarray:
 
 
 def byte_windows(length: int) -> Windows:
-    return Windows(byte_hashes, lambda text, _, first, last: text[first : last + length - 1], length, (length + 1) // 2)
+    return Windows(
+        length,
+        (length + 1) // 2,
+        units=byte_hashes,
+        content=lambda text, _, first, last: text[first:last],
+        content_units=byte_hashes,
+        compared=lambda content, first, last: content[first : last + length - 1],
+    )
 
 
 def names_of(*columns: np.ndarray) -> tuple[np.ndarray, int]:
@@ -77,58 +80,22 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return out[out < n]
 
 
-def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows) -> Iterator[pd.DataFrame]:
-    """The text of each run of windows with one anchor."""
-    names = ["anchor", "doc", "key", "start", "context"]
-    for batch in batches:
-        rows = []
-        for doc, key, start, content in zip(batch["doc"], batch["key"], batch["start"], batch["content"]):
-            runs, anchors = windows.anchors(windows.units(content))
-            ends = np.append(runs[1:], len(content) - windows.length + 1) + windows.length - 1
-            for a, b, anchor in zip(runs.tolist(), ends.tolist(), anchors.view(np.int64).tolist()):
-                rows.append((anchor, doc, key, start + a, content[a:b]))
-            if len(rows) > 20_000:
-                yield pd.DataFrame(rows, columns=names)
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=names)
-
-
-def owned_earlier(chunk: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Windows of the chunk that a smaller doc has too, from the sorted suffixes."""
-    chunk = chunk[chunk.duplicated("anchor", keep=False)]
-    none = pd.DataFrame({"doc": [], "key": [], "span": []}, dtype=np.int64)
-    if not len(chunk):
-        return none
+def same_bytes_earlier(chunk: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Sort the suffixes of the chunk's texts and compare neighbours."""
     sizes = chunk["context"].str.len().to_numpy(np.int64)
     text = np.frombuffer(b"".join(chunk["context"]), np.uint8)
     row = np.repeat(np.arange(len(chunk)), sizes)
-    begins = np.cumsum(sizes) - sizes
-    within = np.arange(len(text)) - begins[row]
+    within = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     suffixes = suffix_array(text.astype(np.int64) + 1)
     suffixes = suffixes[within[suffixes] + length <= sizes[row[suffixes]]]
-    # Neighbours in sorted order share a window if their first bytes agree, eight at a time.
+    # Neighbours are equal windows if their first bytes agree, eight at a time.
     wide = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(8, np.uint8))), 8)
     eight = np.ascontiguousarray(wide).view("<u8").ravel()
-    same = np.ones(len(suffixes) - 1, bool)
+    new = np.zeros(len(suffixes), bool)
     for at in [*range(0, length - 7, 8), length - 8]:
         words = eight[suffixes + at]
-        same &= words[1:] == words[:-1]
-    groups = np.flatnonzero(np.concatenate(([True], ~same)))
-    docs = chunk["doc"].to_numpy(np.int64)[row[suffixes]]
-    owner = np.repeat(np.minimum.reduceat(docs, groups), np.diff(np.append(groups, len(docs))))
-    lost = np.sort(suffixes[owner < docs])
-    if not len(lost):
-        return none
-    new = np.concatenate(([True], (lost[1:] != lost[:-1] + 1) | (row[lost[1:]] != row[lost[:-1]])))
-    first, last = lost[new], lost[np.append(np.flatnonzero(new)[1:] - 1, len(lost) - 1)]
-    own = row[first]
-    start = chunk["start"].to_numpy(np.int64)[own]
-    return pd.DataFrame({
-        "doc": chunk["doc"].to_numpy(np.int64)[own],
-        "key": chunk["key"].to_numpy(np.int64)[own],
-        "span": (start + within[first]) << 32 | (start + within[last] + length),
-    })
+        new[1:] |= words[1:] != words[:-1]
+    return lost_spans(chunk, row[suffixes], within[suffixes], np.cumsum(new), length)
 
 
 def cut_bytes(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -158,20 +125,9 @@ def remove_repeated_strings(
     take bytes from each other. An empty table gives an empty result.
     """
     windows = byte_windows(length)
-
-    def earlier(first: DataFrame) -> DataFrame:
-        contexts = first.select("doc", "key", "start", "content").mapInPandas(
-            lambda b: around_anchors(b, windows), "anchor long, doc long, key long, start int, context binary"
-        )
-        return contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-            lambda b: (owned_earlier(chunk, length) for chunk in whole_groups(b, "anchor", CHUNK_ROWS)),
-            "doc long, key long, span long",
-        )
-
-    spans = repeated_spans(docs, text, doc_id, windows, earlier, sketch_bits)
+    spans = repeated_spans(docs, text, doc_id, windows, lambda chunk: same_bytes_earlier(chunk, length), sketch_bits)
     cut = F.pandas_udf(cut_bytes, "kept binary, n_bytes long, n_removed long, n_spans long")
-    ident, body = F.col(f"`{doc_id}`").cast("long"), F.col(f"`{text}`")
-    rows = docs.select(packed(docs), F.coalesce(ident, F.lit(NO_ID)).alias("doc"), row_key(ident, body).alias("key"), body.cast("binary").alias("body"))
-    done = rows.join(spans, ["doc", "key"], "left").withColumn("cut", cut("body", "spans"))
+    body = F.col(f"row.`{text}`").cast("binary")
+    done = keyed(docs, text, doc_id).join(spans, ["doc", "key"], "left").withColumn("cut", cut(body, "spans"))
     new = {"kept_bytes": "kept", "n_bytes": "n_bytes", "n_removed": "n_removed", "n_spans": "n_spans"}
     return unpacked(done, **{k: F.col(f"cut.{v}") for k, v in new.items()})
