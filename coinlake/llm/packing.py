@@ -28,14 +28,18 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [t.split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
+            self.older, self.known = self.known, {}
+        new = set().union(*words).difference(self.known)
+        self.known.update((w, self.older[w]) for w in new & self.older.keys())
+        new = list(new.difference(self.known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             codes = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)

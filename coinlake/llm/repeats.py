@@ -12,8 +12,9 @@ often as its anchor.
    document is looked at again. As a sketch never counts too low, no repeated window
    is lost; what it counts too high is sorted out by the exact steps that follow.
 3. Equal segments are grouped. All but the first document's lose the whole segment, so
-   a passage that a third of all documents share costs one row for each of them. Only
-   distinct segments go on to the exact comparison of windows.
+   a passage that a third of all documents share costs one row for each of them.
+4. Distinct segments are sketched again. Only windows that may occur in several of them
+   go on to the exact comparison.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ from pyspark.sql import functions as F
 
 from coinlake.llm.frames import keyed, stored, whole_groups
 
-#: Counters of the sketch as a power of two: 64 MB of bits on each executor, at any data size.
-SKETCH_BITS = 29
+#: Most counters of a sketch, as a power of two: 128 MB of bits on each executor. Smaller inputs get
+#: about eight for each anchor; larger ones send more windows than needed to the exact steps.
+SKETCH_BITS = 30
 BLOCK_BITS = 22
 FLUSH = 4_000_000
 #: Runs of windows that are compared together; the runs of one anchor are never split.
-CHUNK_ROWS = 200_000
+CHUNK_ROWS = 30_000
 PRIME = 0x9E3779B97F4A7C15
 
 
@@ -106,7 +108,7 @@ def counters_of(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]
     return (x & low).astype(np.uint32), ((x >> np.uint64(32)) & low | half).astype(np.uint32)
 
 
-def partition_sketch(batches: Iterator[pd.DataFrame], windows: Windows, bits: int) -> Iterator[pd.DataFrame]:
+def partition_sketch(batches: Iterator[pd.DataFrame], anchors: Callable[[bytes], np.ndarray], bits: int) -> Iterator[pd.DataFrame]:
     held: list[np.ndarray] = []
     block_bits = min(BLOCK_BITS, bits)
 
@@ -126,7 +128,7 @@ def partition_sketch(batches: Iterator[pd.DataFrame], windows: Windows, bits: in
     for batch in batches:
         for text in batch["text"]:
             if text:
-                held.extend(counters_of(windows.anchors(windows.units(text))[1], bits))
+                held.extend(counters_of(anchors(text), bits))
                 if len(held) >= 20_000 or len(held[-1]) > FLUSH:
                     held[:] = [np.concatenate(held)]
                     if len(held[0]) > FLUSH:
@@ -150,12 +152,14 @@ def merged_sketch(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.Dat
         yield pd.DataFrame({"block": [block], "repeated": [np.packbits(count > 1, bitorder="little").tobytes()]})
 
 
-def repeated_anchors(texts: DataFrame, windows: Windows, bits: int = SKETCH_BITS) -> Broadcast:
+def repeated_anchors(texts: DataFrame, anchors: Callable[[bytes], np.ndarray], most_bits: int) -> Broadcast:
     """Bits of the counters that were hit more than once; ``texts`` has the binary column text."""
+    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    bits = min(most_bits, max(16, (total * 5 // 8).bit_length()))
     size = 1 << min(BLOCK_BITS, bits)
     merged = (
         texts.select("text")
-        .mapInPandas(lambda b: partition_sketch(b, windows, bits), "block int, cells binary")
+        .mapInPandas(lambda b: partition_sketch(b, anchors, bits), "block int, cells binary")
         .repartition(32, "block")
         .mapInPandas(lambda b: merged_sketch(b, bits), "block int, repeated binary")
     )
@@ -194,8 +198,8 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
             yield pd.DataFrame(rows, columns=names)
 
 
-def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows) -> Iterator[pd.DataFrame]:
-    """Each run of windows with one anchor, as the bytes by which they are compared."""
+def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast) -> Iterator[pd.DataFrame]:
+    """Each run of windows with one anchor that may be repeated, as the bytes by which they are compared."""
     names = ["anchor", "doc", "key", "start", "context"]
     for batch in batches:
         rows = []
@@ -203,7 +207,8 @@ def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows) -> Iterato
             units = windows.content_units(content)
             runs, anchors = windows.anchors(units)
             ends = np.append(runs[1:], len(units) - windows.length + 1)
-            for a, b, anchor in zip(runs.tolist(), ends.tolist(), anchors.view(np.int64).tolist()):
+            seen = looks_repeated(anchors, flags.value)
+            for a, b, anchor in zip(runs[seen].tolist(), ends[seen].tolist(), anchors[seen].view(np.int64).tolist()):
                 rows.append((anchor, doc, key, start + a, windows.compared(content, a, b)))
             if len(rows) > 20_000:
                 yield pd.DataFrame(rows, columns=names)
@@ -248,7 +253,7 @@ def repeated_spans(
     ``owned_earlier`` compares the windows of some anchors exactly (see ``lost_spans``).
     """
     texts = keyed(docs, text, doc_id).select("doc", "key", F.col(f"row.`{text}`").cast("binary").alias("text"))
-    flags = repeated_anchors(texts, windows, bits)
+    flags = repeated_anchors(texts, lambda text: windows.anchors(windows.units(text))[1], bits)
     found = stored(
         texts.mapInPandas(
             lambda b: segments(b, windows, flags),
@@ -260,8 +265,12 @@ def repeated_spans(
     later = placed.where("doc > first").select(
         "doc", "key", span(F.col("start"), F.col("start") + F.col("n") + windows.length - 1).alias("span")
     )
-    contexts = placed.where("doc = first").select("doc", "key", "start", "content").mapInPandas(
-        lambda b: around_anchors(b, windows), "anchor long, doc long, key long, start int, context binary"
+    first = stored(placed.where("doc = first").select("doc", "key", "start", "content"), "first_segments")
+    again = repeated_anchors(
+        first.select(F.col("content").alias("text")), lambda content: windows.anchors(windows.content_units(content))[1], bits
+    )
+    contexts = first.mapInPandas(
+        lambda b: around_anchors(b, windows, again), "anchor long, doc long, key long, start int, context binary"
     )
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
