@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from coinlake.llm.decontamination import find_benchmark_passages
 from coinlake.llm.exact_dedup import mark_exact_copies
+from coinlake.llm.language import fold, identify_language, train_language_model
 from coinlake.llm.packing import pack_sequences
 from coinlake.llm.substring_dedup import remove_repeated_passages
 from coinlake.llm.suffix_dedup import remove_repeated_strings
+from coinlake.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -50,3 +52,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = pack_sequences(table(spark, data_dir, "documents", "doc_id", "text"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of those that name one."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from two thirds of the labelled ones."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    labels = table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
+    model = train_toxicity_model(docs.join(labels, "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,36 +16,63 @@ from tokenizers import Tokenizer
 from coinlake.llm.frames import NO_ID
 
 #: Words whose ids a task remembers, and tokens that it packs together.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 POOL_TOKENS = 4_000_000
 #: A piece of n tokens costs n for the dense layers and n * n / QUADRATIC for attention.
 QUADRATIC = 1024
 
 
-class WordTokenizer:
-    """Ids of whole texts for tokenizers that drop white space, so that words stand alone.
+def byte_symbols() -> dict[int, str]:
+    """The symbols of byte-level vocabularies: printable Latin-1 as it is, other bytes from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + n) for n, b in enumerate(others)}
 
-    A word's ids are kept as little-endian 32-bit numbers, and a text's are its words' joined.
+
+class WordIds(dict[bytes, bytes]):
+    """Ids of words, as little-endian 32-bit numbers, for tokenizers that drop white space.
+
+    A text's ids are its words' joined. New words are encoded once and remembered while in use.
     """
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.symbols = byte_symbols()
         self.older: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.older, self.known = self.known, {}
-        new = set().union(*words).difference(self.known)
-        self.known.update((w, self.older[w]) for w in new & self.older.keys())
-        new = list(new.difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            codes = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, codes))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        probes = ("word", "\u00c9t\u00fcde", "Zz", "a")
+        self.direct = all(self.letters(w) == self.whole(w) for w in probes)
+
+    def whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def letters(self, word: str) -> bytes:
+        """Ids of a word of Latin letters, from the vocabulary's merges alone."""
+        symbols = unicodedata.normalize("NFC", word).lower().encode().decode("latin-1").translate(self.symbols)
+        return b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(symbols))
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            if self.direct and text.isalpha() and max(text) < "\u0250":
+                ids = self.letters(text)
+            elif self.direct and text[-1] in ".," and text[:-1].isalpha():
+                ids = self[word[:-1]] + self[word[-1:]]
+            else:
+                ids = self.whole(text)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        if self.direct and b"<|" not in text:  # the vocabulary is in lower case, its special tokens apart
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def balance(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -70,7 +98,7 @@ def balance(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int
 
 
 def pack(batches: Iterator[pd.DataFrame], definition: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
-    tokenizer, end = WordTokenizer(definition), np.array([end_id], "<u4").tobytes()
+    words, end = WordIds(definition), np.array([end_id], "<u4").tobytes()
     next_id = TaskContext.get().partitionId() << 32
     names = ["doc", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
     pool: list[tuple[int, int, int, bytes]] = []  # document, ids before the rest, all its ids, the rest
@@ -90,8 +118,8 @@ def pack(batches: Iterator[pd.DataFrame], definition: str, capacity: int, end_id
     for batch in batches:
         for at in range(0, len(batch), 500):
             part, rows = batch.iloc[at : at + 500], []
-            for doc, ids in zip(part["doc"], tokenizer.encode([t or b"" for t in part["text"]])):
-                ids += end
+            for doc, text in zip(part["doc"], part["text"]):
+                ids = words.encode(text or b"") + end
                 total = len(ids) // 4
                 whole = total - total % capacity
                 for start in range(0, whole, capacity):  # a full sequence each
