@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from coinlake.llm.decontamination import find_benchmark_passages
 from coinlake.llm.exact_dedup import mark_exact_copies
+from coinlake.llm.html_text import extract_main_text
 from coinlake.llm.language import fold, identify_language, train_language_model
+from coinlake.llm.near_duplicates import mark_near_duplicates
 from coinlake.llm.packing import pack_sequences
 from coinlake.llm.substring_dedup import remove_repeated_passages
 from coinlake.llm.suffix_dedup import remove_repeated_strings
 from coinlake.llm.toxicity import score_toxicity, train_toxicity_model
+from coinlake.llm.urls import ALLOW, BLOCK, count_words, judge_urls
+
+#: Which parts of the web to take, as (verdict, domain and start of the path).
+URL_RULES = ((ALLOW, "org/"), (BLOCK, "example.org/es/"), (BLOCK, "example.org/en/1"), (ALLOW, "com/fr/"), (BLOCK, "com/de/"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -69,3 +75,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
     model = train_toxicity_model(docs.join(labels, "doc_id"))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many documents it resembles."""
+    marked = mark_near_duplicates(table(spark, data_dir, "documents", "doc_id", "text"))
+    return marked.select("doc_id", "class_id", "n_links", "representative")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by the rules or by the words of its address."""
+    titles = table(spark, data_dir, "pages", "html").select(F.regexp_extract("html", "<title>([^<]*)", 1).alias("title"))
+    pages = table(spark, data_dir, "pages", "page_id", "url")
+    return judge_urls(pages, URL_RULES, count_words(titles, "title")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extract_main_text(table(spark, data_dir, "pages", "page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
