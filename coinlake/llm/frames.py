@@ -27,8 +27,8 @@ def unpacked(frame: DataFrame, **new: Column) -> DataFrame:
 
 
 def row_key(doc_id: Column, text: Column) -> Column:
-    """A hash of id and text: rows that agree in both get equal results, so they may share a key."""
-    return F.xxhash64(doc_id.cast("long"), doc_id.isNull(), text)
+    """Tells apart texts that share an id, in 32 bits; rows that agree in both get equal results anyway."""
+    return F.shiftrightunsigned(F.xxhash64(text, doc_id.isNull()), 32)
 
 
 def keyed(docs: DataFrame, text: str, doc_id: str) -> DataFrame:

@@ -90,6 +90,7 @@ class Windows:
     content: Callable[[bytes, np.ndarray, int, int], bytes]
     content_units: Callable[[bytes], np.ndarray]
     compared: Callable[[bytes, int, int], bytes]
+    compared_size: Callable[[np.ndarray], np.ndarray]  # windows from the length of what is compared
 
     def anchors(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Runs of windows with one anchor: the first window of each run, and its anchor."""
@@ -208,7 +209,7 @@ def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows, flags: Bro
             runs, anchors = windows.anchors(units)
             ends = np.append(runs[1:], len(units) - windows.length + 1)
             seen = looks_repeated(anchors, flags.value)
-            for a, b, anchor in zip(runs[seen].tolist(), ends[seen].tolist(), anchors[seen].view(np.int64).tolist()):
+            for a, b, anchor in zip(runs[seen].tolist(), ends[seen].tolist(), (anchors[seen] & np.uint64(0x7FFFFFFF)).tolist()):
                 rows.append((anchor, doc, key, start + a, windows.compared(content, a, b)))
             if len(rows) > 20_000:
                 yield pd.DataFrame(rows, columns=names)
@@ -261,6 +262,7 @@ def repeated_spans(
         ),
         "segments",
     )
+    flags.destroy()
     placed = found.join(found.groupBy("segment").agg(F.min("doc").alias("first")), "segment")
     later = placed.where("doc > first").select(
         "doc", "key", span(F.col("start"), F.col("start") + F.col("n") + windows.length - 1).alias("span")
@@ -270,14 +272,21 @@ def repeated_spans(
         first.select(F.col("content").alias("text")), lambda content: windows.anchors(windows.content_units(content))[1], bits
     )
     contexts = first.mapInPandas(
-        lambda b: around_anchors(b, windows, again), "anchor long, doc long, key long, start int, context binary"
+        lambda b: around_anchors(b, windows, again), "anchor int, doc long, key long, start int, context binary"
     )
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in whole_groups(batches, "anchor", CHUNK_ROWS):
-            chunk = chunk[chunk.duplicated("anchor", keep=False)]
-            if len(chunk):
-                yield owned_earlier(chunk)
+            # Of equal texts only the first document's is compared further; the others lose theirs.
+            owner = chunk.groupby("context", sort=False)["doc"].transform("min")
+            later = chunk[chunk["doc"] > owner]
+            count = windows.compared_size(later["context"].str.len().to_numpy(np.int64))
+            start = later["start"].to_numpy(np.int64)
+            yield pd.DataFrame({"doc": later["doc"], "key": later["key"], "span": start << 32 | (start + count + windows.length - 1)})
+            first = chunk[chunk["doc"] == owner]
+            several = first.groupby("anchor", sort=False)["context"].transform("nunique") > 1
+            if several.any():
+                yield owned_earlier(first[several])
 
     earlier = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, "doc long, key long, span long")
     return later.unionByName(earlier).groupBy("doc", "key").agg(F.collect_list("span").alias("spans"))

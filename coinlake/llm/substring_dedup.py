@@ -31,6 +31,7 @@ def word_windows(length: int) -> Windows:
         content=lambda _, units, first, last: units[first:last].tobytes(),
         content_units=lambda content: np.frombuffer(content, np.uint64),
         compared=keys,
+        compared_size=lambda size: size // 16,
     )
 
 

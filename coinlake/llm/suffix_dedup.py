@@ -25,11 +25,12 @@ def byte_hashes(text: bytes) -> np.ndarray:
 def byte_windows(length: int) -> Windows:
     return Windows(
         length,
-        (length + 1) // 2,
+        max(4, length // 3),
         units=byte_hashes,
         content=lambda text, _, first, last: text[first:last],
         content_units=byte_hashes,
         compared=lambda content, first, last: content[first : last + length - 1],
+        compared_size=lambda size: size - length + 1,
     )
 
 
