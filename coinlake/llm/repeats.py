@@ -36,6 +36,8 @@ from coinlake.llm.frames import keyed, stored, whole_groups
 SKETCH_BITS = 30
 BLOCK_BITS = 22
 FLUSH = 4_000_000
+#: One of so many anchors ends a segment.
+CUT_EVERY = 32
 #: Runs of windows that are compared together; the runs of one anchor are never split.
 CHUNK_ROWS = 30_000
 PRIME = 0x9E3779B97F4A7C15
@@ -186,10 +188,12 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
             if len(units) < windows.length:
                 continue
             starts, anchors = windows.anchors(units)
-            seen = np.concatenate(([False], looks_repeated(anchors, flags.value), [False]))
+            seen = np.append(looks_repeated(anchors, flags.value), False)
             edges = np.append(starts, len(units) - windows.length + 1)
-            change = edges[np.flatnonzero(seen[1:] != seen[:-1])]
-            for first, last in zip(change[::2].tolist(), change[1::2].tolist()):
+            # Long segments are cut where an anchor's hash says so: near copies then share most pieces.
+            cut = np.append(anchors % np.uint64(CUT_EVERY) == 0, False) | np.diff(seen, prepend=False)
+            cuts = np.flatnonzero(cut)
+            for first, last in zip(edges[cuts[:-1][seen[cuts[:-1]]]].tolist(), edges[cuts[1:][seen[cuts[:-1]]]].tolist()):
                 content = windows.content(text, units, first, last + windows.length - 1)
                 rows.append((doc, key, first, last - first, xxhash.xxh3_128_digest(content), content))
             if len(rows) > 5000:

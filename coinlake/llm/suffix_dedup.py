@@ -25,7 +25,7 @@ def byte_hashes(text: bytes) -> np.ndarray:
 def byte_windows(length: int) -> Windows:
     return Windows(
         length,
-        max(4, length // 3),
+        (length + 1) // 2,
         units=byte_hashes,
         content=lambda text, _, first, last: text[first:last],
         content_units=byte_hashes,
