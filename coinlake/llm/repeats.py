@@ -191,7 +191,12 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
             seen = np.append(looks_repeated(anchors, flags.value), False)
             edges = np.append(starts, len(units) - windows.length + 1)
             # Long segments are cut where an anchor's hash says so: near copies then share most pieces.
-            cut = np.append(anchors % np.uint64(CUT_EVERY) == 0, False) | np.diff(seen, prepend=False)
+            # The outermost anchors reach into what surrounds a passage, so they stand apart too.
+            before = np.append(False, seen[:-1])
+            begins, ends = seen & ~before, before & ~seen
+            cut = np.append(anchors % np.uint64(CUT_EVERY) == 0, False) | begins | ends
+            cut[1:] |= begins[:-1]
+            cut[:-1] |= ends[1:]
             cuts = np.flatnonzero(cut)
             for first, last in zip(edges[cuts[:-1][seen[cuts[:-1]]]].tolist(), edges[cuts[1:][seen[cuts[:-1]]]].tolist()):
                 content = windows.content(text, units, first, last + windows.length - 1)
