@@ -36,21 +36,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centre), "a", "b")
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every node with an edge; component = smallest node id.
 
     Self-loops and NULL ends are ignored; direction does not matter.
     """
     work_root(edges.sparkSession)  # reliable checkpoint folder
     e = _canonical(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     leaves = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     return roots.unionByName(leaves)

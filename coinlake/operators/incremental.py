@@ -12,30 +12,32 @@ from coinlake.operators.dedup import latest_per_key
 from coinlake.operators.lookup import bounded
 
 
-def high_water_mark(target: DataFrame | None, ts_col: str) -> dt.datetime | None:
-    """The target's greatest ``ts_col``; None for an absent or empty target.
+def high_water_mark(target: DataFrame | None, ts_col: str) -> int | None:
+    """The target's greatest ``ts_col`` in microseconds since 1970; None for an absent or empty target.
+
+    A number means the same instant wherever the driver runs.
 
     One small aggregate; the value is then passed on as a literal so the filter
     on the next extract reaches the Parquet scan.
     """
     if target is None:
         return None
-    return target.agg(F.max(ts_col).alias("mark")).first()["mark"]
+    return target.agg(F.unix_micros(F.max(ts_col)).alias("mark")).first()["mark"]
 
 
-def newer_than(delta: DataFrame, ts_col: str, mark: dt.datetime | None, lookback: dt.timedelta | None = None) -> DataFrame:
+def newer_than(delta: DataFrame, ts_col: str, mark: int | None, lookback: dt.timedelta | None = None) -> DataFrame:
     """Rows strictly above ``mark`` (minus ``lookback``); everything when there is no mark."""
     if mark is None:
         return delta
-    bound = mark - lookback if lookback else mark
-    return delta.where(F.col(ts_col) > F.lit(bound))
+    bound = mark - lookback // dt.timedelta(microseconds=1) if lookback else mark
+    return delta.where(F.col(ts_col) > F.timestamp_micros(F.lit(bound)))
 
 
-def at_or_below(delta: DataFrame, ts_col: str, mark: dt.datetime | None) -> DataFrame:
+def at_or_below(delta: DataFrame, ts_col: str, mark: int | None) -> DataFrame:
     """Rows an incremental run drops: at or below the mark."""
     if mark is None:
         return delta.limit(0)
-    return delta.where(F.col(ts_col) <= F.lit(mark))
+    return delta.where(F.col(ts_col) <= F.timestamp_micros(F.lit(mark)))
 
 
 def _key_filter(keys: DataFrame, key: str) -> tuple[DataFrame, bool]:

@@ -17,6 +17,7 @@ from coinlake.plans import marts
 from coinlake.plans.pipeline import Warehouse
 from coinlake.plans.models import JOURNEYS_CTE, cohort_query_sql, monthly_pareto_sql
 from coinlake.plans.sql_layers import with_layers
+from coinlake.session import work_root
 
 
 
@@ -159,14 +160,19 @@ def trade_side_balance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_traders(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The k users with the largest all-time filled USD volume, ties at the cut kept."""
+    """The k users with the largest all-time filled USD volume, ties at the cut kept.
+
+    ``share`` is a user's part of the volume of all users.
+    """
     rows = _filled_facts(_wh(spark, data_dir)).where(F.col("user_id").isNotNull())
     per_user = rows.groupBy("user_id").agg(
         F.sum("trade_amount_usd").cast("decimal(38,18)").alias("volume_usd"),
         F.count(F.lit(1)).cast("bigint").alias("trades"),
     )
+    work_root(spark)
+    per_user = per_user.checkpoint()  # the ranking and the total read it
     top = top_k_with_ties(per_user, "volume_usd", k)
-    total = top.agg(F.sum("volume_usd").alias("_all")).first()["_all"]
+    total = per_user.agg(F.sum("volume_usd").alias("_all")).first()["_all"]
     return top.select(
         "user_id", "volume_usd", "trades", "rank", fraction(F.col("volume_usd"), F.lit(total)).alias("share")
     )
@@ -303,8 +309,8 @@ def inactive_users(spark: SparkSession, data_dir: str, days: int = 90) -> DataFr
     j = _journeys(wh).where(F.col("user_id").isNotNull())
     j = j.withColumn("last_activity", F.greatest("max_trade_time", "max_sender_time", "max_receiver_time"))
     # The latest activity of any user: one scalar aggregate over the same events.
-    as_of = wh.events().where(F.col("user_id").isNotNull()).agg(F.max("event_time").alias("as_of")).first()["as_of"]
-    gap = F.lit(as_of).cast("double") - F.col("last_activity").cast("double")
+    as_of = wh.events().where(F.col("user_id").isNotNull()).agg(F.unix_micros(F.max("event_time")).alias("as_of")).first()["as_of"]
+    gap = F.timestamp_micros(F.lit(as_of)).cast("double") - F.col("last_activity").cast("double")
     out = j.where(gap > F.lit(days * 86400.0))
     return out.select(
         "user_id",
@@ -541,7 +547,7 @@ TOP_TRADERS_SQL = with_layers("""
 ), ranked AS (
   SELECT *, CAST(rank() OVER (ORDER BY volume_usd DESC) AS BIGINT) AS rank FROM per_user WHERE volume_usd IS NOT NULL
 ), top AS (SELECT * FROM ranked WHERE rank <= 100)
-SELECT user_id, volume_usd, trades, rank, CAST(volume_usd AS DOUBLE) / CAST(sum(volume_usd) OVER () AS DOUBLE) AS share
+SELECT user_id, volume_usd, trades, rank, CAST(volume_usd AS DOUBLE) / CAST((SELECT sum(volume_usd) FROM per_user) AS DOUBLE) AS share
 FROM top""")
 
 USER_TOKEN_POSITION_SQL = with_layers("""

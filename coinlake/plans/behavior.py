@@ -93,7 +93,7 @@ def churn_model(events: DataFrame, cutoff: dt.datetime, horizon: dt.timedelta):
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     train = trader_features(events, cutoff).join(
-        churn_labels(events, cutoff, cutoff + horizon), on="user_id", how="left"
+        churn_labels(events, cutoff, F.lit(cutoff) + F.lit(horizon)), on="user_id", how="left"
     ).withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -127,7 +127,8 @@ def churn_likelihood(spark: SparkSession, data_dir: str, horizon_days: int = CHU
     wh = Warehouse.from_dir(spark, data_dir)
     wh.reused |= {"stage_trades", "stage_transfers"}  # training, labels and scoring all read the activity
     events = wh.events().select("user_id", "role", "event_time").where(F.col("event_time").isNotNull())
-    as_of = events.agg(F.max("event_time").alias("t")).first()["t"]
+    latest = events.agg(F.unix_micros(F.max("event_time")).alias("t")).first()["t"]
+    as_of = F.timestamp_micros(F.lit(latest))
     horizon = dt.timedelta(days=horizon_days)
-    model = churn_model(events, as_of - horizon, horizon)
+    model = churn_model(events, as_of - F.lit(horizon), horizon)
     return score_churn(model, events, as_of)

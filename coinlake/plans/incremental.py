@@ -29,7 +29,7 @@ from coinlake.plans.sql_layers import (
 )
 from coinlake.session import new_run_folder
 from coinlake.sources.raw import read_raw
-from coinlake.sources.tables import write_table
+from coinlake.sources.tables import empty_partitions, write_table
 
 STAGED_TRADE_COLUMNS = [
     "trade_id", "user_id", "token_id", "side", "price_usd", "quantity", "status", "trade_created_time", "trade_updated_time",
@@ -45,15 +45,15 @@ class NextExtract:
         self.clock = self.base.clock
         self.trades = staging.stage_trades(read_raw(spark, data_dir, "raw_trades_increment"), self.clock)
         self.transfers = staging.stage_transfers(read_raw(spark, data_dir, "raw_p2p_transfers_increment"), self.clock)
-        self._marks: dict[str, dt.datetime | None] = {}
+        self._marks: dict[str, int | None] = {}
 
-    def trade_mark(self) -> dt.datetime | None:
+    def trade_mark(self) -> int | None:
         """Greatest update time of the stored trade facts (latest versions keep the maximum)."""
         if "trade" not in self._marks:
             self._marks["trade"] = high_water_mark(self.base.table("stage_trades"), "trade_updated_time")
         return self._marks["trade"]
 
-    def transfer_mark(self) -> dt.datetime | None:
+    def transfer_mark(self) -> int | None:
         if "transfer" not in self._marks:
             self._marks["transfer"] = high_water_mark(self.base.table("transfer_facts"), "transfer_updated_time")
         return self._marks["transfer"]
@@ -163,7 +163,7 @@ def late_trade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = late.groupBy(*STAGED_TRADE_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("rows_in_extract"))
     known = nx.base.table("trade_facts").select("trade_id", F.lit(True).alias("_known")).distinct()
     out = counted.join(known, on="trade_id", how="left")
-    lag = F.floor((F.unix_micros(F.lit(mark).cast("timestamp")) - F.unix_micros("trade_updated_time")) / 1_000_000)
+    lag = F.floor((F.lit(mark) - F.unix_micros("trade_updated_time")) / 1_000_000)
     return out.select(
         "trade_id",
         "trade_created_time",
@@ -229,7 +229,9 @@ def partition_merge(
     kept = target.join(touched, on="month", how="left_semi").join(keys, on=key, how="left_anti")
     fresh = kept.unionByName(delta.select(*target.columns)).checkpoint(eager=True)
     touched_list = touched.checkpoint(eager=True)
+    emptied = touched_list.join(fresh.select("month").distinct(), on="month", how="left_anti")
     write_table(fresh, target_path, partition_by=["month"], dynamic=True)
+    empty_partitions(emptied, "month", fresh, target_path)
     after = spark.read.parquet(target_path).groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     flags = touched_list.select("month", F.lit(True).alias("rewritten"))
     return after.join(flags, on="month", how="left").select(

@@ -82,20 +82,6 @@ RAW_INPUTS = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an extract held in fewer files than the cluster has cores all its cores.
-
-    A large extract arrives as many files and is read in parallel as it is. A
-    small one may be a single Parquet row group that one task would parse
-    alone; it is hash-distributed on its first column (the row id) first, which
-    needs no sort and keeps retries deterministic.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores, df.columns[0])
-
-
 def load_raw(spark: SparkSession, data_dir: str, with_increments: bool = False) -> dict[str, DataFrame]:
     """The four raw inputs; with increments, trades and transfers include the next extract."""
     raw = {name: read_raw(spark, data_dir, name) for name in ("raw_users", "raw_tokens", "raw_trades", "raw_p2p_transfers")}
@@ -104,8 +90,6 @@ def load_raw(spark: SparkSession, data_dir: str, with_increments: bool = False)
         raw["raw_p2p_transfers"] = raw["raw_p2p_transfers"].unionByName(
             read_raw(spark, data_dir, "raw_p2p_transfers_increment")
         )
-    for name in ("raw_trades", "raw_p2p_transfers"):
-        raw[name] = spread(raw[name])
     return raw
 
 

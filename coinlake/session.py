@@ -71,7 +71,11 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    base = named or current or spark.conf.get("spark.sql.warehouse.dir")
+    base = named or current
+    if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     root = base.rstrip("/") + "/" + WORK_SUBDIR
     if not current:
         sc.setCheckpointDir(root + "/checkpoints")

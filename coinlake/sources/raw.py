@@ -42,6 +42,8 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 CORRUPT_COLUMN = "_malformed_line"
+#: Quotes inside a quoted field are doubled; a backslash is an ordinary character.
+CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 
 
 def read_raw_csv(spark: SparkSession, folder: str, table: str = "raw_trades") -> DataFrame:
@@ -56,7 +58,7 @@ def read_raw_csv(spark: SparkSession, folder: str, table: str = "raw_trades") ->
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     return (
         spark.read.schema(with_corrupt)
-        .option("header", True)
+        .options(**CSV_DIALECT)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("enforceSchema", True)

@@ -48,7 +48,8 @@ def write_table(
     if load_date_of:
         df = df.withColumn(LOAD_DATE, F.to_date(F.col(load_date_of)))
         parts = [LOAD_DATE, *parts]
-    df = cluster(df, cluster_by)
+    # Partition columns lead the sort: Spark would otherwise sort by them again and lose the clustering.
+    df = cluster(df, [*parts, *cluster_by] if cluster_by else ())
     writer = df.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -57,6 +58,16 @@ def write_table(
     writer.parquet(path)
 
 
+def empty_partitions(values: DataFrame, column: str, like: DataFrame, path: str) -> None:
+    """Overwrite partitions that lost all their rows: a dynamic overwrite leaves them as they were.
+
+    ``values`` holds the partitions' values in ``column``, and ``like`` has the table's columns.
+    """
+    nothing = like.drop(column).where(F.lit(False))
+    for row in values.select(F.col(column).cast("string")).collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
+
+
 class TableStore:
     """A folder of named tables plus a manifest of finished writes."""
 

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from coinlake.functions.calendar import hour_start
 from coinlake.plans import staging, warehouse
 from coinlake.session import RunClock, prepare
-from coinlake.sources.raw import RAW_SCHEMAS
-from coinlake.sources.tables import write_table
+from coinlake.sources.raw import CSV_DIALECT, RAW_SCHEMAS
+from coinlake.sources.tables import empty_partitions, write_table
 from coinlake.streaming.merge_sink import GRAINS, PARTITION, LatestVersionSink, read_target
 
 
@@ -73,10 +73,12 @@ def hourly_filled_volume(staged_latest: DataFrame) -> DataFrame:
 
 
 def _hourly_updater(folders: StreamFolders, grain: str):
-    def update(spark: SparkSession, fresh: DataFrame) -> None:
+    def update(spark: SparkSession, fresh: DataFrame, touched: DataFrame) -> None:
         # Recompute the touched periods from their new content; other periods stay.
         agg = hourly_filled_volume(fresh.drop(PARTITION)).withColumn(PARTITION, GRAINS[grain]("hour"))
         write_table(agg.hint("rebalance", PARTITION), folders.hourly, partition_by=[PARTITION], dynamic=True)
+        # A period whose last filled trade was reversed has no volume left.
+        empty_partitions(touched.join(agg.select(PARTITION).distinct(), on=PARTITION, how="left_anti"), PARTITION, agg, folders.hourly)
 
     return update
 
@@ -103,7 +105,7 @@ def start_fact_stream(
     clock = RunClock.of(run_ts)
     reader = spark.readStream.schema(RAW_SCHEMAS[spec["raw"]]).format(source_format)
     if source_format == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_DIALECT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(source_dir)

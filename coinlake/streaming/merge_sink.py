@@ -31,8 +31,8 @@ from coinlake.functions.calendar import month_start, utc_day
 from coinlake.operators.dedup import latest_per_key
 from coinlake.operators.incremental import merge_latest
 from coinlake.operators.lookup import bounded
-from coinlake.session import RunClock
-from coinlake.sources.tables import write_table
+from coinlake.session import RunClock, work_root
+from coinlake.sources.tables import empty_partitions, write_table
 
 
 # The target's partition column: the UTC period (month or day) of the created time.
@@ -78,7 +78,7 @@ class LatestVersionSink:
     stage: Callable[[DataFrame, RunClock], DataFrame]
     reject: Callable[[DataFrame], DataFrame]
     clock: RunClock
-    on_published: Callable[[SparkSession, DataFrame], None] | None = None
+    on_published: Callable[[SparkSession, DataFrame, DataFrame], None] | None = None
     grain: str = "month"
 
     def _period(self) -> Column:
@@ -87,6 +87,7 @@ class LatestVersionSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        work_root(spark)  # names the checkpoint folder
         batch = batch.persist()
         write_table(self.reject(batch), f"{self.quarantine}/batch={batch_id}")
         pending = f"{self.pending}/batch={batch_id}"
@@ -94,11 +95,23 @@ class LatestVersionSink:
             staged = self.stage(batch, self.clock).drop("ingested_at")
             self._prepare(spark, staged, pending)
         fresh = spark.read.parquet(pending)
+        emptied = self._emptied(spark, fresh)
         write_table(_by_period(fresh), self.target, partition_by=[PARTITION], dynamic=True)
+        if emptied is not None:
+            empty_partitions(emptied, PARTITION, fresh, self.target)
         if self.on_published is not None:
-            self.on_published(spark, fresh)
+            periods = fresh.select(PARTITION)
+            self.on_published(spark, fresh, (periods if emptied is None else periods.union(emptied)).distinct())
         batch.unpersist()
 
+    def _emptied(self, spark: SparkSession, fresh: DataFrame) -> DataFrame | None:
+        """Periods whose stored rows have all moved to other periods."""
+        stored = read_target(spark, self.target)
+        if stored is None:
+            return None
+        moved = stored.join(fresh.select(self.key), on=self.key, how="left_semi").select(PARTITION).distinct()
+        return moved.join(fresh.select(PARTITION).distinct(), on=PARTITION, how="left_anti").checkpoint()
+
     def _prepare(self, spark: SparkSession, staged: DataFrame, pending: str) -> None:
         incoming = latest_per_key(staged, self.key, self.order()).withColumn(PARTITION, self._period())
         stored = read_target(spark, self.target)

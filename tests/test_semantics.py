@@ -11,7 +11,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from coinlake.operators.incremental import newer_than, upsert
+from coinlake.operators.incremental import high_water_mark, newer_than, upsert
 from coinlake.plans import marts
 from coinlake.plans.checks import key_checks
 from coinlake.plans.pipeline import Warehouse
@@ -117,7 +117,9 @@ def test_high_water_mark_is_strict_and_empty_target_loads_all(spark):
         [("a", dt.datetime(2024, 1, 1, 9, 59)), ("b", dt.datetime(2024, 1, 1, 10, 0)), ("c", dt.datetime(2024, 1, 1, 10, 1))],
         "k string, t timestamp",
     )
-    assert [r["k"] for r in newer_than(delta, "t", mark).collect()] == ["c"]
+    stored = high_water_mark(delta.where(F.col("t") <= mark), "t")
+    assert [r["k"] for r in newer_than(delta, "t", stored).collect()] == ["c"]
+    assert [r["k"] for r in newer_than(delta, "t", stored, dt.timedelta(seconds=1)).collect()] == ["b", "c"]
     assert sorted(r["k"] for r in newer_than(delta, "t", None).collect()) == ["a", "b", "c"]
 
 
