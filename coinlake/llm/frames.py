@@ -47,6 +47,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, text: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the smallest hashes of their text.
+
+    Only hashes are ranked, so no task sends more texts to the driver than the sample holds.
+    """
+    order = F.xxhash64(f"`{text}`")
+    last = rows.select(order.alias("order")).orderBy("order").limit(most).agg(F.max("order")).first()[0]
+    return rows.where(order <= F.lit(last)).limit(most)
+
+
 def whole_groups(batches: Iterable[pd.DataFrame], key: str, rows: int) -> Iterator[pd.DataFrame]:
     """Cut a partition sorted by ``key`` into frames of about ``rows`` rows that split no key."""
     held: list[pd.DataFrame] = []

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.frames import packed, unpacked
+from coinlake.llm.frames import hashed_sample, packed, unpacked
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -155,9 +155,9 @@ def fit(texts: list[bytes], labels: list[str], seed: int = 7, passes: int = 4) -
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4000) -> LanguageModel:
     """Fit on at most ``sample`` texts with a language, chosen by the hash of their text."""
     rows = docs.where(F.col(f"`{lang}`").isNotNull() & F.col(f"`{text}`").isNotNull()).select(
-        F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{text}`").alias("order")
+        F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")
     )
-    chosen = rows.orderBy("order", "lang").limit(sample).collect()
+    chosen = hashed_sample(rows, "text", sample).collect()
     return fit([r["text"].encode() for r in chosen], [r["lang"] for r in chosen])
 
 

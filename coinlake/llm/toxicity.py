@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.frames import packed, unpacked
+from coinlake.llm.frames import hashed_sample, packed, unpacked
 from coinlake.llm.repeats import PRIME, mix
 
 #: Names of groups that are swapped for each other.
@@ -121,7 +121,7 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
     rows = labelled.where(F.col(f"`{label}`").isNotNull()).select(
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.col(f"`{label}`").cast("int").alias("toxic")
     )
-    chosen = rows.orderBy(F.xxhash64("text"), "toxic").limit(sample).collect()
+    chosen = hashed_sample(rows, "text", sample).collect()
     if not chosen:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
     return fit([r["text"].encode() for r in chosen], np.array([r["toxic"] for r in chosen], np.float64))
