@@ -86,8 +86,10 @@ def fit(texts: list[bytes], toxic: np.ndarray, fairness: float = 10.0, penalty:
     empty = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
     if not 0 < toxic.sum() < len(toxic):
         return empty
-    every, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    bad = np.bincount(where, np.repeat(toxic, [len(s) for s in sets]), len(every))
+    every, counts = np.unique(np.concatenate(sets), return_counts=True)
+    in_toxic, often = np.unique(np.concatenate([s for s, t in zip(sets, toxic) if t]), return_counts=True)
+    bad = np.zeros(len(every))
+    bad[np.searchsorted(every, in_toxic)] = often
     expected = counts * rate
     surprise = (bad - expected) / np.sqrt(expected * (1 - rate) + 1)
     usable = np.flatnonzero((counts >= 4) & (np.abs(surprise) >= 3))
