@@ -36,6 +36,8 @@ from coinlake.llm.frames import keyed, stored, whole_groups
 SKETCH_BITS = 30
 BLOCK_BITS = 22
 FLUSH = 4_000_000
+#: Bytes of text that are hashed in one go.
+PART_BYTES = 1_000_000
 #: One of so many anchors ends a segment.
 CUT_EVERY = 32
 #: Runs of windows that are compared together; the runs of one anchor are never split.
@@ -103,6 +105,33 @@ class Windows:
         starts = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
         return starts, lowest[starts]
 
+    def runs(self, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The same for many contents at once: of each run its content, first and last window (exclusive), and anchor.
+
+        Every content holds at least one window.
+        """
+        joined = b"".join(contents)
+        units = self.content_units(joined)
+        sizes = np.fromiter(map(len, contents), np.int64) // (len(joined) // len(units))
+        row = np.repeat(np.arange(len(contents)), sizes)
+        place = np.arange(len(units)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        lowest = sliding_min(mix(gram_hashes(units, self.gram)), self.length - self.gram + 1)
+        whole = np.flatnonzero((place + self.length <= sizes[row])[: len(lowest)])
+        row, place, lowest = row[whole], place[whole], lowest[whole]
+        starts = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (lowest[1:] != lowest[:-1]))))
+        first = place[starts]
+        return row[starts], first, first + np.diff(np.append(starts, len(row))), lowest[starts]
+
+
+def parts_of(batch: pd.DataFrame, column: str) -> Iterator[pd.DataFrame]:
+    """Cut a batch where the bytes in ``column`` add up to about PART_BYTES."""
+    sizes = np.array([len(x or b"") for x in batch[column]], np.int64)
+    part = np.cumsum(sizes) // PART_BYTES
+    edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(batch)]
+    for a, b in zip(edges, edges[1:]):
+        if a < b:
+            yield batch.iloc[a:b]
+
 
 def counters_of(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Two counters for each anchor, one in either half of the sketch."""
@@ -111,7 +140,9 @@ def counters_of(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]
     return (x & low).astype(np.uint32), ((x >> np.uint64(32)) & low | half).astype(np.uint32)
 
 
-def partition_sketch(batches: Iterator[pd.DataFrame], anchors: Callable[[bytes], np.ndarray], bits: int) -> Iterator[pd.DataFrame]:
+def partition_sketch(
+    batches: Iterator[pd.DataFrame], anchors: Callable[[list[bytes]], np.ndarray], bits: int
+) -> Iterator[pd.DataFrame]:
     held: list[np.ndarray] = []
     block_bits = min(BLOCK_BITS, bits)
 
@@ -129,13 +160,12 @@ def partition_sketch(batches: Iterator[pd.DataFrame], anchors: Callable[[bytes],
         return pd.DataFrame(rows, columns=["block", "cells"])
 
     for batch in batches:
-        for text in batch["text"]:
-            if text:
-                held.extend(counters_of(anchors(text), bits))
-                if len(held) >= 20_000 or len(held[-1]) > FLUSH:
-                    held[:] = [np.concatenate(held)]
-                    if len(held[0]) > FLUSH:
-                        yield flush()
+        for part in parts_of(batch, "text"):
+            texts = [text for text in part["text"] if text]
+            if texts:
+                held.extend(counters_of(anchors(texts), bits))
+                if sum(map(len, held)) > FLUSH:
+                    yield flush()
     if held:
         yield flush()
 
@@ -155,8 +185,11 @@ def merged_sketch(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.Dat
         yield pd.DataFrame({"block": [block], "repeated": [np.packbits(count > 1, bitorder="little").tobytes()]})
 
 
-def repeated_anchors(texts: DataFrame, anchors: Callable[[bytes], np.ndarray], most_bits: int) -> Broadcast:
-    """Bits of the counters that were hit more than once; ``texts`` has the binary column text."""
+def repeated_anchors(texts: DataFrame, anchors: Callable[[list[bytes]], np.ndarray], most_bits: int) -> Broadcast:
+    """Bits of the counters that were hit more than once; ``texts`` has the binary column text.
+
+    The driver gets these bits alone, 2 ** ``most_bits`` at most.
+    """
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(most_bits, max(16, (total * 5 // 8).bit_length()))
     size = 1 << min(BLOCK_BITS, bits)
@@ -167,7 +200,7 @@ def repeated_anchors(texts: DataFrame, anchors: Callable[[bytes], np.ndarray], m
         .mapInPandas(lambda b: merged_sketch(b, bits), "block int, repeated binary")
     )
     flags = np.zeros((1 << bits) // 8, np.uint8)
-    for block, repeated in merged.toLocalIterator():
+    for block, repeated in merged.collect():
         flags[block * size // 8 : (block + 1) * size // 8] = np.frombuffer(repeated, np.uint8)
     return texts.sparkSession.sparkContext.broadcast(flags)
 
@@ -210,21 +243,20 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
 
 def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast) -> Iterator[pd.DataFrame]:
     """Each run of windows with one anchor that may be repeated, as the bytes by which they are compared."""
-    names = ["anchor", "doc", "key", "start", "context"]
     for batch in batches:
-        rows = []
-        for doc, key, start, content in zip(batch["doc"], batch["key"], batch["start"], batch["content"]):
-            units = windows.content_units(content)
-            runs, anchors = windows.anchors(units)
-            ends = np.append(runs[1:], len(units) - windows.length + 1)
+        for part in parts_of(batch, "content"):
+            contents = part["content"].tolist()
+            row, first, last, anchors = windows.runs(contents)
             seen = looks_repeated(anchors, flags.value)
-            for a, b, anchor in zip(runs[seen].tolist(), ends[seen].tolist(), (anchors[seen] & np.uint64(0x7FFFFFFF)).tolist()):
-                rows.append((anchor, doc, key, start + a, windows.compared(content, a, b)))
-            if len(rows) > 20_000:
-                yield pd.DataFrame(rows, columns=names)
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=names)
+            row, first, last = row[seen], first[seen], last[seen]
+            own = part.iloc[row]
+            yield pd.DataFrame({
+                "anchor": (anchors[seen] & np.uint64(0x7FFFFFFF)).astype(np.int32),
+                "doc": own["doc"].to_numpy(),
+                "key": own["key"].to_numpy(),
+                "start": (own["start"].to_numpy() + first).astype(np.int32),
+                "context": [windows.compared(contents[r], a, b) for r, a, b in zip(row.tolist(), first.tolist(), last.tolist())],
+            })
 
 
 def lost_spans(chunk: pd.DataFrame, row: np.ndarray, within: np.ndarray, group: np.ndarray, length: int) -> pd.DataFrame:
@@ -263,7 +295,7 @@ def repeated_spans(
     ``owned_earlier`` compares the windows of some anchors exactly (see ``lost_spans``).
     """
     texts = keyed(docs, text, doc_id).select("doc", "key", F.col(f"row.`{text}`").cast("binary").alias("text"))
-    flags = repeated_anchors(texts, lambda text: windows.anchors(windows.units(text))[1], bits)
+    flags = repeated_anchors(texts, lambda own: np.concatenate([windows.anchors(windows.units(t))[1] for t in own]), bits)
     found = stored(
         texts.mapInPandas(
             lambda b: segments(b, windows, flags),
@@ -277,9 +309,7 @@ def repeated_spans(
         "doc", "key", span(F.col("start"), F.col("start") + F.col("n") + windows.length - 1).alias("span")
     )
     first = stored(placed.where("doc = first").select("doc", "key", "start", "content"), "first_segments")
-    again = repeated_anchors(
-        first.select(F.col("content").alias("text")), lambda content: windows.anchors(windows.content_units(content))[1], bits
-    )
+    again = repeated_anchors(first.select(F.col("content").alias("text")), lambda own: windows.runs(own)[3], bits)
     contexts = first.mapInPandas(
         lambda b: around_anchors(b, windows, again), "anchor int, doc long, key long, start int, context binary"
     )
