@@ -43,7 +43,7 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     Later steps then read it instead of computing it again, also after executors are lost.
     """
     path = new_run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
