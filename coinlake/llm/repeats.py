@@ -304,11 +304,13 @@ def repeated_spans(
         "segments",
     )
     flags.destroy()
-    placed = found.join(found.groupBy("segment").agg(F.min("doc").alias("first")), "segment")
-    later = placed.where("doc > first").select(
+    firsts = found.groupBy("segment").agg(F.min("doc").alias("first"))
+    content = F.when(F.col("doc") == F.col("first"), F.col("content")).alias("content")
+    placed = stored(found.join(firsts, "segment").select("doc", "key", "start", "n", content), "placed_segments")
+    later = placed.where("content is null").select(
         "doc", "key", span(F.col("start"), F.col("start") + F.col("n") + windows.length - 1).alias("span")
     )
-    first = stored(placed.where("doc = first").select("doc", "key", "start", "content"), "first_segments")
+    first = placed.where("content is not null").select("doc", "key", "start", "content")
     again = repeated_anchors(first.select(F.col("content").alias("text")), lambda own: windows.runs(own)[3], bits)
     contexts = first.mapInPandas(
         lambda b: around_anchors(b, windows, again), "anchor int, doc long, key long, start int, context binary"
