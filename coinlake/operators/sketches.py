@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinlake.session import work_root
+
 SUMMARY_SCHEMA = "item string, weight double, total double"
 
 
@@ -49,7 +51,9 @@ def heavy_hitters(df: DataFrame, item: str, weight: str, min_share: float, k: in
     within eps / 2 of the exact one. Weights must be non-negative.
     """
     rows = df.select(F.col(item).cast("string").alias("item"), F.col(weight).cast("double").alias("weight"))
-    summaries = rows.mapInPandas(_partition_summary(k), SUMMARY_SCHEMA)
+    work_root(df.sparkSession)  # a reliable checkpoint folder
+    # Kept, so that the total and the shares come from one pass over the input.
+    summaries = rows.mapInPandas(_partition_summary(k), SUMMARY_SCHEMA).checkpoint()
     merged = summaries.groupBy("item").agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
     grand = merged.agg(F.sum("total").alias("W")).first()["W"] or 0.0
     eps = 1.0 / (k + 1)

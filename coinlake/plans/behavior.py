@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.functions.calendar import month_start
+from coinlake.functions.codes import TRADE_STATUS_CODES, TRANSFER_STATUS_CODES
+from coinlake.operators.activity import RECEIVER, SENDER, TRADER
 from coinlake.operators.graph import connected_components
 from coinlake.operators.sketches import heavy_hitters
 from coinlake.plans.pipeline import Warehouse
@@ -53,6 +55,18 @@ CHURN_HORIZON_DAYS = 90
 FEATURES = ["recency_days", "active_months", "trades", "tenure_days", "month_span", "uses_p2p"]
 
 
+def successful_events(trade_facts: DataFrame, transfer_facts: DataFrame) -> DataFrame:
+    """Who did what when: one row for each filled trade, and two for each successful transfer."""
+    trades = trade_facts.where(F.col("status_id") == TRADE_STATUS_CODES[1]).select(
+        "user_id", F.lit(TRADER).alias("role"), F.col("trade_created_time").alias("event_time")
+    )
+    parties = F.array(*[F.struct(F.col(f"{role}_id").alias("user_id"), F.lit(role).alias("role")) for role in (SENDER, RECEIVER)])
+    transfers = transfer_facts.where(F.col("status_id") == TRANSFER_STATUS_CODES[1]).select(
+        F.inline(parties), F.col("transfer_created_time").alias("event_time")
+    )
+    return trades.unionByName(transfers).where("event_time is not null")
+
+
 def trader_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per user with a filled trade up to ``as_of``: recency, frequency and tenure features."""
     seen = events.where(F.col("user_id").isNotNull() & (F.col("event_time") <= F.lit(as_of)))
@@ -86,13 +100,18 @@ def churn_labels(events: DataFrame, start: dt.datetime, end: dt.datetime) -> Dat
     return traded
 
 
+def active_traders(events: DataFrame, as_of: dt.datetime, horizon: dt.timedelta) -> DataFrame:
+    """Features of users whose last filled trade is at most ``horizon`` old; others have stopped already."""
+    return trader_features(events, as_of).where(F.col("recency_days") <= horizon / dt.timedelta(days=1))
+
+
 def churn_model(events: DataFrame, cutoff: dt.datetime, horizon: dt.timedelta):
-    """Fit a logistic regression on features at ``cutoff`` labelled by the next ``horizon``."""
+    """Fit a logistic regression on active traders at ``cutoff``, labelled by the next ``horizon``."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    train = trader_features(events, cutoff).join(
+    train = active_traders(events, cutoff, horizon).join(
         churn_labels(events, cutoff, F.lit(cutoff) + F.lit(horizon)), on="user_id", how="left"
     ).withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
     stages = [
@@ -103,10 +122,10 @@ def churn_model(events: DataFrame, cutoff: dt.datetime, horizon: dt.timedelta):
     return Pipeline(stages=stages).fit(train)
 
 
-def score_churn(model, events: DataFrame, as_of: dt.datetime) -> DataFrame:
+def score_churn(model, events: DataFrame, as_of: dt.datetime, horizon: dt.timedelta) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(trader_features(events, as_of))
+    scored = model.transform(active_traders(events, as_of, horizon))
     p = vector_to_array("probability")[1]
     return scored.select(
         "user_id",
@@ -122,13 +141,14 @@ def churn_likelihood(spark: SparkSession, data_dir: str, horizon_days: int = CHU
     A logistic regression learns from history: features (recency, active months,
     trade count, tenure, P2P use) as of one horizon before the latest activity,
     labelled by whether the user traded within the following horizon. The model
-    then scores every trader's features as of the latest activity.
+    then scores the features as of the latest activity. Users without a trade in the
+    last ``horizon_days`` have stopped already, so they are neither learned from nor scored.
     """
     wh = Warehouse.from_dir(spark, data_dir)
     wh.reused |= {"stage_trades", "stage_transfers"}  # training, labels and scoring all read the activity
-    events = wh.events().select("user_id", "role", "event_time").where(F.col("event_time").isNotNull())
+    events = successful_events(wh.table("trade_facts"), wh.table("transfer_facts"))
     latest = events.agg(F.unix_micros(F.max("event_time")).alias("t")).first()["t"]
     as_of = F.timestamp_micros(F.lit(latest))
     horizon = dt.timedelta(days=horizon_days)
     model = churn_model(events, as_of - F.lit(horizon), horizon)
-    return score_churn(model, events, as_of)
+    return score_churn(model, events, as_of, horizon)

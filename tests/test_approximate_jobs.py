@@ -75,12 +75,12 @@ def test_churn_score_beats_chance_on_held_out_outcomes(spark, small_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     wh = Warehouse.from_dir(spark, small_dir)
-    events = wh.events().select("user_id", "role", "event_time").where(F.col("event_time").isNotNull())
+    events = behavior.successful_events(wh.table("trade_facts"), wh.table("transfer_facts"))
     last = events.agg(F.max("event_time").alias("t")).first()["t"]
     horizon = dt.timedelta(days=90)
     # Trained on the horizon two back, scored at one horizon back, checked on the last horizon.
     model = behavior.churn_model(events, last - 2 * horizon, horizon)
-    scored = behavior.score_churn(model, events, last - horizon)
+    scored = behavior.score_churn(model, events, last - horizon, horizon)
     truth = behavior.churn_labels(events, last - horizon, last)
     labelled = scored.join(truth, "user_id", "left").withColumn(
         "label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)
@@ -88,4 +88,5 @@ def test_churn_score_beats_chance_on_held_out_outcomes(spark, small_dir):
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_score", labelCol="label").evaluate(labelled)
     assert auc > 0.6
     out = behavior.churn_likelihood(spark, small_dir)
+    assert out.where("recency_days > 90 or trades < active_months").count() == 0
     assert out.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
