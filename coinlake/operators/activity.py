@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinlake.functions.calendar import month_start, months_between_starts
@@ -19,32 +19,29 @@ from coinlake.functions.ratios import half_up_rate
 TRADER, SENDER, RECEIVER = "trader", "sender", "receiver"
 
 
-def activity(trade_details: DataFrame, transfer_details: DataFrame) -> DataFrame:
+def activity(trade_details: DataFrame, transfer_details: DataFrame, segments: Sequence[str] = ("region", "category")) -> DataFrame:
     """Successful activity: filled trades and successful sends and receipts.
 
-    Columns: user_id, role, event_time, region, category.
+    Columns: user_id, role, event_time, and those of region and category that ``segments`` names.
     """
+    regions = "region" in segments
     trades = trade_details.where(F.col("status") == "FILLED").select(
         F.col("user_id"),
         F.lit(TRADER).alias("role"),
         F.col("trade_created_time").alias("event_time"),
-        F.col("region"),
-        F.col("category"),
-    )
-    parties = F.array(
-        F.struct(F.col("sender_id").alias("user_id"), F.lit(SENDER).alias("role"), F.col("sender_region").alias("region")),
-        F.struct(F.col("receiver_id").alias("user_id"), F.lit(RECEIVER).alias("role"), F.col("receiver_region").alias("region")),
+        *segments,
     )
+
+    def party(role: str) -> Column:
+        region = [F.col(f"{role}_region").alias("region")] if regions else []
+        return F.struct(F.col(f"{role}_id").alias("user_id"), F.lit(role).alias("role"), *region)
+
     transfers = transfer_details.where(F.col("status") == "SUCCESS").select(
-        F.explode(parties).alias("p"), F.col("transfer_created_time").alias("event_time"), F.col("category")
-    )
-    transfers = transfers.select(
-        F.col("p.user_id").alias("user_id"),
-        F.col("p.role").alias("role"),
-        "event_time",
-        F.col("p.region").alias("region"),
-        "category",
+        F.explode(F.array(party(SENDER), party(RECEIVER))).alias("p"),
+        F.col("transfer_created_time").alias("event_time"),
+        *[s for s in segments if s != "region"],
     )
+    transfers = transfers.select("p.*", *[c for c in transfers.columns if c != "p"])
     return trades.unionByName(transfers)
 
 
@@ -130,9 +127,12 @@ def retention(
     """
     cohort = [*segments, "first_month"]
     if dense:
-        grid = counts.groupBy(*cohort).agg(F.max("diff").alias("_max"))
-        grid = grid.select(*cohort, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_max"))).alias("diff"))
-        counts = grid.join(counts, on=[*cohort, "diff"], how="left").fillna(0, subset=["total_users"])
+        # A cohort has at most one entry for each calendar month, so its counts fit in one small map.
+        users = F.map_from_entries(F.collect_list(F.struct("diff", "total_users")))
+        per_cohort = counts.groupBy(*cohort).agg(users.alias("_users"), F.max("diff").cast("bigint").alias("_last"))
+        grid = per_cohort.select(*cohort, "_users", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last"))).alias("diff"))
+        found = F.try_element_at("_users", F.col("diff").cast(counts.schema["diff"].dataType))
+        counts = grid.select(*cohort, "diff", F.coalesce(found, F.lit(0)).alias("total_users"))
     if denominator == "cohort":
         size = F.max(F.when(F.col("diff") == 0, F.col("total_users"))).over(Window.partitionBy(*cohort))
     elif denominator == "segment_first":

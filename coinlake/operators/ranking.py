@@ -41,9 +41,10 @@ def ordered_scan(
     """
     spark = df.sparkSession
     work_root(spark)  # a reliable checkpoint folder
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(parts, *keys, *peers).sortWithinPartitions(*keys, *peers, *tie_break)
+    # Without a number, adaptive execution fits the partitions to the data's size.
+    parts = [num_partitions] if num_partitions else []
+    ranged = df.repartitionByRange(*parts, *keys, *peers).sortWithinPartitions(*keys, *peers, *tie_break)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     tagged = tagged.checkpoint(eager=True)
 

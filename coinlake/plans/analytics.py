@@ -225,7 +225,7 @@ def user_monthly_cumulative_volume(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _role_months(wh: Warehouse) -> DataFrame:
-    ev = wh.events().where(F.col("event_time").isNotNull())
+    ev = wh.events(()).where(F.col("event_time").isNotNull())
     return ev.select("user_id", "role", month_start("event_time").alias("month"))
 
 
@@ -254,7 +254,7 @@ def approx_monthly_active_users(spark: SparkSession, data_dir: str, rsd: float =
 def overall_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of all users by their first active month, empty months filled."""
     wh = _wh(spark, data_dir)
-    ev = wh.events().withColumn("_all", F.lit("all"))
+    ev = wh.events(()).withColumn("_all", F.lit("all"))
     months = act.active_months(ev.select("user_id", "_all", "event_time"), ["_all"])
     counts = act.cohort_counts(months, ["_all"])
     out = act.retention(counts, ["_all"], denominator="cohort", dense=True)
@@ -268,7 +268,7 @@ def overall_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _journeys(wh: Warehouse) -> DataFrame:
-    return marts.user_journey(wh.events(), wh.table("user_dim"), wh.clock)
+    return marts.user_journey(wh.events(()), wh.table("user_dim"), wh.clock)
 
 
 def retention_by_first_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ def retention_by_first_role(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     wh.reused |= {"stage_trades", "stage_transfers"}  # the activity is read twice
     starts = _journeys(wh).where(F.col("user_id").isNotNull()).select("user_id", "start_as")
-    ev = wh.events().where(F.col("user_id").isNotNull()).join(starts, on="user_id", how="inner")
+    ev = wh.events(()).where(F.col("user_id").isNotNull()).join(starts, on="user_id", how="inner")
     months = act.active_months(ev.select("user_id", "start_as", "event_time"), ["start_as"])
     counts = act.cohort_counts(months, ["start_as"])
     out = act.retention(counts, ["start_as"], denominator="cohort", dense=False)
@@ -309,7 +309,7 @@ def inactive_users(spark: SparkSession, data_dir: str, days: int = 90) -> DataFr
     j = _journeys(wh).where(F.col("user_id").isNotNull())
     j = j.withColumn("last_activity", F.greatest("max_trade_time", "max_sender_time", "max_receiver_time"))
     # The latest activity of any user: one scalar aggregate over the same events.
-    as_of = wh.events().where(F.col("user_id").isNotNull()).agg(F.unix_micros(F.max("event_time")).alias("as_of")).first()["as_of"]
+    as_of = wh.events(()).where(F.col("user_id").isNotNull()).agg(F.unix_micros(F.max("event_time")).alias("as_of")).first()["as_of"]
     gap = F.timestamp_micros(F.lit(as_of)).cast("double") - F.col("last_activity").cast("double")
     out = j.where(gap > F.lit(days * 86400.0))
     return out.select(

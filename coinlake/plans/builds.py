@@ -109,6 +109,8 @@ def refresh_warehouse(
     current.builders["transfer_details"] = lambda: upsert(prev_xd, xd_new, "transfer_id")
     for name in BUILD_ORDER:
         current.table(name)
+    if "quarantine" not in current.finished:
+        store.write("quarantine", current.quarantine(), clock.run_id)
     if "key_check_report" not in current.finished:
         store.write("key_check_report", key_checks(current), clock.run_id)
     return current

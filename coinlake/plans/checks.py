@@ -54,8 +54,13 @@ def key_checks(wh: Warehouse) -> DataFrame:
     return _union(rows).withColumn("passed", F.col("violations") == 0)
 
 
-def key_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the key assertions on every built table and report violations per assertion."""
+def key_check_report(spark: SparkSession, data_dir: str, build_dir: str | None = None) -> DataFrame:
+    """Run the key assertions on every built table and report violations per assertion.
+
+    ``build_dir`` names a stored build to check; without it, the tables are planned from raw text.
+    """
+    if build_dir is not None:
+        return key_checks(Warehouse.from_store(spark, build_dir))
     wh = Warehouse.from_dir(spark, data_dir)
     # Tables read by several checks or tables: keep each after its first use.
     wh.reused |= {"trade_facts", "transfer_facts", "trade_details", "transfer_details", "user_dim", "token_dim"}

@@ -37,10 +37,17 @@ STAGED_TRADE_COLUMNS = [
 
 
 class NextExtract:
-    """The first-extract warehouse plus the staged next extract, with one run clock."""
+    """The first-extract warehouse plus the staged next extract, with one run clock.
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_ts=None):
-        self.base = Warehouse.from_dir(spark, data_dir, run_ts)
+    ``previous_dir`` names a stored build to start from; without it, the tables of the
+    first extract are planned anew from its raw text.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None):
+        if previous_dir is None:
+            self.base = Warehouse.from_dir(spark, data_dir, run_ts)
+        else:
+            self.base = Warehouse.from_store(spark, previous_dir, run_ts)
         self.spark = spark
         self.clock = self.base.clock
         self.trades = staging.stage_trades(read_raw(spark, data_dir, "raw_trades_increment"), self.clock)
@@ -74,36 +81,29 @@ class NextExtract:
 
     def current(self) -> Warehouse:
         """Staging and dimensions rebuilt over both extracts, facts merged incrementally."""
-        wh = Warehouse(
+        return Warehouse(
             self.spark,
-            {
-                "raw_users": self.base.raw["raw_users"],
-                "raw_tokens": self.base.raw["raw_tokens"],
-                "raw_trades": self.base.raw["raw_trades"].unionByName(
-                    read_raw(self.spark, self._data_dir, "raw_trades_increment")
-                ),
-                "raw_p2p_transfers": self.base.raw["raw_p2p_transfers"].unionByName(
-                    read_raw(self.spark, self._data_dir, "raw_p2p_transfers_increment")
-                ),
-            },
+            {},
             self.clock,
-            overrides={"trade_facts": self.merged_trade_facts(), "transfer_facts": self.merged_transfer_facts()},
+            overrides={
+                "stage_users": self.base.table("stage_users"),
+                "stage_tokens": self.base.table("stage_tokens"),
+                "stage_trades": self.base.table("stage_trades").unionByName(self.trades),
+                "stage_transfers": self.base.table("stage_transfers").unionByName(self.transfers),
+                "trade_facts": self.merged_trade_facts(),
+                "transfer_facts": self.merged_transfer_facts(),
+            },
         )
-        return wh
 
-    @property
-    def _data_dir(self) -> str:
-        return self.base.data_dir
 
-
-def trade_facts_incremental(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
+def trade_facts_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
     """Trade facts after merging the next extract above the stored high-water mark."""
-    return NextExtract(spark, data_dir, run_ts).merged_trade_facts()
+    return NextExtract(spark, data_dir, run_ts, previous_dir).merged_trade_facts()
 
 
-def transfer_facts_incremental(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
+def transfer_facts_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
     """Transfer facts after merging the next extract above the stored high-water mark."""
-    return NextExtract(spark, data_dir, run_ts).merged_transfer_facts()
+    return NextExtract(spark, data_dir, run_ts, previous_dir).merged_transfer_facts()
 
 
 def trade_facts_full_refresh(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
@@ -111,9 +111,9 @@ def trade_facts_full_refresh(spark: SparkSession, data_dir: str, run_ts=None) ->
     return Warehouse.from_dir(spark, data_dir, run_ts, with_increments=True).table("trade_facts")
 
 
-def transfer_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_merge_conflicts(spark: SparkSession, data_dir: str, previous_dir: str | None = None) -> DataFrame:
     """Transfer ids whose merge is ambiguous: several new rows match one stored transfer."""
-    nx = NextExtract(spark, data_dir)
+    nx = NextExtract(spark, data_dir, previous_dir=previous_dir)
     delta = nx.transfer_delta().groupBy("transfer_id").agg(F.count(F.lit(1)).cast("bigint").alias("delta_rows"))
     delta = delta.where(F.col("delta_rows") >= 2)
     target = nx.base.table("transfer_facts").groupBy("transfer_id").agg(F.count(F.lit(1)).cast("bigint").alias("target_rows"))
@@ -140,24 +140,24 @@ def _merged_details(nx: NextExtract, kind: str) -> DataFrame:
     return upsert(target, new, "transfer_id")
 
 
-def trade_details_incremental(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
+def trade_details_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
     """Trade details after enriching only the facts above the table's mark and merging them."""
-    return _merged_details(NextExtract(spark, data_dir, run_ts), "trade")
+    return _merged_details(NextExtract(spark, data_dir, run_ts, previous_dir), "trade")
 
 
-def transfer_details_incremental(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
+def transfer_details_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
     """Transfer details after enriching only the facts above the table's mark and merging them."""
-    return _merged_details(NextExtract(spark, data_dir, run_ts), "transfer")
+    return _merged_details(NextExtract(spark, data_dir, run_ts, previous_dir), "transfer")
 
 
-def trades_above_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_above_mark(spark: SparkSession, data_dir: str, previous_dir: str | None = None) -> DataFrame:
     """Staged rows of the next extract strictly above the trade facts' high-water mark."""
-    return NextExtract(spark, data_dir).trade_delta().select(*STAGED_TRADE_COLUMNS)
+    return NextExtract(spark, data_dir, previous_dir=previous_dir).trade_delta().select(*STAGED_TRADE_COLUMNS)
 
 
-def late_trade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_trade_rows(spark: SparkSession, data_dir: str, previous_dir: str | None = None) -> DataFrame:
     """Next-extract trade rows at or below the mark, which an incremental run drops."""
-    nx = NextExtract(spark, data_dir)
+    nx = NextExtract(spark, data_dir, previous_dir=previous_dir)
     mark = nx.trade_mark()
     late = at_or_below(nx.trades, "trade_updated_time", mark).select(*STAGED_TRADE_COLUMNS)
     counted = late.groupBy(*STAGED_TRADE_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("rows_in_extract"))
@@ -175,10 +175,12 @@ def late_trade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trade_facts_lookback(spark: SparkSession, data_dir: str, lookback_days: float = 7.0, run_ts=None) -> DataFrame:
+def trade_facts_lookback(
+    spark: SparkSession, data_dir: str, lookback_days: float = 7.0, run_ts=None, previous_dir: str | None = None
+) -> DataFrame:
     """Incremental merge that also accepts rows up to ``lookback_days`` below the mark;
     a delta row replaces the stored version only when it is the later version."""
-    nx = NextExtract(spark, data_dir, run_ts)
+    nx = NextExtract(spark, data_dir, run_ts, previous_dir)
     bound = dt.timedelta(days=lookback_days)
     delta = newer_than(nx.trades, "trade_updated_time", nx.trade_mark(), lookback=bound)
     stored = warehouse.latest_trades(nx.base.table("stage_trades"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.functions.calendar import month_start
+from coinlake.functions.codes import TRADE_STATUS_CODES, TRANSFER_STATUS_CODES
 from coinlake.operators import activity as act
 from coinlake.operators.concentration import pareto, share_of_total
 from coinlake.operators.lookup import bounded
@@ -19,12 +20,22 @@ PARETO_SHARE = 0.81
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
+def with_status(details: DataFrame, codes: tuple[str, str, str]) -> DataFrame:
+    """Rows with the first label of ``codes``.
+
+    The label implies its key, which the facts hold already: Spark drops the other
+    facts by it before it looks anything up.
+    """
+    label, key, _ = codes
+    return details.where((F.col("status_id") == key) & (F.col("status") == label))
+
+
 def filled(trade_details: DataFrame) -> DataFrame:
-    return trade_details.where(F.col("status") == "FILLED")
+    return with_status(trade_details, TRADE_STATUS_CODES)
 
 
 def successful(transfer_details: DataFrame) -> DataFrame:
-    return transfer_details.where(F.col("status") == "SUCCESS")
+    return with_status(transfer_details, TRANSFER_STATUS_CODES)
 
 
 def token_summary(trade_details: DataFrame, token_dim: DataFrame, clock: RunClock) -> DataFrame:
@@ -34,9 +45,7 @@ def token_summary(trade_details: DataFrame, token_dim: DataFrame, clock: RunCloc
         F.count_distinct("trade_id").alias("trade"),
         F.round(F.sum("trade_amount_usd"), 0).cast("decimal(38,0)").alias("volume"),
     )
-    tokens, small = bounded(token_dim.select("token_id"))
-    per_token = F.broadcast(per_token) if small else per_token
-    out = tokens.join(per_token, on="token_id", how="left").select(
+    out = token_dim.select("token_id").join(per_token, on="token_id", how="left").select(
         "token_id",
         F.coalesce(F.col("trade"), F.lit(0)).cast("bigint").alias("trade"),
         F.coalesce(F.col("volume"), F.lit(0).cast("decimal(38,0)")).alias("volume"),

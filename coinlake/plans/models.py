@@ -110,7 +110,7 @@ def region_retention(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -
 def region_retention_by_cohort(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
     """Monthly retention by region, each cohort divided by its own size."""
     wh = Warehouse.from_dir(spark, data_dir, run_ts)
-    return marts.region_retention(wh.events(), wh.clock, denominator="cohort")
+    return marts.region_retention(wh.events(("region",)), wh.clock, denominator="cohort")
 
 
 def category_retention(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:

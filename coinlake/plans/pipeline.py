@@ -135,7 +135,8 @@ class Warehouse:
         """
         prepare(spark)
         store = TableStore(spark, store_dir)
-        stored = {name: store.read(name) for name in BUILD_ORDER if store.exists(name)}
+        done = store.finished()
+        stored = {name: store.read(name) for name in BUILD_ORDER if name in done}
         return cls(spark, {}, RunClock.of(run_ts), overrides=stored)
 
     # -- access ---------------------------------------------------------------
@@ -175,8 +176,8 @@ class Warehouse:
             self.on_written(name)
         return self.store.read(name)
 
-    def events(self) -> DataFrame:
-        """Successful activity of every user in every role.
+    def events(self, segments: tuple[str, ...] = ("region", "category")) -> DataFrame:
+        """Successful activity of every user in every role, with the attributes in ``segments``.
 
         Consumers only take minima, maxima and distinct months of it, so when the
         detail tables are built in this run the events come straight from the
@@ -185,19 +186,22 @@ class Warehouse:
         transfer's all carry 'SUCCESS'.) Detail tables that are stored or merged
         keep their own attributes and are read as they are.
         """
-        if "_events" not in self._tables:
+        name = "_events_" + "_".join(segments)
+        if name not in self._tables:
             built_here = self.store is None and not {"trade_details", "transfer_details"} & (
                 set(self.builders) | set(self._tables)
             )
             if built_here:
                 trades, transfers = warehouse.successful_activity_details(
-                    self.table("trade_facts"), self.table("transfer_facts"),
-                    self.table("user_dim"), self.table("token_dim"), self.clock,
+                    self.table("trade_facts"),
+                    self.table("transfer_facts"),
+                    self.table("user_dim") if "region" in segments else None,
+                    self.table("token_dim") if "category" in segments else None,
                 )
             else:
                 trades, transfers = self.table("trade_details"), self.table("transfer_details")
-            self._tables["_events"] = activity(trades, transfers)
-        return self._tables["_events"]
+            self._tables[name] = activity(trades, transfers, segments)
+        return self._tables[name]
 
     # -- staging --------------------------------------------------------------
 
@@ -277,10 +281,10 @@ class Warehouse:
         return marts.user_pareto_monthly(self.table("trade_details"), self.clock)
 
     def _build_user_journey(self):
-        return marts.user_journey(self.events(), self.table("user_dim"), self.clock)
+        return marts.user_journey(self.events(()), self.table("user_dim"), self.clock)
 
     def _build_region_retention(self):
-        return marts.region_retention(self.events(), self.clock)
+        return marts.region_retention(self.events(("region",)), self.clock)
 
     def _build_category_retention(self):
-        return marts.category_retention(self.events(), self.clock)
+        return marts.category_retention(self.events(("category",)), self.clock)

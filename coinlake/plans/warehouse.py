@@ -150,24 +150,26 @@ def transfer_details(
 def successful_activity_details(
     trade_facts: DataFrame,
     transfer_facts: DataFrame,
-    users: DataFrame,
-    tokens: DataFrame,
-    clock: RunClock,
+    users: DataFrame | None = None,
+    tokens: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Detail-shaped rows of filled trades and successful transfers only.
 
-    They carry the user regions and token categories of the detail tables, and
-    the status label the code implies; side labels are left out, so a row may
-    appear fewer times than in the detail table. Fit for consumers that take
+    They carry the status label that the code implies, user regions if ``users`` is
+    given and token categories if ``tokens`` is. Other lookups are left out, so a row
+    may appear fewer times than in the detail table. Fit for consumers that take
     minima, maxima or distinct values.
     """
     trades = trade_facts.where(F.col("status_id") == TRADE_STATUS_CODES[1]).drop("updated_at")
-    trades = lookup(trades, users, "user_id", "user_id", {"region": "region"})
-    trades = lookup_checked(trades, tokens, "token_id", "token_id", {"category": "category"})
-    trades = trades.withColumn("status", F.lit(TRADE_STATUS_CODES[0]))
-    xs = transfer_facts.where(F.col("status_id") == TRANSFER_STATUS_CODES[1]).drop("updated_at")
-    xs = lookup(xs, users, "sender_id", "user_id", {"region": "sender_region"})
-    xs = lookup(xs, users, "receiver_id", "user_id", {"region": "receiver_region"})
-    xs = lookup_checked(xs, tokens, "token_id", "token_id", {"category": "category"})
-    xs = xs.withColumn("status", F.lit(TRANSFER_STATUS_CODES[0]))
-    return trades, xs
+    transfers = transfer_facts.where(F.col("status_id") == TRANSFER_STATUS_CODES[1]).drop("updated_at")
+    if users is not None:
+        trades = lookup(trades, users, "user_id", "user_id", {"region": "region"})
+        transfers = lookup(transfers, users, "sender_id", "user_id", {"region": "sender_region"})
+        transfers = lookup(transfers, users, "receiver_id", "user_id", {"region": "receiver_region"})
+    if tokens is not None:
+        trades = lookup_checked(trades, tokens, "token_id", "token_id", {"category": "category"})
+        transfers = lookup_checked(transfers, tokens, "token_id", "token_id", {"category": "category"})
+    return (
+        trades.withColumn("status", F.lit(TRADE_STATUS_CODES[0])),
+        transfers.withColumn("status", F.lit(TRANSFER_STATUS_CODES[0])),
+    )

@@ -74,6 +74,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -82,16 +83,12 @@ class TableStore:
         return f"{self.root}/_manifest/{name}"
 
     def read(self, name: str) -> DataFrame:
+        """A finished table; one that is missing or half-written is an error."""
+        if name not in self._written and name not in self.finished():
+            raise ValueError(f"{self.path(name)} holds no finished table.")
         df = self.spark.read.parquet(self.path(name))
         return df.drop(LOAD_DATE) if LOAD_DATE in df.columns else df
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
-
     def write(
         self,
         name: str,
@@ -102,23 +99,29 @@ class TableStore:
         load_date_of: str | None = None,
         partition_by: Sequence[str] = (),
     ) -> int:
-        """Write a table whole, then record it as finished for ``run_id``."""
+        """Write a table whole, then record it as finished for ``run_id``.
+
+        Until then the manifest lists it as unfinished, whatever an earlier run recorded.
+        """
+        self._written.discard(name)
+        self.record(name, None, run_id)
         write_table(df, self.path(name), partition_by=partition_by, cluster_by=cluster_by, load_date_of=load_date_of)
         rows = self.spark.read.parquet(self.path(name)).count()
         self.record(name, rows, run_id)
+        self._written.add(name)
         return rows
 
-    def record(self, name: str, rows: int, run_id: str) -> None:
-        mark = self.spark.createDataFrame([(name, int(rows), run_id)], "table_name string, rows bigint, run_id string")
+    def record(self, name: str, rows: int | None, run_id: str) -> None:
+        mark = self.spark.createDataFrame([(name, rows, run_id)], "table_name string, rows bigint, run_id string")
         mark.coalesce(1).write.mode("overwrite").json(self._manifest_path(name))
 
-    def finished(self, run_id: str) -> dict[str, int]:
-        """Tables recorded as finished by ``run_id``, with their row counts."""
+    def finished(self, run_id: str | None = None) -> dict[str, int]:
+        """Tables recorded as finished, by ``run_id`` if given, with their row counts."""
         try:
             marks = self.spark.read.schema("table_name string, rows bigint, run_id string").json(
                 f"{self.root}/_manifest/*"
             )
-            rows = marks.where(F.col("run_id") == run_id).collect()
+            rows = marks.where("rows is not null").collect()
         except AnalysisException:
             return {}
-        return {r["table_name"]: int(r["rows"]) for r in rows}
+        return {r["table_name"]: int(r["rows"]) for r in rows if run_id in (None, r["run_id"])}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -145,3 +146,12 @@ def test_distributed_pareto_equals_window_pareto(spark):
         return {(m, u, None if p is None else round(p, 9), k, f) for m, u, p, k, f in rows}
 
     assert norm(a) == norm(b)
+
+
+def test_exact_quantiles_with_one_value_in_most_rows(spark):
+    values = [100.0] * 90 + [float(i) for i in range(5)] + [500.0 + i for i in range(5)]
+    df = spark.createDataFrame([("g", v) for v in values] + [("one", 7.0)], "g string, v double")
+    probs = {"low": 0.03, "q1": 0.25, "high": 0.965}
+    got = {r["g"]: (r["n"], r["low"], r["q1"], r["high"]) for r in exact_quantiles(df, "g", "v", probs).collect()}
+    assert got["g"] == (100, *[pytest.approx(float(np.quantile(values, p))) for p in probs.values()])
+    assert got["one"] == (1, 7.0, 7.0, 7.0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -42,6 +43,15 @@ def test_exact_quartiles_do_not_buffer_a_token_in_one_task(spark, small_dir):
     assert "RangePartitioning" in plan or "Scan ExistingRDD" in plan  # ranked over range partitions
 
 
-def test_heavy_hitters_are_arrow_batched(spark, small_dir):
+def test_heavy_hitters_read_their_input_once(spark, small_dir):
     plan = plan_of(behavior.heavy_hitter_traders(spark, small_dir))
-    assert "MapInPandas" in plan or "MapInArrow" in plan
+    assert "Scan ExistingRDD" in plan and "FileScan" not in plan  # only the stored summaries are left to read
+    assert "BatchEvalPython" not in plan
+
+
+def test_users_are_joined_only_for_what_is_asked(spark, small_dir):
+    def joins(job):
+        return len(re.findall(r"\b(?:SortMerge|BroadcastHash|ShuffledHash)Join\b", plan_of(job(spark, small_dir))))
+
+    assert joins(models.user_journey) == 1  # the signup date
+    assert joins(analytics.monthly_active_users) == 0
