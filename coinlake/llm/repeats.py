@@ -15,6 +15,9 @@ often as its anchor.
    a passage that a third of all documents share costs one row for each of them.
 4. Distinct segments are sketched again. Only windows that may occur in several of them
    go on to the exact comparison.
+5. Windows with one anchor are compared in one task. Many different segments can share an
+   anchor, as the edges of a common passage reach into each document's own text; windows
+   of such frequent anchors are grouped one by one instead, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -42,7 +45,10 @@ PART_BYTES = 1_000_000
 CUT_EVERY = 32
 #: Runs of windows that are compared together; the runs of one anchor are never split.
 CHUNK_ROWS = 30_000
+#: Most runs of one anchor that one task compares.
+MOST_RUNS = 5_000
 PRIME = 0x9E3779B97F4A7C15
+SECOND_BASE = 0xD6E8FEB86659FD93
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,6 +75,11 @@ def gram_hashes(units: np.ndarray, k: int, base: int = PRIME) -> np.ndarray:
         size *= 2
 
 
+def window_keys(units: np.ndarray, length: int) -> np.ndarray:
+    """128 bits for every run of ``length`` units, as two columns."""
+    return np.stack([gram_hashes(units, length, base) for base in (PRIME, SECOND_BASE)], axis=1)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     n, size, out = len(values) - width + 1, 1, values
     if n <= 0:
@@ -171,24 +182,48 @@ def partition_sketch(
 
 
 def merged_sketch(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
-    """Add up the partitions' sketches; counters stop at two, as only repetition matters."""
+    """Add up the partitions' sketches; counters stop above MOST_RUNS, as more makes no difference."""
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, cells in zip(batch["block"], batch["cells"]):
             steps = np.frombuffer(cells, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
             own = np.cumsum(steps, dtype=np.int64)
-            count = counts.setdefault(int(block), np.zeros(1 << min(BLOCK_BITS, bits), np.uint8))
-            again = np.concatenate(([False], own[1:] == own[:-1]))
-            count[own[~again]] += count[own[~again]] < 2
-            count[own[again]] = 2
+            count = counts.setdefault(int(block), np.zeros(1 << min(BLOCK_BITS, bits), np.uint16))
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            hit, times = own[starts], np.diff(np.append(starts, len(own)))
+            count[hit] = np.minimum(count[hit] + times, MOST_RUNS + 1)
     for block, count in counts.items():
-        yield pd.DataFrame({"block": [block], "repeated": [np.packbits(count > 1, bitorder="little").tobytes()]})
+        repeated, frequent = np.packbits(count > 1, bitorder="little"), np.flatnonzero(count > MOST_RUNS).astype("<u4")
+        yield pd.DataFrame({"block": [block], "repeated": [repeated.tobytes()], "frequent": [frequent.tobytes()]})
+
+
+@dataclass(frozen=True)
+class Sketch:
+    """Counters that were hit more than once, as bits, and more than MOST_RUNS times, as sorted numbers."""
+
+    repeated: np.ndarray
+    frequent: np.ndarray
+
+    def counters(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return counters_of(anchors, (len(self.repeated) * 8).bit_length() - 1)
+
+    def looks_repeated(self, anchors: np.ndarray) -> np.ndarray:
+        seen = np.ones(len(anchors), bool)
+        for cells in self.counters(anchors):
+            seen &= (self.repeated[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+        return seen
+
+    def looks_frequent(self, anchors: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return np.zeros(len(anchors), bool)
+        one, other = self.counters(anchors)
+        return np.isin(one, self.frequent) & np.isin(other, self.frequent)
 
 
 def repeated_anchors(texts: DataFrame, anchors: Callable[[list[bytes]], np.ndarray], most_bits: int) -> Broadcast:
-    """Bits of the counters that were hit more than once; ``texts`` has the binary column text.
+    """The merged sketch of all anchors; ``texts`` has the binary column text.
 
-    The driver gets these bits alone, 2 ** ``most_bits`` at most.
+    The driver gets 2 ** ``most_bits`` bits at most, and two numbers for each frequent anchor.
     """
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(most_bits, max(16, (total * 5 // 8).bit_length()))
@@ -197,22 +232,17 @@ def repeated_anchors(texts: DataFrame, anchors: Callable[[list[bytes]], np.ndarr
         texts.select("text")
         .mapInPandas(lambda b: partition_sketch(b, anchors, bits), "block int, cells binary")
         .repartition(32, "block")
-        .mapInPandas(lambda b: merged_sketch(b, bits), "block int, repeated binary")
+        .mapInPandas(lambda b: merged_sketch(b, bits), "block int, repeated binary, frequent binary")
     )
     flags = np.zeros((1 << bits) // 8, np.uint8)
-    for block, repeated in merged.collect():
+    often = [np.zeros(0, np.uint32)]
+    for block, repeated, frequent in merged.collect():
         flags[block * size // 8 : (block + 1) * size // 8] = np.frombuffer(repeated, np.uint8)
-    return texts.sparkSession.sparkContext.broadcast(flags)
-
-
-def looks_repeated(anchors: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    seen = np.ones(len(anchors), bool)
-    for cells in counters_of(anchors, (len(flags) * 8).bit_length() - 1):
-        seen &= (flags[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
-    return seen
+        often.append(np.frombuffer(frequent, "<u4") + np.uint32(block * size))
+    return texts.sparkSession.sparkContext.broadcast(Sketch(flags, np.sort(np.concatenate(often))))
 
 
-def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast) -> Iterator[pd.DataFrame]:
+def segments(batches: Iterator[pd.DataFrame], windows: Windows, sketch: Broadcast) -> Iterator[pd.DataFrame]:
     names = ["doc", "key", "start", "n", "segment", "content"]
     for batch in batches:
         rows = []
@@ -221,7 +251,7 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
             if len(units) < windows.length:
                 continue
             starts, anchors = windows.anchors(units)
-            seen = np.append(looks_repeated(anchors, flags.value), False)
+            seen = np.append(sketch.value.looks_repeated(anchors), False)
             edges = np.append(starts, len(units) - windows.length + 1)
             # Long segments are cut where an anchor's hash says so: near copies then share most pieces.
             # The outermost anchors reach into what surrounds a passage, so they stand apart too.
@@ -241,13 +271,16 @@ def segments(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast
             yield pd.DataFrame(rows, columns=names)
 
 
-def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows, flags: Broadcast) -> Iterator[pd.DataFrame]:
-    """Each run of windows with one anchor that may be repeated, as the bytes by which they are compared."""
+def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows, sketch: Broadcast) -> Iterator[pd.DataFrame]:
+    """Each run of windows with one anchor that may be repeated, as the bytes by which they are compared.
+
+    Frequent anchors are left to ``around_frequent_anchors``.
+    """
     for batch in batches:
         for part in parts_of(batch, "content"):
             contents = part["content"].tolist()
             row, first, last, anchors = windows.runs(contents)
-            seen = looks_repeated(anchors, flags.value)
+            seen = sketch.value.looks_repeated(anchors) & ~sketch.value.looks_frequent(anchors)
             row, first, last = row[seen], first[seen], last[seen]
             own = part.iloc[row]
             yield pd.DataFrame({
@@ -259,6 +292,31 @@ def around_anchors(batches: Iterator[pd.DataFrame], windows: Windows, flags: Bro
             })
 
 
+def around_frequent_anchors(batches: Iterator[pd.DataFrame], windows: Windows, sketch: Broadcast) -> Iterator[pd.DataFrame]:
+    """Each single window with a frequent anchor, as its key of 128 bits."""
+    for batch in batches:
+        for part in parts_of(batch, "content"):
+            contents = part["content"].tolist()
+            row, first, last, anchors = windows.runs(contents)
+            seen = sketch.value.looks_frequent(anchors)
+            if not seen.any():
+                continue
+            row, first, count = row[seen], first[seen], (last - first)[seen]
+            joined = b"".join(contents)
+            units = windows.content_units(joined)
+            sizes = np.fromiter(map(len, contents), np.int64) // (len(joined) // len(units))
+            within = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            row = np.repeat(row, count)
+            keys = window_keys(units, windows.length)[(np.cumsum(sizes) - sizes)[row] + within].view(np.int64)
+            yield pd.DataFrame({
+                "high": keys[:, 0],
+                "low": keys[:, 1],
+                "doc": part["doc"].to_numpy()[row],
+                "key": part["key"].to_numpy()[row],
+                "start": (part["start"].to_numpy()[row] + within).astype(np.int32),
+            })
+
+
 def lost_spans(chunk: pd.DataFrame, row: np.ndarray, within: np.ndarray, group: np.ndarray, length: int) -> pd.DataFrame:
     """Runs of windows that a smaller doc has too.
 
@@ -286,6 +344,21 @@ def span(start, end):
     return F.shiftleft(start.cast("long"), 32).bitwiseOR(end.cast("long"))
 
 
+def frequent_spans(segments: DataFrame, windows: Windows, sketch: Broadcast) -> DataFrame:
+    """Windows with a frequent anchor that a smaller doc has too.
+
+    The smallest doc of each window is found before the shuffle in part. Both sides of the join
+    are stored, so that Spark can split a window that very many documents have.
+    """
+    single = stored(
+        segments.mapInPandas(lambda b: around_frequent_anchors(b, windows, sketch), "high long, low long, doc long, key long, start int"),
+        "frequent_windows",
+    )
+    owners = single.groupBy("high", "low").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner < last")
+    lost = single.join(stored(owners.drop("last"), "window_owners"), ["high", "low"]).where("doc > owner")
+    return lost.select("doc", "key", span(F.col("start"), F.col("start") + windows.length).alias("span"))
+
+
 def repeated_spans(
     docs: DataFrame, text: str, doc_id: str, windows: Windows, owned_earlier: Callable[[pd.DataFrame], pd.DataFrame], bits: int
 ) -> DataFrame:
@@ -295,15 +368,15 @@ def repeated_spans(
     ``owned_earlier`` compares the windows of some anchors exactly (see ``lost_spans``).
     """
     texts = keyed(docs, text, doc_id).select("doc", "key", F.col(f"row.`{text}`").cast("binary").alias("text"))
-    flags = repeated_anchors(texts, lambda own: np.concatenate([windows.anchors(windows.units(t))[1] for t in own]), bits)
+    sketch = repeated_anchors(texts, lambda own: np.concatenate([windows.anchors(windows.units(t))[1] for t in own]), bits)
     found = stored(
         texts.mapInPandas(
-            lambda b: segments(b, windows, flags),
+            lambda b: segments(b, windows, sketch),
             "doc long, key long, start int, n int, segment binary, content binary",
         ),
         "segments",
     )
-    flags.destroy()
+    sketch.destroy()
     firsts = found.groupBy("segment").agg(F.min("doc").alias("first"))
     content = F.when(F.col("doc") == F.col("first"), F.col("content")).alias("content")
     placed = stored(found.join(firsts, "segment").select("doc", "key", "start", "n", content), "placed_segments")
@@ -330,6 +403,8 @@ def repeated_spans(
                 yield owned_earlier(first[several])
 
     earlier = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, "doc long, key long, span long")
+    if len(again.value.frequent):
+        earlier = earlier.unionByName(frequent_spans(first, windows, again))
     return later.unionByName(earlier).groupBy("doc", "key").agg(F.collect_list("span").alias("spans"))
 
 

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.llm.frames import keyed, unpacked
-from coinlake.llm.repeats import PRIME, SKETCH_BITS, Windows, covered, gram_hashes, lost_spans, repeated_spans
-
-SECOND_BASE = 0xD6E8FEB86659FD93
+from coinlake.llm.repeats import SKETCH_BITS, Windows, covered, lost_spans, repeated_spans, window_keys
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -21,8 +19,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 def word_windows(length: int) -> Windows:
     def keys(content: bytes, first: int, last: int) -> bytes:
-        own = np.frombuffer(content, np.uint64)[first : last + length - 1]
-        return np.stack([gram_hashes(own, length, b) for b in (PRIME, SECOND_BASE)], axis=1).tobytes()
+        return window_keys(np.frombuffer(content, np.uint64)[first : last + length - 1], length).tobytes()
 
     return Windows(
         length,

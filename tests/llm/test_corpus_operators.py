@@ -17,8 +17,9 @@ from coinlake.llm.html_text import content_side, main_text
 from coinlake.llm.language import UNKNOWN, fit, identify_language
 from coinlake.llm.near_duplicates import mark_near_duplicates, shingles
 from coinlake.llm.packing import pack_sequences
-from coinlake.llm.substring_dedup import remove_repeated_passages
-from coinlake.llm.suffix_dedup import remove_repeated_strings, suffix_array
+from coinlake.llm.repeats import covered, repeated_spans
+from coinlake.llm.substring_dedup import remove_repeated_passages, same_words_earlier, word_windows
+from coinlake.llm.suffix_dedup import byte_windows, remove_repeated_strings, same_bytes_earlier, suffix_array
 from coinlake.llm.toxicity import fit as fit_toxicity
 from coinlake.llm.toxicity import score_toxicity
 from coinlake.llm.urls import Segmenter, judge_urls
@@ -79,6 +80,24 @@ def test_repeated_strings_go(docs):
     assert Counter((r.doc_id, bytes(r.kept_bytes), r.n_removed) for r in got) == want
 
 
+@pytest.mark.parametrize("operator, units, size", [("words", str.split, 13), ("bytes", str.encode, 50)])
+def test_no_task_compares_all_texts_around_a_common_passage(spark, operator, units, size):
+    """Made-up documents with one passage, each with its own words around it."""
+    rng = random.Random(7)
+    own = lambda n: " ".join(f"{rng.randrange(10**6):06d}" for _ in range(n))
+    passage = own(14)
+    rows = [(i, f"{own(12)} {passage} {own(12)}") for i in range(6000)]
+    windows, compare = {"words": (word_windows(size), same_words_earlier), "bytes": (byte_windows(size), same_bytes_earlier)}[operator]
+
+    def compared(chunk):
+        assert chunk["anchor"].value_counts().max() <= 5000
+        return compare(chunk, size)
+
+    found = repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), "text", "doc_id", windows, compared, 24).collect()
+    got = {r.doc: int(covered(r.spans, len(units(rows[r.doc][1]))).sum()) for r in found}
+    assert got == {i: n for i, _, n in without_repeats(rows, units, size) if n}
+
+
 @pytest.mark.parametrize("symbols", [1, 2, 5])
 def test_suffix_array_sorts_all_suffixes(symbols):
     rng = np.random.default_rng(symbols)
