@@ -3,48 +3,85 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.llm.fm_index import FMIndex
-from coinlake.llm.frames import packed, unpacked
+from coinlake.llm.frames import packed, stored, unpacked
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-#: A benchmark is sent to every executor, so its text must stay below this size.
-BENCHMARK_BYTES = 256_000_000
+#: About how much of a benchmark's text is searched for at a time; every executor gets that part.
+BENCHMARK_BYTES = 8_000_000
+#: Windows of one item that stay together; a longer item can be in several parts.
+PIECE_WINDOWS = 50_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return text.translate(WORD_BYTES).split() if text else []
 
 
+def pieces_of(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Items as pieces that overlap, so that each window lies whole in one of them."""
+    for batch in batches:
+        for item, text in zip(batch["item"], batch["text"]):
+            words = words_of(text)
+            starts = range(0, max(1, len(words) - length + 1) if words else 0, PIECE_WINDOWS)
+            yield pd.DataFrame({"item": item, "text": [b" ".join(words[at : at + PIECE_WINDOWS + length - 1]) for at in starts]})
+
+
 @dataclass(frozen=True)
 class Phrases:
-    """All distinct windows of a benchmark's items, as rows of word numbers from 1."""
+    """All distinct windows of a benchmark's items, as rows of word numbers from 1.
+
+    The items of window ``w`` are ``names[i]`` for ``i`` in ``owners[firsts[w] : firsts[w + 1]]``.
+    """
 
     words: dict[bytes, int]
     windows: np.ndarray
     lengths: np.ndarray
-    items: list[list[str]]
+    names: list[str]
+    owners: np.ndarray
+    firsts: np.ndarray
 
     @staticmethod
     def of(items: list[tuple[str, bytes | None]], length: int) -> Phrases:
         words: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
+        numbers: dict[str, int] = {}
+        texts, owners = [np.zeros(0, np.int32)], []
         for item, text in items:
-            ids = [words.setdefault(w, len(words) + 1) for w in words_of(text)]
-            for at in range(max(1, len(ids) - length + 1) if ids else 0):
-                owners.setdefault(tuple(ids[at : at + length]), set()).add(item)
-        windows = np.zeros((len(owners), length), np.int64)
-        for row, window in enumerate(owners):
-            windows[row, : len(window)] = window
-        return Phrases(words, windows, np.array([len(w) for w in owners], np.int64), [sorted(o) for o in owners.values()])
+            ids = np.fromiter((words.setdefault(w, len(words) + 1) for w in words_of(text)), np.int32)
+            if len(ids):
+                texts.append(np.pad(ids, (0, max(0, length - len(ids)))))
+                owners.append(numbers.setdefault(item, len(numbers)))
+        sizes = np.array([len(t) for t in texts[1:]], np.int64)
+        counts = sizes - length + 1
+        starts = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        windows, which = np.zeros((0, length), np.int32), np.zeros(0, np.int64)
+        if len(starts):
+            every = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), length)[starts]
+            windows, which = np.unique(every, axis=0, return_inverse=True)
+        pairs = np.unique(which.reshape(-1) << 32 | np.repeat(np.array(owners, np.int64), counts))
+        firsts = np.searchsorted(pairs >> 32, np.arange(len(windows) + 1))
+        return Phrases(words, windows, (windows > 0).sum(axis=1), list(numbers), (pairs & 0xFFFFFFFF).astype(np.int32), firsts)
+
+    def items(self, window: int) -> list[str]:
+        return [self.names[i] for i in self.owners[self.firsts[window] : self.firsts[window + 1]].tolist()]
+
+
+def add_span(spans: list[int], start: int, end: int) -> None:
+    """Append a range to those that start no later, or widen the last one."""
+    if spans and start <= spans[-1] & 0xFFFFFFFF:
+        spans[-1] = spans[-1] >> 32 << 32 | max(end, spans[-1] & 0xFFFFFFFF)
+    else:
+        spans.append(start << 32 | end)
 
 
 def search_shard(texts: pd.Series, phrases: Phrases) -> pd.DataFrame:
@@ -78,16 +115,20 @@ def search_shard(texts: pd.Series, phrases: Phrases) -> pd.DataFrame:
             doc = np.searchsorted(begins, at, "right") - 1
             order = np.argsort(at)
             for d, window, start in zip(doc[order].tolist(), which[order].tolist(), (at - begins[doc])[order].tolist()):
-                end = start + int(phrases.lengths[window])
-                own = spans[d]
-                if own and start <= own[-1] & 0xFFFFFFFF:
-                    own[-1] = own[-1] >> 32 << 32 | max(end, own[-1] & 0xFFFFFFFF)
-                else:
-                    own.append(start << 32 | end)
-                items[d].update(phrases.items[window])
+                add_span(spans[d], start, start + int(phrases.lengths[window]))
+                items[d].update(phrases.items(window))
     return pd.DataFrame({"n_words": sizes, "spans": spans, "items": [sorted(i) for i in items]})
 
 
+def merge_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """How many words each text has, and the spans of all parts as ranges that don't touch."""
+    merged: list[list[int]] = [[] for _ in texts]
+    for own, found in zip(merged, spans):
+        for s in sorted(map(int, found if found is not None else ())):
+            add_span(own, s >> 32, s & 0xFFFFFFFF)
+    return pd.DataFrame({"n_words": [len(words_of(t)) for t in texts], "spans": merged})
+
+
 def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """The texts without the words that the spans cover and what stands between them."""
     out = []
@@ -120,26 +161,44 @@ def find_benchmark_passages(
 
     Each batch of documents gets an FM-index of its own, so nothing is shuffled. Null texts and
     items have no words; items without an id count as the item ``""``. An empty benchmark hits nothing.
-    The benchmark goes to every executor; a larger one than ``BENCHMARK_BYTES`` is refused, and can be
-    given in parts, each over the last part's ``clean_text``.
+    A benchmark above ``BENCHMARK_BYTES`` is searched for in parts, each in the whole texts, and what
+    the parts find is merged for each text.
     """
     entries = benchmark.select(
         F.coalesce(F.col(f"`{item_id}`").cast("string"), F.lit("")).alias("item"), F.col(f"`{item_text}`").cast("binary").alias("text")
     )
     size = entries.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes of text; give it in parts of at most {BENCHMARK_BYTES}.")
-    phrases = docs.sparkSession.sparkContext.broadcast(
-        Phrases.of([(r["item"], None if r["text"] is None else bytes(r["text"])) for r in entries.collect()], length)
-    )
+    parts = -(-size // BENCHMARK_BYTES) or 1
+    pieces = entries.mapInPandas(lambda b: pieces_of(b, length), "item string, text binary")
+
+    body = F.col(f"`{text}`")
+
+    def search(part: int) -> Column:
+        own = pieces.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        phrases = docs.sparkSession.sparkContext.broadcast(Phrases.of([(r["item"], bytes(r["text"])) for r in own], length))
 
-    @F.pandas_udf("n_words long, spans array<long>, items array<string>")
-    def search(texts: pd.Series) -> pd.DataFrame:
-        return search_shard(texts, phrases.value)
+        @F.pandas_udf("n_words long, spans array<long>, items array<string>")
+        def found(texts: pd.Series) -> pd.DataFrame:
+            return search_shard(texts, phrases.value)
+
+        return found(body.cast("binary"))
 
     cut = F.pandas_udf(cut_spans, "string")
-    body = F.col(f"`{text}`")
-    found = docs.select(packed(docs), body.alias("body"), search(body.cast("binary")).alias("found"))
+    if parts == 1:
+        found = docs.select(packed(docs), body.alias("body"), search(0).alias("found"))
+    else:
+        # Equal texts have equal hits, so a text's hash is enough to bring its parts together.
+        same = F.sha2(body.cast("binary"), 256).alias("same")
+        hits = reduce(DataFrame.unionByName, [docs.select(same, F.lit(p).alias("part"), search(p).alias("found")) for p in range(parts)])
+        once = hits.where(F.size("found.spans") > 0).groupBy("same", "part").agg(F.first("found").alias("found"))
+        of_text = once.groupBy("same").agg(
+            F.flatten(F.collect_list("found.spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items")
+        )
+        merge = F.pandas_udf(merge_spans, "n_words long, spans array<long>")
+        joined = docs.select(packed(docs), body.alias("body"), same).join(stored(of_text, "benchmark_hits"), "same", "left")
+        merged = joined.withColumn("merged", merge(F.col("body").cast("binary"), "spans"))
+        items = F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        found = merged.select("row", "body", F.struct("merged.n_words", "merged.spans", items).alias("found"))
     start, end = lambda s: F.shiftright(s, 32), lambda s: s.bitwiseAND(F.lit(0xFFFFFFFF))
     return unpacked(
         found,

@@ -8,8 +8,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from coinlake.llm import decontamination
 from coinlake.llm.decontamination import find_benchmark_passages, words_of
 from coinlake.llm.exact_dedup import mark_exact_copies
 from coinlake.llm.fm_index import FMIndex
@@ -116,9 +118,11 @@ def test_index_finds_every_occurrence():
         assert sorted(index.locate(np.arange(a, b)).tolist()) == want
 
 
-def test_benchmark_passages_are_hit_and_cut(spark, docs):
+@pytest.mark.parametrize("part_bytes", [8_000_000, 60])
+def test_benchmark_passages_are_hit_and_cut(spark, docs, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", part_bytes)
     source = made_up_texts()[0][1].split()
-    items = [(1, " ".join(source[5:25]).upper()), (2, "one, two"), (3, None), (4, ""), (1, "one two")]
+    items = [(1, " ".join(source[5:25]).upper()), (5, " ".join(source[12:40])), (2, "one, two"), (3, None), (4, ""), (1, "one two")]
     own = defaultdict(set)
     for item, text in items:
         w = words_of((text or "").encode())
@@ -141,6 +145,13 @@ def test_benchmark_passages_are_hit_and_cut(spark, docs):
     assert none.where("n_hit > 0").count() == 0
 
 
+def test_long_items_are_cut_into_pieces_that_share_no_window():
+    words = [b"%d" % i for i in range(decontamination.PIECE_WINDOWS + 30)]
+    pieces = pd.concat(decontamination.pieces_of([pd.DataFrame({"item": ["a"], "text": [b" ".join(words)]})], 10))
+    windows = [tuple(p[at : at + 10]) for p in map(bytes.split, pieces["text"]) for at in range(len(p) - 9)]
+    assert len(pieces) == 2 and windows == [tuple(words[at : at + 10]) for at in range(len(words) - 9)]
+
+
 def test_one_of_each_text_is_kept(docs):
     groups = defaultdict(list)
     for i, text, *_ in made_up_texts():
