@@ -85,9 +85,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to take each page, by the rules or by the words of its address."""
-    titles = table(spark, data_dir, "pages", "html").select(F.regexp_extract("html", "<title>([^<]*)", 1).alias("title"))
+    words = count_words(table(spark, data_dir, "pages", "url", "html"))
     pages = table(spark, data_dir, "pages", "page_id", "url")
-    return judge_urls(pages, URL_RULES, count_words(titles, "title")).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, URL_RULES, words).select("page_id", "host", "path", "rule", "verdict")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.llm.frames import packed, unpacked
+from coinlake.llm.html_text import MARKUP
 
 ALLOW, BLOCK = "allow", "block"
 LONGEST_WORD = 24
-#: Words in the unigram model, and buckets of the classifier's word counts.
-LEXICON = 50_000
+#: Buckets of the classifier's word counts.
 BUCKETS = 1 << 16
 LABEL = re.compile(r"[^\W_]+")
+CODE = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -44,6 +47,11 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return verdict, text
 
 
+def labels_of(host: str) -> list[str]:
+    """The run-together names in a host, without its top-level domain."""
+    return LABEL.findall(host.rpartition(".")[0])
+
+
 class Segmenter:
     """Splits run-together words by the Viterbi algorithm."""
 
@@ -71,15 +79,38 @@ class Segmenter:
 
     def tokens(self, host: str, path: str) -> list[str]:
         """Words of the host without its top-level domain, and of the path; numbers count as one word."""
-        labels = LABEL.findall(host.rpartition(".")[0])
+        labels = labels_of(host)
         words = [w for label in labels for w in self.split(label)]
         return words + ["/" + ("0" if w.isdigit() else w.lower()) for w in LABEL.findall(path)]
 
 
-def count_words(texts: DataFrame, column: str, most: int = LEXICON) -> dict[str, int]:
-    """How often each word occurs in the column; the ``most`` frequent ones."""
-    words = texts.select(F.explode(F.split(F.lower(F.col(f"`{column}`")), r"[^\p{L}\p{N}]+")).alias("word")).where("word != ''")
-    return {r["word"]: r["n"] for r in words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()}
+def page_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        counts: Counter[str] = Counter()
+        for html in batch["html"]:
+            counts.update(LABEL.findall(unescape(MARKUP.sub(" ", CODE.sub(" ", html or ""))).lower()))
+        yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
+
+
+def parts_of_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Everything in the hosts' labels that could be a word."""
+    for batch in batches:
+        labels = {label for host in batch["host"] for label in labels_of(host)}
+        found = {w[a:b] for w in labels for a in range(len(w)) for b in range(a + 1, min(len(w), a + LONGEST_WORD) + 1)}
+        yield pd.DataFrame({"word": list(found)}, dtype=object)
+
+
+def count_words(pages: DataFrame, html: str = "html", url: str = "url") -> dict[str, int]:
+    """How often each word occurs in the pages' text, titles included.
+
+    Only words that are part of a host name can matter for splitting one, so only these come to the
+    driver; the empty word stands for all others, which keeps the total right.
+    """
+    counts = pages.select(F.col(f"`{html}`").alias("html")).mapInPandas(page_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    hosts = pages.select(host_and_path(F.col(f"`{url}`"))[0].alias("host")).distinct()
+    usable = hosts.mapInPandas(parts_of_names, "word string").distinct().withColumn("usable", F.lit(True))
+    word = F.when(F.col("usable"), F.col("word")).otherwise("").alias("word")
+    return {r["word"]: r["n"] for r in counts.join(usable, "word", "left").groupBy(word).agg(F.sum("n").alias("n")).collect()}
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], words: Mapping[str, int], url: str = "url") -> DataFrame:
@@ -88,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], words: Mappin
     ``rules`` are (verdict, ``domain/path start``). The longest that fits decides; a rule holds for all
     subdomains. Other addresses get the verdict of the classifier, which has learned from those that
     rules decide; without examples of both verdicts it allows. ``words`` are the counts of the unigram
-    model. A null address, and one without ``://``, has an empty host and path and is judged like others.
+    model (see ``count_words``). A null address, and one without ``://``, has an empty host and path and is judged like others.
     """
     segmenter = pages.sparkSession.sparkContext.broadcast(dict(words))
     models: dict[int, Segmenter] = {}

@@ -24,7 +24,7 @@ from coinlake.llm.substring_dedup import remove_repeated_passages, same_words_ea
 from coinlake.llm.suffix_dedup import byte_windows, remove_repeated_strings, same_bytes_earlier, suffix_array
 from coinlake.llm.toxicity import fit as fit_toxicity
 from coinlake.llm.toxicity import score_toxicity
-from coinlake.llm.urls import Segmenter, judge_urls
+from coinlake.llm.urls import Segmenter, count_words, judge_urls
 
 SCHEMA = "doc_id long, text string, row string, kept string"
 
@@ -227,6 +227,15 @@ def test_urls_follow_the_longest_rule(spark):
     assert Segmenter({"cheap": 5, "pills": 4, "che": 1}).split("cheappills") == ("cheap", "pills")
 
 
+def test_rare_words_of_the_pages_split_host_names(spark):
+    """Made-up pages with more than 50,000 words that are all more frequent than those of one host name."""
+    common = " ".join(f"w{i} w{i}" for i in range(50_001))
+    pages = [("http://www.zebracaf\u00e9.net/1", f"<title>Common</title><script>var zeb</script><p class=ra>{common}"), (None, "<p>Zebra <b>caf&eacute;</b>"), ("x", None)]
+    words = count_words(spark.createDataFrame(pages, "url string, html string"))
+    assert words == {"zebra": 1, "caf\u00e9": 1, "": 100_003}
+    assert Segmenter(words).split("zebracaf\u00e9") == ("zebra", "caf\u00e9")
+
+
 def test_main_text_leaves_out_boilerplate():
     page = (
         "<title>T</title><script>x('<p>no</p>')</script><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies on this page.</div>"
