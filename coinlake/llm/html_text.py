@@ -39,9 +39,28 @@ NAMES = {
         -12,
     ),
 }
+#: First parts of names such as "has-sidebar", which tell what a page has and not what the element is.
+STATES = {"has", "no", "with", "without", "hide", "show"}
+#: How much a sign counts against the next one further in.
+FARTHER = 0.75
 SMOOTH = 1.5
 
 
+@dataclass
+class Element:
+    """An open element's signs: of its kind, and of its class, id and role."""
+
+    name: str
+    kind: float
+    names: float
+    text: int = 0  # characters inside
+    article_text: int = 0  # of these, characters in an article or main element further in
+
+    @property
+    def sign(self) -> float:
+        return min(self.kind, self.names) if min(self.kind, self.names) < 0 else max(self.kind, self.names)
+
+
 @dataclass
 class Block:
     text: str
@@ -49,21 +68,56 @@ class Block:
     evidence: float  # above zero for content
 
 
+def weigh(blocks: list[Block], elements: list[Element]) -> None:
+    """Add the signs of the elements around each block to its evidence; nearer ones count more.
+
+    Layout wrappers often carry names like "sidebar" or sit in a form. Such a sign is void on an element
+    that holds most of the text of all articles, or most of the page's text while little else looks like content.
+    """
+    total = articles = plain = 0
+    for block in blocks:
+        size, inside = len(block.text), False
+        total += size
+        for n in reversed(block.tree):
+            element = elements[n]
+            element.text += size
+            element.article_text += size * inside
+            inside = inside or element.name in ("article", "main") and element.sign > 0
+        articles += size * inside
+        plain += size * (block.evidence > 0 and all(elements[n].sign >= 0 for n in block.tree))
+    for element in elements:
+        if 2 * element.article_text > articles or 2 * element.text > total and 4 * plain < element.text:
+            element.names = max(element.names, 0.0)
+            element.kind = 0.0 if element.name == "form" else element.kind
+    for block in blocks:
+        weight = 1.0
+        for sign in (elements[n].sign for n in reversed(block.tree)):
+            if sign:
+                block.evidence += weight * sign
+                weight *= FARTHER
+
+
+def name_sign(attributes: str) -> float:
+    names = [n for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    parts = [NAME_PARTS.findall(n) for n in names]
+    signs = [NAMES.get(w, 0) for own in parts if own and own[0] not in STATES for w in own] or [0]
+    return float(min(signs) if min(signs) < 0 else max(signs))
+
+
 def blocks_of(html: str) -> list[Block]:
     blocks: list[Block] = []
-    opened: list[tuple[str, int, float]] = []
+    elements: list[Element] = []
+    opened: list[int] = []
     parts: list[str] = []
-    linked = length = at = serial = 0
+    linked = length = at = 0
     in_link = False
 
     def end_block() -> None:
         nonlocal linked, length
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            own = min((e for _, _, e in opened), default=0.0)
-            own = own if own < 0 else max((e for _, _, e in opened), default=0.0)
             look = min(len(text), 200) / 100 - 0.5 - 4 * (linked > 0.5 * max(1, length))
-            blocks.append(Block(text, tuple(n for _, n, _ in opened), own + look))
+            blocks.append(Block(text, tuple(opened), look))
         parts.clear()
         linked = length = 0
 
@@ -84,6 +138,8 @@ def blocks_of(html: str) -> list[Block]:
         if not name:
             continue
         name = name.lower()
+        if name == "svg" and (attributes or "").endswith("/"):
+            continue
         if name in UNSEEN and not closing:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -97,17 +153,16 @@ def blocks_of(html: str) -> list[Block]:
         end_block()
         if closing:
             for k in range(len(opened) - 1, -1, -1):
-                if opened[k][0] == name:
+                if elements[opened[k]].name == name:
                     del opened[k:]
                     break
         elif name not in VOID:
-            if name in ("p", "li", "td", "tr", "dt", "dd", "option") and opened and opened[-1][0] == name:
+            if name in ("p", "li", "td", "tr", "dt", "dd", "option") and opened and elements[opened[-1]].name == name:
                 opened.pop()
-            serial += 1
-            words = {w for m in NAMED.finditer(attributes or "") for w in NAME_PARTS.findall((m[1] or m[2] or m[3] or "").lower())}
-            signs = [ELEMENTS.get(name, 0), *(NAMES.get(w, 0) for w in words)]
-            opened.append((name, serial, float(min(signs) if min(signs) < 0 else max(signs))))
+            opened.append(len(elements))
+            elements.append(Element(name, ELEMENTS.get(name, 0), 0.0 if name in ("html", "body") else name_sign(attributes or "")))
     end_block()
+    weigh(blocks, elements)
     return blocks
 
 

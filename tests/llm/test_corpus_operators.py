@@ -247,6 +247,26 @@ def test_main_text_leaves_out_boilerplate():
     assert content_side([3.0, -0.5, 3.0, -9.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)]) == [True, True, True, False]
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("<body class='single has-sidebar'><article>", "</article>"),
+        ("<body class='sidebar'><div>", "</div>"),
+        ("<div class='content no-comments'><article>", "</article></div>"),
+        ("<div class='sidebar-layout'><main><div id=search-page><article>", "</article></div></main></div>"),
+        ("<form id=page><div class='share'>", "</div></form>"),
+        ("<svg/><article><svg class='x' />", "</article>"),
+    ],
+)
+def test_names_of_wrappers_do_not_drop_the_article(before, after):
+    text = "\n".join(f"Paragraph {i} of a made-up article, long enough to look like one that people read." for i in range(4))
+    article = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    extra = "<div class=sidebar><p>Other stories that you may want to read after this one, chosen for you.</p></div>"
+    notes = "<div id=comments><p>What a nice article, thank you so much for it, I have read it twice!</p></div>"
+    page = f"<html>{before}{article}{notes}{after}{extra}<footer><p>All rights reserved by the people who made this page.</p></footer>"
+    assert main_text(page) == text
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (remove_repeated_passages, remove_repeated_strings, mark_exact_copies, mark_near_duplicates):
