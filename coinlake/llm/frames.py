@@ -48,13 +48,17 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
 
 
 def hashed_sample(rows: DataFrame, text: str, most: int) -> DataFrame:
-    """At most ``most`` rows, those with the smallest hashes of their text.
+    """At most ``most`` different texts, those with the smallest hashes, each as its most frequent row.
 
-    Only hashes are ranked, so no task sends more texts to the driver than the sample holds.
+    Copies of a text count once, so that they can't fill the sample. Only hashes are ranked, so no
+    more texts go to the driver than the sample holds.
     """
     order = F.xxhash64(f"`{text}`")
-    last = rows.select(order.alias("order")).orderBy("order").limit(most).agg(F.max("order")).first()[0]
-    return rows.where(order <= F.lit(last)).limit(most)
+    last = rows.select(order.alias("order")).distinct().orderBy("order").limit(most).agg(F.max("order")).first()[0]
+    counted = rows.where(order <= F.lit(last)).groupBy(*[f"`{c}`" for c in rows.columns]).agg(F.count("*").alias("copies"))
+    others = [F.col(f"`{c}`") for c in rows.columns if c != text]
+    chosen = counted.groupBy(f"`{text}`").agg(F.max(F.struct("copies", *others)).alias("row")).orderBy(order).limit(most)
+    return chosen.select(*[F.col(f"`{c}`" if c == text else f"row.`{c}`") for c in rows.columns])
 
 
 def whole_groups(batches: Iterable[pd.DataFrame], key: str, rows: int) -> Iterator[pd.DataFrame]:

@@ -15,6 +15,7 @@ from coinlake.llm import decontamination
 from coinlake.llm.decontamination import find_benchmark_passages, words_of
 from coinlake.llm.exact_dedup import mark_exact_copies
 from coinlake.llm.fm_index import FMIndex
+from coinlake.llm.frames import hashed_sample
 from coinlake.llm.html_text import content_side, main_text
 from coinlake.llm.language import UNKNOWN, fit, identify_language
 from coinlake.llm.near_duplicates import mark_near_duplicates, shingles
@@ -192,6 +193,15 @@ def test_packed_ids_are_those_of_the_tokenizer(docs):
         assert sum(n for _, n in parts) <= 64
 
 
+def test_copies_do_not_fill_a_sample(spark):
+    rows = [("a", f"text {i}") for i in range(30)]
+    table = lambda rows: spark.createDataFrame(rows, "lang string, text string")
+    first = hashed_sample(table(rows), "text", 1).first().text
+    got = hashed_sample(table([*rows, *[("b", first)] * 50]), "text", 10).collect()
+    assert len({r.text for r in got}) == len(got) == 10
+    assert {r.text for r in got if r.lang == "b"} == {first}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
