@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
     labels = table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
-    model = train_toxicity_model(docs.join(labels, "doc_id"))
+    model = train_toxicity_model(docs, labels)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -6,7 +6,6 @@ its neighbours, so texts that switch between languages are read word by word.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from coinlake.llm.frames import hashed_sample, packed, unpacked
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Letters in lower case; other characters part words.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 0 for b in range(256))
 BUCKETS = 1 << 16
@@ -173,7 +171,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     def predict(texts: pd.Series) -> pd.DataFrame:
         model, langs, scores = shared.value, [], []
         for at in range(0, len(texts), 200):
-            part = [t if t and LETTER.search(t) else "" for t in texts.iloc[at : at + 200]]
+            part = [t if t and any(map(str.isalpha, t)) else "" for t in texts.iloc[at : at + 200]]
             if not model.languages:
                 part = [""] * len(part)
             means, words = model.predict([t.encode() for t in part]) if model.languages else (np.zeros((len(part), 1)), np.zeros(len(part)))

@@ -13,10 +13,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.llm.frames import hashed_sample, packed, unpacked
+from coinlake.llm.frames import packed, unpacked
 from coinlake.llm.repeats import PRIME, mix
 
 #: Names of groups that are swapped for each other.
@@ -118,12 +118,36 @@ def fit(texts: list[bytes], toxic: np.ndarray, fairness: float = 10.0, penalty:
     return ToxicityModel(features, w, float(bias))
 
 
-def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = 12_000) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled texts, chosen by the hash of their text."""
-    rows = labelled.where(F.col(f"`{label}`").isNotNull()).select(
-        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.col(f"`{label}`").cast("int").alias("toxic")
-    )
-    chosen = hashed_sample(rows, "text", sample).collect()
+def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, label: str, doc_id: str, most: int, most_bytes: int) -> DataFrame:
+    """``text`` and ``toxic`` of the labelled texts with the smallest hashes, each text once with its most frequent label.
+
+    Labels are matched with ids and hashes alone. Texts are read again for the few that are chosen.
+    """
+    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    hashed = docs.select(F.col(f"`{doc_id}`").alias("doc"), F.xxhash64(body).alias("order"), F.octet_length(body).alias("size"))
+    known = labels.select(F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{label}`").cast("int").alias("toxic")).where("toxic is not null")
+    counted = hashed.join(known, "doc").groupBy("order", "toxic").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), F.max("size").alias("size"))
+    best = counted.groupBy("order").agg(F.max(F.struct("copies", "toxic", "doc", "size")).alias("best")).orderBy("order").limit(most)
+    taken = F.sum("best.size").over(Window.orderBy("order"))  # a window over no more rows than the sample has
+    chosen = best.withColumn("taken", taken).where(F.col("taken") <= most_bytes).select("order", "best.doc", "best.toxic")
+    texts = docs.select(F.col(f"`{doc_id}`").alias("doc"), F.xxhash64(body).alias("order"), body.alias("text"))
+    return texts.join(F.broadcast(chosen), ["doc", "order"]).dropDuplicates(["order"]).orderBy("order").select("text", "toxic")
+
+
+def train_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    label: str = "toxic",
+    doc_id: str = "doc_id",
+    sample: int = 12_000,
+    sample_bytes: int = 50_000_000,
+) -> ToxicityModel:
+    """Fit on labelled texts: ``sample`` of them and ``sample_bytes`` at most, chosen by the hash of their text.
+
+    ``labels`` has the documents' ids and labels. Null texts count as empty; rows without an id or a label are left out.
+    """
+    chosen = labelled_sample(docs, labels, text, label, doc_id, sample, sample_bytes).collect()
     if not chosen:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
     return fit([r["text"].encode() for r in chosen], np.array([r["toxic"] for r in chosen], np.float64))

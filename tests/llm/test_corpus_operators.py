@@ -24,7 +24,7 @@ from coinlake.llm.repeats import covered, repeated_spans
 from coinlake.llm.substring_dedup import remove_repeated_passages, same_words_earlier, word_windows
 from coinlake.llm.suffix_dedup import byte_windows, remove_repeated_strings, same_bytes_earlier, suffix_array
 from coinlake.llm.toxicity import fit as fit_toxicity
-from coinlake.llm.toxicity import score_toxicity
+from coinlake.llm.toxicity import labelled_sample, score_toxicity
 from coinlake.llm.urls import Segmenter, count_words, judge_urls
 
 SCHEMA = "doc_id long, text string, row string, kept string"
@@ -281,3 +281,18 @@ def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (remove_repeated_passages, remove_repeated_strings, mark_exact_copies, mark_near_duplicates):
         assert operator(empty).count() == 0
+
+
+def test_labelled_sample_takes_each_text_once_within_its_bounds(spark):
+    docs = spark.createDataFrame([(1, "aa"), (2, "aa"), (3, "aa"), (4, None), (5, "x" * 50), (6, "no label"), (None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 0), (5, 1), (6, None), (None, 1)], "doc_id long, toxic int")
+    pick = lambda most, size: sorted(tuple(r) for r in labelled_sample(docs, labels, "text", "toxic", "doc_id", most, size).collect())
+    assert pick(10, 1000) == [("", 0), ("aa", 1), ("x" * 50, 1)]
+    assert len(pick(2, 1000)) == 2
+    assert ("x" * 50, 1) not in pick(10, 40)
+
+
+def test_digits_and_signs_are_no_letters(spark):
+    model = fit([b"one two three"] * 3 + [b"uno dos tres"] * 3, ["en"] * 3 + ["es"] * 3)
+    docs = spark.createDataFrame([("\u00b2 \u00bd 17",), ("two",)], "text string")
+    assert [r.lang_pred for r in identify_language(docs, model).collect()] == [UNKNOWN, "en"]
