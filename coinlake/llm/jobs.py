@@ -12,6 +12,7 @@ from coinlake.llm.decontamination import find_benchmark_passages
 from coinlake.llm.exact_dedup import mark_exact_copies
 from coinlake.llm.html_text import extract_main_text
 from coinlake.llm.language import fold, identify_language, train_language_model
+from coinlake.llm.lm_scoring import score_texts, train_text_model
 from coinlake.llm.near_duplicates import mark_near_duplicates
 from coinlake.llm.packing import pack_sequences
 from coinlake.llm.substring_dedup import remove_repeated_passages
@@ -94,3 +95,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     texts = extract_main_text(table(spark, data_dir, "pages", "page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model finds each document, learned from six sevenths of them."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    model, counts = train_text_model(docs.where(~held_out))
+    scored = score_texts(docs, model, counts)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
