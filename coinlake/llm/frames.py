@@ -47,6 +47,11 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def renamed_apart(frame: DataFrame) -> DataFrame:
+    """The same columns as new ones to Spark, so that they can meet those of another frame from the same table."""
+    return frame.select(*[F.col(f"`{c}`").alias(c) for c in frame.columns])
+
+
 def hashed_sample(rows: DataFrame, text: str, most: int) -> DataFrame:
     """At most ``most`` different texts, those with the smallest hashes, each as its most frequent row.
 

@@ -1,6 +1,6 @@
 """Ready-made corpus jobs: each takes a session and a data folder and returns a DataFrame.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet tables.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from coinlake.llm.decontamination import find_benchmark_passages
 from coinlake.llm.exact_dedup import mark_exact_copies
+from coinlake.llm.hard_negatives import mine_hard_negatives
 from coinlake.llm.html_text import extract_main_text
 from coinlake.llm.language import fold, identify_language, train_language_model
+from coinlake.llm.lexical_search import rank_documents
 from coinlake.llm.lm_scoring import score_texts, train_text_model
 from coinlake.llm.near_duplicates import mark_near_duplicates
 from coinlake.llm.packing import pack_sequences
@@ -104,3 +106,18 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     model, counts = train_text_model(docs.where(~held_out))
     scored = score_texts(docs, model, counts)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return rank_documents(table(spark, data_dir, "documents", "doc_id", "text"), table(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, near ones of its label, each with near ones of other labels.
+
+    A seventh of all labels is moved on by one, so that clusters hold vectors of other labels.
+    """
+    vectors = table(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
