@@ -119,6 +119,21 @@ def learn(batches: Iterable[pd.DataFrame], known: TextModel, rate: float) -> Ite
         yield pd.DataFrame({"place": np.arange(len(values)), "value": values.astype(np.float64), "weight": float(trainer.seen)})
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words of the highest levels of frequency, as many levels as hold no more than ``most`` words.
+
+    A level spans about one percent, so there are few thousand at any size, and no task sorts all words.
+    """
+    level = F.floor(F.log("n") * 100)
+    held, lowest = 0, None
+    for at, count in sorted(words.groupBy(level).count().collect(), reverse=True):
+        held += count
+        if held > most:
+            break
+        lowest = at
+    return words.where(F.lit(False) if lowest is None else level >= lowest)
+
+
 def train_text_model(
     docs: DataFrame, text: str = "text", units: int = 768, width: int = 16, reach: int = 5, rate: float = 0.05
 ) -> tuple[TextModel, DataFrame]:
@@ -133,7 +148,7 @@ def train_text_model(
     counts = stored(counted, "word_counts")
     words = counts.where("ending >= 0")
     texts = counts.where("ending < 0").agg(F.sum("n")).first()[0] or 0
-    top = words.orderBy(F.desc("n"), "word").limit(LEXICON).toPandas()
+    top = most_frequent(words, LEXICON).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     own = min(units, len(top))
     end, total = own + ENDINGS, own + ENDINGS + 1
     of_endings = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
