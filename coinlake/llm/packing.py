@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from coinlake.llm.frames import NO_ID
 
 #: Words whose ids a task remembers, and tokens that it packs together.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 POOL_TOKENS = 4_000_000
 #: A piece of n tokens costs n for the dense layers and n * n / QUADRATIC for attention.
 QUADRATIC = 1024
