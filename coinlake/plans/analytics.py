@@ -240,6 +240,42 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_growth(activity: DataFrame) -> DataFrame:
+    """Per calendar month: users who are new, stayed, came back or were lost; ``activity`` has user_id and month.
+
+    Each active month is compared with the user's previous and next one. A user has at most one row
+    for each month, so no group is large.
+    """
+    per_user = Window.partitionBy("user_id").orderBy("month")
+    previous, following = F.lag("month").over(per_user), F.lead("month").over(per_user)
+    months = activity.where("user_id is not null and month is not null").select("user_id", "month").distinct()
+    seen = months.select(
+        "month",
+        previous.isNull().alias("new"),
+        (previous == F.add_months("month", -1)).alias("retained"),
+        (following == F.add_months("month", 1)).alias("stays"),
+    )
+    count = lambda condition: F.count(F.when(condition, 1))
+    counts = seen.groupBy("month").agg(
+        F.count("*").alias("active_users"),
+        count(F.col("new")).alias("new_users"),
+        count(F.col("retained")).alias("retained_users"),
+        count(~F.col("new") & ~F.col("retained")).alias("returned_users"),
+        count(~F.coalesce("stays", F.lit(False))).alias("left_users"),
+    )
+    every = F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month")))
+    calendar = counts.agg(every.alias("month"))
+    left = counts.select(F.add_months("month", 1).alias("month"), F.col("left_users").alias("lost_users"))
+    filled = calendar.join(counts, "month", "left").join(left, "month", "left")
+    names = ["active_users", "new_users", "retained_users", "returned_users", "lost_users"]
+    return filled.select("month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in names])
+
+
+def user_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether growth comes from new users or from keeping those there are."""
+    return monthly_growth(_role_months(_wh(spark, data_dir)))
+
+
 def approx_monthly_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per month: HyperLogLog estimates of active users by role, in bounded memory."""
     ev = _role_months(_wh(spark, data_dir))
@@ -579,6 +615,23 @@ SELECT CAST(date_trunc('month', event_time) AS DATE) AS month,
   CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
 FROM events WHERE event_time IS NOT NULL GROUP BY ALL""")
 
+USER_GROWTH_MONTHLY_SQL = with_layers("""
+, active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', event_time) AS DATE) AS month
+  FROM events WHERE event_time IS NOT NULL AND user_id IS NOT NULL
+), calendar AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM active
+), seen AS (
+  SELECT a.*, (SELECT min(month) FROM active b WHERE b.user_id = a.user_id) = month AS is_new,
+    EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.month = a.month - INTERVAL 1 MONTH) AS was_active
+  FROM active a
+)
+SELECT c.month, count(user_id) AS active_users, count(*) FILTER (WHERE is_new) AS new_users,
+  count(*) FILTER (WHERE was_active) AS retained_users, count(*) FILTER (WHERE NOT is_new AND NOT was_active) AS returned_users,
+  (SELECT count(*) FROM active b WHERE b.month = c.month - INTERVAL 1 MONTH
+    AND b.user_id NOT IN (SELECT user_id FROM active d WHERE d.month = c.month)) AS lost_users
+FROM calendar c LEFT JOIN seen s ON c.month = s.month GROUP BY c.month""")
+
 OVERALL_RETENTION_SQL = cohort_query_sql(
     "", "cohort", True,
     "SELECT first_month, diff, total_users, size AS cohort_size, retention_rate FROM final",

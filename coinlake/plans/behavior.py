@@ -11,8 +11,10 @@ from coinlake.functions.calendar import month_start
 from coinlake.functions.codes import TRADE_STATUS_CODES, TRANSFER_STATUS_CODES
 from coinlake.operators.activity import RECEIVER, SENDER, TRADER
 from coinlake.operators.graph import connected_components
+from coinlake.operators.ranking import ordered_scan
 from coinlake.operators.sketches import heavy_hitters
 from coinlake.plans.pipeline import Warehouse
+from coinlake.session import work_root
 
 
 def heavy_hitter_traders(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
@@ -78,9 +80,10 @@ def trader_features(events: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.max(F.when(F.col("role") != "trader", 1).otherwise(0)).alias("uses_p2p"),
     ).where(F.col("last_trade").isNotNull())
     day = 86400.0
+    age = F.unix_micros(F.lit(as_of)) - F.unix_micros("last_trade")
     return agg.select(
         "user_id",
-        ((F.lit(as_of).cast("double") - F.col("last_trade").cast("double")) / day).alias("recency_days"),
+        (age / (day * 1e6)).alias("recency_days"),
         F.col("active_months").cast("double").alias("active_months"),
         F.col("trades").cast("double").alias("trades"),
         ((F.lit(as_of).cast("double") - F.col("first_trade").cast("double")) / day).alias("tenure_days"),
@@ -101,8 +104,8 @@ def churn_labels(events: DataFrame, start: dt.datetime, end: dt.datetime) -> Dat
 
 
 def active_traders(events: DataFrame, as_of: dt.datetime, horizon: dt.timedelta) -> DataFrame:
-    """Features of users whose last filled trade is at most ``horizon`` old; others have stopped already."""
-    return trader_features(events, as_of).where(F.col("recency_days") <= horizon / dt.timedelta(days=1))
+    """Features of users whose last filled trade is less than ``horizon`` old; others have stopped already."""
+    return trader_features(events, as_of).where(F.col("recency_days") < horizon / dt.timedelta(days=1))
 
 
 def churn_model(events: DataFrame, cutoff: dt.datetime, horizon: dt.timedelta):
@@ -152,3 +155,47 @@ def churn_likelihood(spark: SparkSession, data_dir: str, horizon_days: int = CHU
     horizon = dt.timedelta(days=horizon_days)
     model = churn_model(events, as_of - F.lit(horizon), horizon)
     return score_churn(model, events, as_of, horizon)
+
+
+def area_under_curve(scored: DataFrame, score: str, positive: str) -> float | None:
+    """The share of pairs of a positive and another row in which the positive one scores higher; ties count half.
+
+    Rows are counted for each score first, then counts are summed up in order of the score. None if
+    either kind is missing.
+    """
+    hits = F.count(F.when(F.col(positive), 1))
+    levels = scored.groupBy(score).agg(hits.alias("hits"), (F.count("*") - hits).alias("others")).withColumn("all", F.lit(1))
+    ranked = ordered_scan(levels, ["all"], [F.col(score)], value="others")
+    # As double: the number of pairs can pass 64 bits.
+    won = F.sum(F.col("hits").cast("double") * (F.col("running") - F.col("others") / 2))
+    total = ranked.agg(won.alias("won"), F.sum("hits").alias("hits"), F.sum("others").alias("others")).first()
+    return total.won / (total.hits * total.others) if total.hits and total.others else None
+
+
+def evaluate_churn(events: DataFrame, horizon: dt.timedelta) -> DataFrame:
+    """Score the traders active one ``horizon`` before the last trade, and tell who of them then stopped.
+
+    The model learns from the horizon before that, so it sees nothing of what it is judged by. With
+    nobody to learn from, all are equally likely to stop.
+    """
+    work_root(events.sparkSession)
+    events = events.checkpoint()  # read for training, labels and scores
+    end = events.where("role = 'trader' and user_id is not null").agg(F.unix_micros(F.max("event_time"))).first()[0]
+    if end is None:
+        nobody = events.limit(0)
+        return nobody.select("user_id", F.lit(0.0).alias("likelihood"), F.lit(False).alias("churned"), F.lit(None).cast("double").alias("auc"))
+    span = horizon // dt.timedelta(microseconds=1)
+    end, cutoff, earlier = (F.timestamp_micros(F.lit(end - back * span)) for back in (0, 1, 2))
+    if active_traders(events, earlier, horizon).isEmpty():
+        scores = active_traders(events, cutoff, horizon).select("user_id", F.lit(0.5).alias("likelihood"))
+    else:
+        scores = score_churn(churn_model(events, earlier, horizon), events, cutoff, horizon).select("user_id", F.col("churn_score").alias("likelihood"))
+    judged = scores.join(churn_labels(events, cutoff, end), "user_id", "left")
+    judged = judged.select("user_id", "likelihood", F.col("_active").isNull().alias("churned")).checkpoint()
+    return judged.withColumn("auc", F.lit(area_under_curve(judged, "likelihood", "churned")).cast("double"))
+
+
+def churn_likelihood_evaluation(spark: SparkSession, data_dir: str, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
+    """How well the churn score tells who stops trading, measured on a horizon that it hasn't learned from."""
+    wh = Warehouse.from_dir(spark, data_dir)
+    return evaluate_churn(successful_events(wh.table("trade_facts"), wh.table("transfer_facts")), dt.timedelta(days=horizon_days))

@@ -66,5 +66,6 @@ ORACLE_SQL: dict[str, str] = {
     "incremental_drift_report": incremental.INCREMENTAL_DRIFT_REPORT_SQL,
     "trade_details_incremental": incremental.TRADE_DETAILS_INCREMENTAL_SQL,
     "transfer_details_incremental": incremental.TRANSFER_DETAILS_INCREMENTAL_SQL,
+    "user_growth_monthly": analytics.USER_GROWTH_MONTHLY_SQL,
     "token_velocity_monthly": analytics.TOKEN_VELOCITY_MONTHLY_SQL,
 }
