@@ -29,7 +29,7 @@ from coinlake.plans.sql_layers import (
 )
 from coinlake.session import new_run_folder
 from coinlake.sources.raw import read_raw
-from coinlake.sources.tables import empty_partitions, write_table
+from coinlake.sources.tables import merge_parts, write_table
 
 STAGED_TRADE_COLUMNS = [
     "trade_id", "user_id", "token_id", "side", "price_usd", "quantity", "status", "trade_created_time", "trade_updated_time",
@@ -222,20 +222,9 @@ def partition_merge(
     rewritten (dynamic partition overwrite); other partitions keep their files.
     Returns one row per month: rows after the merge and whether it was rewritten.
     """
-    target = spark.read.parquet(target_path)
-    delta = delta.withColumn("month", month_start("trade_created_time"))
-    keys = delta.select(key).distinct()
-    replaced_months = target.join(keys, on=key, how="left_semi").select("month")
-    touched = delta.select("month").union(replaced_months).distinct()
-    # New content of the touched months, materialised before the same folder is overwritten.
-    kept = target.join(touched, on="month", how="left_semi").join(keys, on=key, how="left_anti")
-    fresh = kept.unionByName(delta.select(*target.columns)).checkpoint(eager=True)
-    touched_list = touched.checkpoint(eager=True)
-    emptied = touched_list.join(fresh.select("month").distinct(), on="month", how="left_anti")
-    write_table(fresh, target_path, partition_by=["month"], dynamic=True)
-    empty_partitions(emptied, "month", fresh, target_path)
+    touched = merge_parts(spark, target_path, delta.withColumn("month", month_start("trade_created_time")), key, "month")
     after = spark.read.parquet(target_path).groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    flags = touched_list.select("month", F.lit(True).alias("rewritten"))
+    flags = spark.createDataFrame([(month, True) for month in touched], "month date, rewritten boolean")
     return after.join(flags, on="month", how="left").select(
         "month", "rows", F.coalesce(F.col("rewritten"), F.lit(False)).alias("rewritten")
     )

@@ -15,7 +15,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlake.operators.lookup import bounded
+from coinlake.session import work_root
+
 LOAD_DATE = "load_date"
+DELIVERY = "delivery"
+CREATED_MONTH = "created_month"
+#: Columns that only part a table's files; readers don't see them.
+HIDDEN = (LOAD_DATE, DELIVERY, CREATED_MONTH)
 
 
 def cluster(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
@@ -68,6 +75,30 @@ def empty_partitions(values: DataFrame, column: str, like: DataFrame, path: str)
         nothing.write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
 
 
+def merge_parts(spark: SparkSession, path: str, delta: DataFrame, key: str, part: str) -> list:
+    """Put ``delta`` into the table at ``path``, stored in parts by ``part``; returns the parts it rewrote.
+
+    Stored rows with a key of ``delta`` go, wherever they are; all rows of ``delta`` come in. Only parts that gain or
+    lose a row are read whole and written again, so all other files stay as they are. Merging the same rows
+    again after a failure gives the same table.
+    """
+    work_root(spark)
+    stored = spark.read.parquet(path)
+    delta = delta.select(*stored.columns).checkpoint()
+    keys, small = bounded(delta.select(key).distinct())
+    keys = F.broadcast(keys) if small else keys
+    changed = stored.join(keys, key, "left_semi").select(part).union(delta.select(part)).distinct()
+    parts = [row[0] for row in changed.collect()]  # as many as there are months at most
+    if parts:
+        among = F.col(part).isin([p for p in parts if p is not None]) | (F.col(part).isNull() & F.lit(None in parts))
+        fresh = stored.where(among).join(keys, key, "left_anti").unionByName(delta).checkpoint()
+        emptied = spark.createDataFrame([(p,) for p in parts], stored.select(part).schema).join(fresh.select(part).distinct(), part, "left_anti")
+        write_table(fresh.hint("rebalance", part), path, partition_by=[part], dynamic=True)
+        empty_partitions(emptied, part, fresh, path)
+    keys.unpersist()
+    return parts
+
+
 class TableStore:
     """A folder of named tables plus a manifest of finished writes."""
 
@@ -87,7 +118,7 @@ class TableStore:
         if name not in self._written and name not in self.finished():
             raise ValueError(f"{self.path(name)} holds no finished table.")
         df = self.spark.read.parquet(self.path(name))
-        return df.drop(LOAD_DATE) if LOAD_DATE in df.columns else df
+        return df.drop(*HIDDEN)
 
     def write(
         self,
@@ -111,6 +142,26 @@ class TableStore:
         self._written.add(name)
         return rows
 
+    def replace_part(self, name: str, df: DataFrame, run_id: str, part: str, value: str) -> None:
+        """Write one part of a table; its other parts stay."""
+        write_table(df.withColumn(part, F.lit(value)), self.path(name), partition_by=[part], dynamic=True)
+        self._finish(name, df, run_id)
+
+    def merge(self, name: str, delta: DataFrame, run_id: str, key: str, created: str) -> None:
+        """Merge rows into a table stored by the month of ``created`` (see ``merge_parts``)."""
+        # A number such as 202412; 0 for rows without a time.
+        month = F.coalesce(F.date_format(created, "yyyyMM").cast("int"), F.lit(0))
+        delta = delta.withColumn(CREATED_MONTH, month)
+        if name in self.finished():
+            merge_parts(self.spark, self.path(name), delta, key, CREATED_MONTH)
+        else:
+            write_table(delta.hint("rebalance", CREATED_MONTH), self.path(name), partition_by=[CREATED_MONTH])
+        self._finish(name, delta, run_id)
+
+    def _finish(self, name: str, like: DataFrame, run_id: str) -> None:
+        self.record(name, self.spark.read.schema(like.schema).parquet(self.path(name)).count(), run_id)
+        self._written.add(name)
+
     def record(self, name: str, rows: int | None, run_id: str) -> None:
         mark = self.spark.createDataFrame([(name, rows, run_id)], "table_name string, rows bigint, run_id string")
         mark.coalesce(1).write.mode("overwrite").json(self._manifest_path(name))

@@ -95,28 +95,23 @@ class LatestVersionSink:
             staged = self.stage(batch, self.clock).drop("ingested_at")
             self._prepare(spark, staged, pending)
         fresh = spark.read.parquet(pending)
-        emptied = self._emptied(spark, fresh)
+        # Periods whose stored rows have all moved to others. A batch touches few periods, and noted them when it was prepared.
+        periods = fresh.select(PARTITION).distinct()
+        emptied = spark.read.schema(periods.schema).parquet(self._touched(pending)).join(periods, PARTITION, "left_anti").checkpoint()
         write_table(_by_period(fresh), self.target, partition_by=[PARTITION], dynamic=True)
-        if emptied is not None:
-            empty_partitions(emptied, PARTITION, fresh, self.target)
+        empty_partitions(emptied, PARTITION, fresh, self.target)
         if self.on_published is not None:
-            periods = fresh.select(PARTITION)
-            self.on_published(spark, fresh, (periods if emptied is None else periods.union(emptied)).distinct())
+            self.on_published(spark, fresh, periods.union(emptied))
         batch.unpersist()
 
-    def _emptied(self, spark: SparkSession, fresh: DataFrame) -> DataFrame | None:
-        """Periods whose stored rows have all moved to other periods."""
-        stored = read_target(spark, self.target)
-        if stored is None:
-            return None
-        moved = stored.join(fresh.select(self.key), on=self.key, how="left_semi").select(PARTITION).distinct()
-        return moved.join(fresh.select(PARTITION).distinct(), on=PARTITION, how="left_anti").checkpoint()
+    def _touched(self, pending: str) -> str:
+        return f"{self.pending}/periods/{pending.rsplit('/', 1)[-1]}"
 
     def _prepare(self, spark: SparkSession, staged: DataFrame, pending: str) -> None:
         incoming = latest_per_key(staged, self.key, self.order()).withColumn(PARTITION, self._period())
         stored = read_target(spark, self.target)
         if stored is None:
-            fresh = incoming
+            fresh, periods = incoming, incoming.select(PARTITION).distinct()
         else:
             # A micro-batch's keys and periods are few: once checked, they are
             # broadcast, so the stored table is scanned but never shuffled.
@@ -130,4 +125,6 @@ class LatestVersionSink:
             periods = F.broadcast(periods) if small else periods
             kept = stored.join(periods, on=PARTITION, how="left_semi").join(keys, on=self.key, how="left_anti")
             fresh = kept.unionByName(winners.select(*stored.columns))
+        # Before the rows: a finished pending folder then always has its periods.
+        write_table(periods.coalesce(1), self._touched(pending))
         write_table(_by_period(fresh), pending, partition_by=[PARTITION])

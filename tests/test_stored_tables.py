@@ -5,7 +5,9 @@ All rows below are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import pathlib
 import time
 
 import pytest
@@ -95,3 +97,19 @@ def test_quoted_csv_fields_load_unchanged(spark, scratch_dir):
     loaded = ingest_csv_extract(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", "raw_tokens")
     assert [tuple(r) for r in loaded.collect()] == [("x,y\\", 'a "b", c', "plain")]
     assert [r["line"] for r in spark.read.parquet(f"{scratch_dir}/out/raw_tokens_bad_records").collect()] == ["only,two"]
+
+
+def test_merging_leaves_other_parts_alone(spark, scratch_dir):
+    """Rows are replaced wherever they are; a part that loses all its rows becomes empty."""
+    store = TableStore(spark, scratch_dir)
+    rows = lambda *own: spark.createDataFrame([(i, at and dt.datetime(2024, at, 3), v) for i, at, v in own], "id int, created timestamp, v string")
+    files = lambda: {str(p) for p in pathlib.Path(store.path("t")).rglob("*.parquet")}
+    store.merge("t", rows((1, 1, "a"), (2, 1, "a"), (3, 2, "a"), (4, 3, "a"), (5, None, "a")), "run-1", "id", "created")
+    before = files()
+    store.merge("t", rows((3, 3, "b"), (6, 4, "b"), (6, 4, "b")), "run-2", "id", "created")
+    assert len(before & files()) == 2  # January's, and that of rows without a time
+    want = [(1, "a"), (2, "a"), (3, "b"), (4, "a"), (5, "a"), (6, "b"), (6, "b")]
+    assert sorted((r.id, r.v) for r in store.read("t").collect()) == want
+    after = files()
+    store.merge("t", rows(), "run-3", "id", "created")
+    assert files() == after and store.finished()["t"] == 7
