@@ -116,7 +116,8 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked, length
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            look = min(len(text), 200) / 100 - 0.5 - 4 * (linked > 0.5 * max(1, length))
+            # Where nothing speaks against it, even a short text counts as content.
+            look = min(len(text), 200) / 100 + 1.2 - 5 * (linked > 0.5 * max(1, length))
             blocks.append(Block(text, tuple(opened), look))
         parts.clear()
         linked = length = 0
@@ -159,43 +160,61 @@ def blocks_of(html: str) -> list[Block]:
         elif name not in VOID:
             if name in ("p", "li", "td", "tr", "dt", "dd", "option") and opened and elements[opened[-1]].name == name:
                 opened.pop()
+            # The header of an article holds its headline; only a page's own header is boilerplate.
+            headline = name == "header" and any(elements[n].name in ("article", "main") for n in opened)
             opened.append(len(elements))
-            elements.append(Element(name, ELEMENTS.get(name, 0), 0.0 if name in ("html", "body") else name_sign(attributes or "")))
+            elements.append(Element(name, 0 if headline else ELEMENTS.get(name, 0), 0.0 if name in ("html", "body") else name_sign(attributes or "")))
     end_block()
     weigh(blocks, elements)
     return blocks
 
 
 def content_side(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes lie on the content side of the minimum cut (shortest augmenting paths)."""
+    """Which nodes lie on the content side of the minimum cut.
+
+    Flow is sent along all shortest paths at once, then along all that are longest by then, and so
+    on. Blocks are linked to near ones only, so paths stay short and long pages take few passes.
+    """
     n = len(evidence)
     source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    for k, e in enumerate(evidence):
-        a, b = (source, k) if e > 0 else (k, sink)
-        room[a][b] = abs(e)
-        room[b].setdefault(a, 0.0)
-    for a, b, weight in edges:
-        room[a][b] = room[a].get(b, 0.0) + weight
-        room[b][a] = room[b].get(a, 0.0) + weight
+    ends: list[int] = []
+    room: list[float] = []  # of each edge; the one that leads back has the next number
+    out: list[list[int]] = [[] for _ in range(n + 2)]
+    terminals = [(source, k, e, 0.0) if e > 0 else (k, sink, -e, 0.0) for k, e in enumerate(evidence)]
+    for a, b, there, back in [*terminals, *((a, b, weight, weight) for a, b, weight in edges)]:
+        out[a].append(len(ends))
+        out[b].append(len(ends) + 1)
+        ends += b, a
+        room += there, back
     while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
+        steps, queue = {source: 0}, deque([source])
+        while queue:
             a = queue.popleft()
-            for b, free in room[a].items():
-                if free > 1e-9 and b not in came:
-                    came[b] = a
-                    queue.append(b)
-        if sink not in came:
-            return [k in came for k in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+            for edge in out[a]:
+                if room[edge] > 1e-9 and ends[edge] not in steps:
+                    steps[ends[edge]] = steps[a] + 1
+                    queue.append(ends[edge])
+        if sink not in steps:
+            return [k in steps for k in range(n)]
+        tried, path, at = [0] * (n + 2), [], source
+        while True:
+            own = out[at]
+            while tried[at] < len(own) and not (room[own[tried[at]]] > 1e-9 and steps.get(ends[own[tried[at]]]) == steps[at] + 1):
+                tried[at] += 1
+            if tried[at] < len(own):
+                path.append(own[tried[at]])
+                at = ends[path[-1]]
+                if at == sink:
+                    flow = min(room[e] for e in path)
+                    for e in path:
+                        room[e] -= flow
+                        room[e ^ 1] += flow
+                    path, at = [], source
+            elif path:
+                at = ends[path.pop() ^ 1]
+                tried[at] += 1
+            else:
+                break
 
 
 def main_text(html: str | None) -> str:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -246,6 +248,35 @@ def test_rare_words_of_the_pages_split_host_names(spark):
     assert Segmenter(words).split("zebracaf\u00e9") == ("zebra", "caf\u00e9")
 
 
+def test_cut_costs_no_more_than_any_other_labelling():
+    rng = random.Random(1)
+    for n in [1, 2, *range(3, 9)] * 30:
+        evidence = [rng.uniform(-3, 3) for _ in range(n)]
+        edges = [(*rng.sample(range(n), 2), rng.uniform(0, 2)) for _ in range(rng.randint(0, 10))] if n > 1 else []
+
+        def cost(labels):
+            return sum(abs(e) for e, x in zip(evidence, labels) if (e > 0) != x) + sum(w for a, b, w in edges if labels[a] != labels[b])
+
+        assert cost(content_side(evidence, edges)) == pytest.approx(min(map(cost, itertools.product([False, True], repeat=n))))
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>Short note.</p>", "Short note."),
+    ("<h1>Title</h1><p>Short.</p>", "Title\nShort."),
+    ("<header>Site</header><nav><a>Home</a></nav><p>Short text.</p><footer>Me</footer>", "Short text."),
+    ("<header>Site</header><article><header><h1>Headline</h1></header><p>Some words.</p><ul><li><a href=x>Source</a></li></ul></article>", "Headline\nSome words.\nSource"),
+])
+def test_short_pages_headlines_and_links_stay(page, text):
+    assert main_text(page) == text
+
+
+def test_very_long_page_takes_seconds():
+    rows = "".join(f"<tr><td>Some words and number {i}</td><td>{'<a>link</a>' if i % 3 else i}</td></tr>" for i in range(40_000))
+    start = time.monotonic()
+    assert "number 39999" in main_text(f"<table>{rows}</table>")
+    assert time.monotonic() - start < 60
+
+
 def test_main_text_leaves_out_boilerplate():
     page = (
         "<title>T</title><script>x('<p>no</p>')</script><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies on this page.</div>"
