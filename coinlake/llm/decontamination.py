@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -126,22 +126,23 @@ def merge_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     for own, found in zip(merged, spans):
         for s in sorted(map(int, found if found is not None else ())):
             add_span(own, s >> 32, s & 0xFFFFFFFF)
-    return pd.DataFrame({"n_words": [len(words_of(t)) for t in texts], "spans": merged})
+    return pd.DataFrame({"n_words": [len(words_of(t)) for t in texts], "spans": merged, "clean": cut_spans(texts, merged)})
 
 
-def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The texts without the words that the spans cover and what stands between them."""
-    out = []
+def cut_spans(texts: pd.Series, spans: Iterable[list[int]]) -> list[str | None]:
+    """The texts without the words that the spans cover and what stands between them; None for texts without spans."""
+    out: list[str | None] = []
     for text, own in zip(texts, spans):
-        if text is not None and len(own):
+        if not len(own):
+            out.append(None)
+        else:
             words = [m.span() for m in WORD.finditer(text)]
             kept, at = [], 0
             for s in own:
                 kept.append(text[at : words[int(s) >> 32][0]])
                 at = words[(int(s) & 0xFFFFFFFF) - 1][1]
-            text = b"".join([*kept, text[at:]])
-        out.append(None if text is None else text.decode("utf-8", "replace"))
-    return pd.Series(out)
+            out.append(b"".join([*kept, text[at:]]).decode("utf-8", "replace"))
+    return out
 
 
 def find_benchmark_passages(
@@ -177,13 +178,14 @@ def find_benchmark_passages(
         own = pieces.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases.of([(r["item"], bytes(r["text"])) for r in own], length))
 
-        @F.pandas_udf("n_words long, spans array<long>, items array<string>")
+        # The same function cuts the texts, so that a task needs no second Python worker for it.
+        @F.pandas_udf("n_words long, spans array<long>, items array<string>, clean string")
         def found(texts: pd.Series) -> pd.DataFrame:
-            return search_shard(texts, phrases.value)
+            hits = search_shard(texts, phrases.value)
+            return hits.assign(clean=cut_spans(texts, hits["spans"]) if parts == 1 else None)
 
         return found(body.cast("binary"))
 
-    cut = F.pandas_udf(cut_spans, "string")
     if parts == 1:
         found = docs.select(packed(docs), body.alias("body"), search(0).alias("found"))
     else:
@@ -194,11 +196,11 @@ def find_benchmark_passages(
         of_text = once.groupBy("same").agg(
             F.flatten(F.collect_list("found.spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items")
         )
-        merge = F.pandas_udf(merge_spans, "n_words long, spans array<long>")
+        merge = F.pandas_udf(merge_spans, "n_words long, spans array<long>, clean string")
         joined = docs.select(packed(docs), body.alias("body"), same).join(stored(of_text, "benchmark_hits"), "same", "left")
         merged = joined.withColumn("merged", merge(F.col("body").cast("binary"), "spans"))
         items = F.coalesce("items", F.array().cast("array<string>")).alias("items")
-        found = merged.select("row", "body", F.struct("merged.n_words", "merged.spans", items).alias("found"))
+        found = merged.select("row", "body", F.struct("merged.n_words", "merged.spans", items, "merged.clean").alias("found"))
     start, end = lambda s: F.shiftright(s, 32), lambda s: s.bitwiseAND(F.lit(0xFFFFFFFF))
     return unpacked(
         found,
@@ -206,5 +208,5 @@ def find_benchmark_passages(
         hit_spans=F.transform("found.spans", lambda s: F.struct(start(s).cast("int").alias("start"), end(s).cast("int").alias("end"))),
         n_hit=F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + end(s) - start(s)),
         hit_items=F.col("found.items"),
-        clean_text=F.when(F.size("found.spans") > 0, cut(F.col("body").cast("binary"), "found.spans")).otherwise(F.col("body")),
+        clean_text=F.when(F.size("found.spans") > 0, F.col("found.clean")).otherwise(F.col("body")),
     )
