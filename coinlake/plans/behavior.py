@@ -1,15 +1,17 @@
-"""User behaviour beyond the marts: heavy hitters, transfer rings and churn risk."""
+"""User behaviour beyond the marts: heavy hitters, transfer rings, wash trades and churn risk."""
 
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.functions.calendar import month_start
-from coinlake.functions.codes import TRADE_STATUS_CODES, TRANSFER_STATUS_CODES
+from coinlake.functions.codes import SIDE_CODES, TRADE_STATUS_CODES, TRANSFER_STATUS_CODES
 from coinlake.operators.activity import RECEIVER, SENDER, TRADER
+from coinlake.operators.boxes import count_in_boxes
 from coinlake.operators.graph import connected_components
 from coinlake.operators.ranking import ordered_scan
 from coinlake.operators.sketches import heavy_hitters
@@ -53,6 +55,38 @@ def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- churn -------------------------------------------------------------------------------
 
+DAY = dt.timedelta(hours=24)
+ONE_PERCENT = Decimal("0.01")
+
+
+def mirrored_trades(trade_facts: DataFrame, window: dt.timedelta = DAY, tolerance: Decimal = ONE_PERCENT) -> DataFrame:
+    """Filled trades that the same user reversed, with ``mirrors``, how many trades reverse each.
+
+    Two trades mirror each other if one is a buy and the other a sale of the same token, at most ``window`` apart, and
+    their quantities differ by at most ``tolerance`` (below 1, to eight decimals) of the larger one. A bot may mirror each
+    trade thousands of times, so mirrors are counted, never paired.
+    """
+    filled = trade_facts.where(F.col("status_id") == TRADE_STATUS_CODES[1]).where("user_id is not null and token_id is not null and quantity > 0")
+    trades = filled.withColumns({"buys": F.col("side_id") == SIDE_CODES[1], "id": F.col("trade_id")})
+    left = F.lit(1 - tolerance).cast("decimal(9,8)")
+    points = trades.select("user_id", "token_id", "buys", "id", F.col("quantity").alias("x"), F.col("trade_created_time").alias("y"))
+    # Quantities have nine decimals, so rounding the bounds inwards to nine loses none.
+    boxes = trades.select(
+        "user_id", "token_id", (~F.col("buys")).alias("buys"), "id",
+        F.ceil(F.col("quantity") * left, F.lit(9)).alias("x_from"), F.floor(F.col("quantity") / left, F.lit(9)).alias("x_to"),
+        (F.col("trade_created_time") - F.lit(window)).alias("y_from"), (F.col("trade_created_time") + F.lit(window)).alias("y_to"),
+    )
+    mirrors = count_in_boxes(points, boxes, ["user_id", "token_id", "buys"]).select(F.col("id").alias("trade_id"), F.col("points").alias("mirrors"))
+    return filled.join(mirrors, "trade_id").select(
+        "trade_id", "user_id", "token_id", "side_id", "quantity", "trade_amount_usd", "trade_created_time", "mirrors"
+    )
+
+
+def wash_trades(spark: SparkSession, data_dir: str, window: dt.timedelta = DAY, tolerance: Decimal = ONE_PERCENT) -> DataFrame:
+    """Trades that inflate volume without changing what the user holds."""
+    return mirrored_trades(Warehouse.from_dir(spark, data_dir).table("trade_facts"), window, tolerance)
+
+
 CHURN_HORIZON_DAYS = 90
 FEATURES = ["recency_days", "active_months", "trades", "tenure_days", "month_span", "uses_p2p"]
 

@@ -44,7 +44,7 @@ def build_warehouse(
         wh.table(name)
     if with_checks and tables == BUILD_ORDER:
         if "quarantine" not in wh.finished:
-            store.write("quarantine", wh.quarantine(), clock.run_id)
+            store.write("quarantine", wh.rejected_rows(), clock.run_id)
         if "key_check_report" not in wh.finished:
             store.write("key_check_report", key_checks(wh), clock.run_id)
     return wh
@@ -110,7 +110,7 @@ def refresh_warehouse(
     for name in BUILD_ORDER:
         current.table(name)
     if "quarantine" not in current.finished:
-        store.write("quarantine", current.quarantine(), clock.run_id)
+        store.write("quarantine", current.rejected_rows(), clock.run_id)
     if "key_check_report" not in current.finished:
         store.write("key_check_report", key_checks(current), clock.run_id)
     return current

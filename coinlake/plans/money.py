@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.functions.codes import SIDE_CODES, TRADE_STATUS_CODES, TRANSFER_STATUS_CODES
@@ -24,6 +24,11 @@ def settled_transfers(transfer_facts: DataFrame) -> DataFrame:
     return transfer_facts.where(F.col("status_id") == TRANSFER_STATUS_CODES[1])
 
 
+def in_usd(amount: Column, price: Column) -> Column:
+    # The product of these types keeps six decimals, rounded half up.
+    return F.try_multiply(amount.cast("decimal(38,9)"), price).cast("decimal(38,6)")
+
+
 def value_in_usd(amounts: DataFrame, trade_facts: DataFrame, token_dim: DataFrame, amount: str, time: str) -> DataFrame:
     """Add ``price_usd``, ``price_time`` and ``value_usd``, by the token's last filled trade up to ``time``.
 
@@ -36,9 +41,7 @@ def value_in_usd(amounts: DataFrame, trade_facts: DataFrame, token_dim: DataFram
     priced = as_of_join(amounts, prices, "token_id", time, "price_time", ["price_usd", "price_time"], "trade_id")
     stable = token_dim.where(F.col("category") == STABLECOIN).select("token_id", F.lit(1).cast("decimal(18,9)").alias("_par")).distinct()
     price = F.when(F.col("price_time").isNull(), F.col("_par")).otherwise(F.col("price_usd"))
-    # The product of these types keeps six decimals, rounded half up.
-    value = F.try_multiply(F.col(amount).cast("decimal(38,9)"), F.col("price_usd")).cast("decimal(38,6)")
-    return priced.join(stable, "token_id", "left").select(*amounts.columns, price.alias("price_usd"), "price_time").withColumn("value_usd", value)
+    return priced.join(stable, "token_id", "left").select(*amounts.columns, price.alias("price_usd"), "price_time").withColumn("value_usd", in_usd(F.col(amount), F.col("price_usd")))
 
 
 def valued_transfers(wh: Warehouse) -> DataFrame:

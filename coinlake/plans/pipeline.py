@@ -228,6 +228,11 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def rejected_rows(self) -> DataFrame:
+        """Every raw row that staging leaves out, once and whole; columns that its table lacks are NULL."""
+        users, trades, transfers = (staging.rejected_rows(self.raw[t], t) for t in ("raw_users", "raw_trades", "raw_p2p_transfers"))
+        return users.unionByName(trades, allowMissingColumns=True).unionByName(transfers, allowMissingColumns=True)
+
     # -- warehouse ------------------------------------------------------------
 
     def _build_user_dim(self):

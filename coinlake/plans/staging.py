@@ -32,6 +32,7 @@ _USER_CHECKS = {"signup_date": parse_date}
 
 CHECKS = {
     "raw_users": _USER_CHECKS,
+    "raw_users_increment": _USER_CHECKS,
     "raw_trades": _TRADE_CHECKS,
     "raw_trades_increment": _TRADE_CHECKS,
     "raw_p2p_transfers": _TRANSFER_CHECKS,
@@ -67,6 +68,11 @@ def quarantine(raw: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def rejected_rows(raw: DataFrame, table_name: str) -> DataFrame:
+    """The whole raw rows that staging leaves out, so that they can be mended and loaded again."""
+    return raw.where(~_valid(CHECKS.get(table_name, {}), raw)).select(F.lit(table_name).alias("table_name"), *raw.columns)
+
+
 def stage_users(raw: DataFrame, clock: RunClock) -> DataFrame:
     """Upper-case ids, trim and title-case regions, parse signup dates."""
     return raw.where(_valid(_USER_CHECKS, raw)).select(
@@ -120,7 +126,9 @@ def stage_transfers(raw: DataFrame, clock: RunClock) -> DataFrame:
 
 STAGERS = {
     "raw_users": stage_users,
+    "raw_users_increment": stage_users,
     "raw_tokens": stage_tokens,
+    "raw_tokens_increment": stage_tokens,
     "raw_trades": stage_trades,
     "raw_trades_increment": stage_trades,
     "raw_p2p_transfers": stage_transfers,

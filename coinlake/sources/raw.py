@@ -27,7 +27,9 @@ TRANSFERS = _strings(
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "raw_users": USERS,
+    "raw_users_increment": USERS,
     "raw_tokens": TOKENS,
+    "raw_tokens_increment": TOKENS,
     "raw_trades": TRADES,
     "raw_trades_increment": TRADES,
     "raw_p2p_transfers": TRANSFERS,

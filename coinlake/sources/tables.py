@@ -99,6 +99,25 @@ def merge_parts(spark: SparkSession, path: str, delta: DataFrame, key: str, part
     return parts
 
 
+def change_rows(spark: SparkSession, path: str, changed: DataFrame, flag: str, cluster_by: Sequence[str] = ()) -> None:
+    """Put ``changed``, all rows of the table at ``path``, in the place of the stored ones.
+
+    ``flag`` is true for rows that differ from before. Of a table stored in parts, only parts with such a row
+    are written again.
+    """
+    work_root(spark)
+    part = next((c for c in HIDDEN if c in changed.columns), None)
+    touched = changed.where(flag)
+    if part is None:
+        if not touched.isEmpty():
+            write_table(changed.drop(flag).checkpoint(), path, cluster_by=cluster_by)
+        return
+    parts = [row[0] for row in touched.select(part).distinct().collect()]  # one for each day or month at most
+    if parts:
+        fresh = changed.where(F.col(part).isin(parts)).drop(flag).checkpoint()
+        write_table(fresh, path, partition_by=[part], cluster_by=cluster_by, dynamic=True)
+
+
 class TableStore:
     """A folder of named tables plus a manifest of finished writes."""
 
@@ -142,6 +161,14 @@ class TableStore:
         self._written.add(name)
         return rows
 
+    def add(self, name: str, df: DataFrame, run_id: str, load_date_of: str) -> None:
+        """Add rows to a finished table, in files of their own."""
+        stored = self.spark.read.parquet(self.path(name))
+        parts = [c for c in HIDDEN if c in stored.columns]
+        rows = df.withColumn(LOAD_DATE, F.to_date(load_date_of)) if LOAD_DATE in parts else df
+        rows.write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        self._finish(name, stored, run_id)
+
     def replace_part(self, name: str, df: DataFrame, run_id: str, part: str, value: str) -> None:
         """Write one part of a table; its other parts stay."""
         write_table(df.withColumn(part, F.lit(value)), self.path(name), partition_by=[part], dynamic=True)
