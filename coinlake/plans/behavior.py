@@ -16,6 +16,7 @@ from coinlake.operators.graph import connected_components
 from coinlake.operators.ranking import ordered_scan
 from coinlake.operators.sketches import heavy_hitters
 from coinlake.plans.pipeline import Warehouse
+from coinlake.plans.sql_layers import with_layers
 from coinlake.session import work_root
 
 
@@ -87,6 +88,15 @@ def wash_trades(spark: SparkSession, data_dir: str, window: dt.timedelta = DAY,
     return mirrored_trades(Warehouse.from_dir(spark, data_dir).table("trade_facts"), window, tolerance)
 
 
+WASH_TRADES_SQL = with_layers("""
+SELECT a.trade_id, a.user_id, a.token_id, a.side_id, a.quantity, a.trade_amount_usd, a.trade_created_time, count(*) AS mirrors
+FROM trade_facts a JOIN trade_facts b ON a.user_id = b.user_id AND a.token_id = b.token_id AND a.side_id <> b.side_id
+WHERE a.status_id = 'TST1' AND b.status_id = 'TST1' AND a.quantity > 0 AND b.quantity > 0
+  AND b.trade_created_time BETWEEN a.trade_created_time - INTERVAL 24 HOUR AND a.trade_created_time + INTERVAL 24 HOUR
+  AND 100 * abs(a.quantity::DECIMAL(38,9) - b.quantity) <= greatest(a.quantity, b.quantity)
+GROUP BY ALL""")
+
+
 CHURN_HORIZON_DAYS = 90
 FEATURES = ["recency_days", "active_months", "trades", "tenure_days", "month_span", "uses_p2p"]
 

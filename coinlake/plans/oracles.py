@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from coinlake.plans import analytics, checks, incremental, models
+from coinlake.plans import analytics, behavior, checks, incremental, models
 
 ORACLE_SQL: dict[str, str] = {
     "stage_users": models.STAGE_USERS_SQL,
@@ -67,5 +67,6 @@ ORACLE_SQL: dict[str, str] = {
     "trade_details_incremental": incremental.TRADE_DETAILS_INCREMENTAL_SQL,
     "transfer_details_incremental": incremental.TRANSFER_DETAILS_INCREMENTAL_SQL,
     "user_growth_monthly": analytics.USER_GROWTH_MONTHLY_SQL,
+    "wash_trades": behavior.WASH_TRADES_SQL,
     "token_velocity_monthly": analytics.TOKEN_VELOCITY_MONTHLY_SQL,
 }

@@ -5,12 +5,12 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from coinlake.plans import analytics, checks, incremental, models
+from coinlake.plans import analytics, behavior, checks, incremental, models
 from coinlake.plans.oracles import ORACLE_SQL
 from coinlake.sources.raw import RAW_TABLES
 from tests.helpers import duck_rows, rows_of
 
-MODULES = (models, analytics, checks, incremental)
+MODULES = (models, analytics, behavior, checks, incremental)
 
 
 def job(name):

@@ -8,13 +8,16 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from coinlake.operators.boxes import count_in_boxes
 from coinlake.plans import corrections, statements
 from coinlake.plans.behavior import mirrored_trades
 from coinlake.session import RunClock
+from coinlake.sources.raw import RAW_TABLES
 from coinlake.sources.tables import TableStore
+from tests.helpers import duck_rows, rows_of
 
 DAY = dt.datetime(2024, 5, 1)
 hour = lambda n: DAY + dt.timedelta(hours=n)
@@ -72,7 +75,7 @@ def test_statements_follow_every_movement(spark):
     trade = lambda i, user, token, side, price, size, at, status="TST1": (f"t{i}", user, token, side, price and Decimal(price), size and Decimal(size), None, status, at)
     march, may, june = dt.datetime(2024, 3, 31, 23), dt.datetime(2024, 5, 31, 23, 59, 59, 999999), dt.datetime(2024, 6, 1)
     trades = spark.createDataFrame([
-        trade(1, "a", "X", "TSD1", 2, 10, march), trade(2, "a", "X", "TSD2", "3.5", 4, may), trade(3, "a", "X", "TSD1", 9, 9, june, "TST2"),
+        trade(1, "a", "X", "TSD1", 2, 10, march), trade(2, "a", "X", "TSD2", "3.5", "4.000000001", may), trade(3, "a", "X", "TSD1", 9, 9, june, "TST2"),
         trade(4, "b", "X", "TSD2", 7, 1, june), trade(5, "b", None, "TSD2", 7, 1, june), trade(6, "b", "X", "TSD2", 7, None, june),
     ], TRADES)
     transfers = spark.createDataFrame([
@@ -87,11 +90,19 @@ def test_statements_follow_every_movement(spark):
         # opening, bought, sold, received, sent, closing, price, value
         ("a", "USD", 5, 0, 0, 0, 0, 5, -5, 1, -5), ("a", "USD", 6, -5, 0, 0, 0, 0, -5, 1, -5),
         ("a", "X", 3, 0, 10, 0, 0, 0, 10, 2, 20), ("a", "X", 4, 10, 0, 0, 0, 0, 10, 2, 20),
-        ("a", "X", 5, 10, 0, 4, 0, 2, 4, 3.5, 14), ("a", "X", 6, 4, 0, 0, 1, 1, 4, 7, 28),
+        ("a", "X", 5, 10, 0, 4.000000001, 0, 2, 3.999999999, 3.5, 14), ("a", "X", 6, 3.999999999, 0, 0, 1, 1, 3.999999999, 7, 28),
         ("b", "X", 5, 0, 0, 0, 2, 0, 2, 3.5, 7), ("b", "X", 6, 2, 0, 1, 0, 0, 1, 7, 7),
     ]
 
 
+def test_statements_match_reference_sql(spark, small_dir):
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(small_dir, t)}.parquet')")
+    got, cols = rows_of(statements.account_statements_monthly(spark, small_dir).drop("value_usd"))
+    assert got == duck_rows(con, statements.ACCOUNT_STATEMENTS_MONTHLY_SQL, cols)
+
+
 def files_of(folder):
     return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.startswith("part-")}
 
