@@ -14,7 +14,9 @@ from coinlake.plans import marts, staging
 from coinlake.plans.pipeline import Warehouse
 from coinlake.plans.sql_layers import date_sql, decimal_sql, timestamp_sql, with_layers
 from coinlake.plans.warehouse import latest_trades
+from coinlake.session import new_run_folder
 from coinlake.sources.raw import read_raw
+from coinlake.sources.tables import TableStore
 
 # (table, key column) pairs asserted not NULL and unique after every build.
 KEY_COLUMNS = [
@@ -67,11 +69,13 @@ def key_check_report(spark: SparkSession, data_dir: str, build_dir: str | None =
     return key_checks(wh)
 
 
-def raw_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw value, over both extracts, that fails its staging type."""
+def raw_validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw value, over both extracts, that fails its staging type; stored as table ``raw_validation_report``."""
     tables = ["raw_users", "raw_trades", "raw_p2p_transfers", "raw_trades_increment", "raw_p2p_transfers_increment"]
-    Warehouse.from_dir(spark, data_dir)  # pins the session settings
-    return _union([staging.quarantine(read_raw(spark, data_dir, t), t) for t in tables])
+    wh = Warehouse.from_dir(spark, data_dir)
+    store = TableStore(spark, out_dir or new_run_folder(spark, "raw_validation_report"))
+    store.write("raw_validation_report", _union([staging.quarantine(read_raw(spark, data_dir, t), t) for t in tables]), wh.clock.run_id)
+    return store.read("raw_validation_report")
 
 
 STAGED = ("stage_users", "stage_tokens", "stage_trades", "stage_transfers")

@@ -29,7 +29,7 @@ from coinlake.plans.sql_layers import (
 )
 from coinlake.session import new_run_folder
 from coinlake.sources.raw import read_raw
-from coinlake.sources.tables import merge_parts, write_table
+from coinlake.sources.tables import MARKS, TableStore, merge_parts, write_table
 
 STAGED_TRADE_COLUMNS = [
     "trade_id", "user_id", "token_id", "side", "price_usd", "quantity", "status", "trade_created_time", "trade_updated_time",
@@ -96,19 +96,43 @@ class NextExtract:
         )
 
 
-def trade_facts_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
+def merged_in_store(nx: NextExtract, name: str, target: DataFrame, delta: DataFrame, out_dir: str | None) -> DataFrame:
+    """The target table, stored by month, with ``delta`` merged into the months that it touches; its new mark is stored too.
+
+    ``out_dir`` is a folder for this table alone. A finished table there is taken as the target of an earlier attempt.
+    """
+    kind = name.split("_")[0]
+    store = TableStore(nx.spark, out_dir or new_run_folder(nx.spark, name))
+    if name not in store.finished():
+        store.merge(name, target, nx.clock.run_id, f"{kind}_id", f"{kind}_created_time")
+    store.merge(name, delta, nx.clock.run_id, f"{kind}_id", f"{kind}_created_time")
+    merged = store.read(name)
+    mark = high_water_mark(merged, f"{kind}_updated_time")
+    store.write(MARKS, nx.spark.createDataFrame([(name, mark)], "table_name string, mark long"), nx.clock.run_id)
+    return merged
+
+
+def trade_facts_incremental(
+    spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Trade facts after merging the next extract above the stored high-water mark."""
-    return NextExtract(spark, data_dir, run_ts, previous_dir).merged_trade_facts()
+    nx = NextExtract(spark, data_dir, run_ts, previous_dir)
+    return merged_in_store(nx, "trade_facts", nx.base.table("trade_facts"), warehouse.trade_facts(nx.trade_delta(), nx.clock), out_dir)
 
 
-def transfer_facts_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
+def transfer_facts_incremental(
+    spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Transfer facts after merging the next extract above the stored high-water mark."""
-    return NextExtract(spark, data_dir, run_ts, previous_dir).merged_transfer_facts()
+    nx = NextExtract(spark, data_dir, run_ts, previous_dir)
+    delta = warehouse.encode_transfers(nx.transfer_delta(), nx.clock)
+    return merged_in_store(nx, "transfer_facts", nx.base.table("transfer_facts"), delta, out_dir)
 
 
-def trade_facts_full_refresh(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
+def trade_facts_full_refresh(spark: SparkSession, data_dir: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
     """Trade facts rebuilt from both extracts at once, so late rows are kept."""
-    return Warehouse.from_dir(spark, data_dir, run_ts, with_increments=True).table("trade_facts")
+    store = TableStore(spark, out_dir or new_run_folder(spark, "trade_facts"))
+    return Warehouse.from_dir(spark, data_dir, run_ts, with_increments=True).write_to(store, "trade_facts")
 
 
 def transfer_merge_conflicts(spark: SparkSession, data_dir: str, previous_dir: str | None = None) -> DataFrame:
@@ -120,7 +144,7 @@ def transfer_merge_conflicts(spark: SparkSession, data_dir: str, previous_dir: s
     return delta.join(target, on="transfer_id", how="inner")
 
 
-def _merged_details(nx: NextExtract, kind: str) -> DataFrame:
+def _merged_details(nx: NextExtract, kind: str, out_dir: str | None) -> DataFrame:
     cur = nx.current()
     if kind == "trade":
         target = nx.base.table("trade_details")
@@ -130,24 +154,28 @@ def _merged_details(nx: NextExtract, kind: str) -> DataFrame:
             facts, cur.table("user_dim"), cur.table("token_dim"), cur.table("trade_side_dim"),
             cur.table("trade_status_dim"), nx.clock,
         )
-        return upsert(target, new, "trade_id")
+        return merged_in_store(nx, "trade_details", target, new, out_dir)
     target = nx.base.table("transfer_details")
     mark = nx.transfer_mark()
     facts = newer_than(cur.table("transfer_facts"), "transfer_updated_time", mark)
     new = warehouse.transfer_details(
         facts, cur.table("user_dim"), cur.table("token_dim"), cur.table("transfer_status_dim"), nx.clock
     )
-    return upsert(target, new, "transfer_id")
+    return merged_in_store(nx, "transfer_details", target, new, out_dir)
 
 
-def trade_details_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
+def trade_details_incremental(
+    spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Trade details after enriching only the facts above the table's mark and merging them."""
-    return _merged_details(NextExtract(spark, data_dir, run_ts, previous_dir), "trade")
+    return _merged_details(NextExtract(spark, data_dir, run_ts, previous_dir), "trade", out_dir)
 
 
-def transfer_details_incremental(spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None) -> DataFrame:
+def transfer_details_incremental(
+    spark: SparkSession, data_dir: str, run_ts=None, previous_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Transfer details after enriching only the facts above the table's mark and merging them."""
-    return _merged_details(NextExtract(spark, data_dir, run_ts, previous_dir), "transfer")
+    return _merged_details(NextExtract(spark, data_dir, run_ts, previous_dir), "transfer", out_dir)
 
 
 def trades_above_mark(spark: SparkSession, data_dir: str, previous_dir: str | None = None) -> DataFrame:
@@ -176,7 +204,7 @@ def late_trade_rows(spark: SparkSession, data_dir: str, previous_dir: str | None
 
 
 def trade_facts_lookback(
-    spark: SparkSession, data_dir: str, lookback_days: float = 7.0, run_ts=None, previous_dir: str | None = None
+    spark: SparkSession, data_dir: str, lookback_days: float = 7.0, run_ts=None, previous_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Incremental merge that also accepts rows up to ``lookback_days`` below the mark;
     a delta row replaces the stored version only when it is the later version."""
@@ -186,13 +214,14 @@ def trade_facts_lookback(
     stored = warehouse.latest_trades(nx.base.table("stage_trades"))
     merged = merge_latest(stored, latest_per_key(delta, "trade_id", warehouse.trade_version_order()), "trade_id",
                           warehouse.trade_version_order())
-    return warehouse.encode_trades(merged, nx.clock)
+    result = Warehouse(spark, {}, nx.clock, overrides={"trade_facts": warehouse.encode_trades(merged, nx.clock)})
+    return result.write_to(TableStore(spark, out_dir or new_run_folder(spark, "trade_facts")), "trade_facts")
 
 
 def incremental_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades where the incrementally merged facts differ from a full rebuild."""
-    inc = trade_facts_incremental(spark, data_dir).drop("updated_at")
-    full = trade_facts_full_refresh(spark, data_dir).drop("updated_at")
+    inc = NextExtract(spark, data_dir).merged_trade_facts().drop("updated_at")
+    full = Warehouse.from_dir(spark, data_dir, with_increments=True).table("trade_facts").drop("updated_at")
     cols = [c for c in inc.columns if c != "trade_id"]
     i = inc.select("trade_id", F.lit(True).alias("_in_i"), *[F.col(c).alias("i_" + c) for c in cols])
     f = full.select("trade_id", F.lit(True).alias("_in_f"), *[F.col(c).alias("f_" + c) for c in cols])

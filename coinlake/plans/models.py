@@ -1,8 +1,9 @@
 """Jobs that return one table of the warehouse, built from the raw extracts in
 ``data_dir`` (``<data_dir>/<raw table>.parquet``).
 
-Each job takes ``(spark, data_dir)`` and an optional ``run_ts`` for the audit
-stamps, and returns a lazy DataFrame; writing it is the caller's choice.
+Each job takes ``(spark, data_dir)`` and an optional ``run_ts`` for the audit stamps. Jobs with an
+``out_dir`` write their table there (by default in a new folder below the shared work folder) and return it as
+stored; the other jobs return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -11,100 +12,106 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.plans import marts
-from coinlake.plans.pipeline import Warehouse
+from coinlake.plans import marts, staging
+from coinlake.plans.pipeline import RAW_INPUTS, Warehouse
 from coinlake.plans.sql_layers import with_layers
+from coinlake.session import new_run_folder
+from coinlake.sources.tables import TableStore
 
 RunTs = dt.datetime | str | None
 
 
-def _table(spark: SparkSession, data_dir: str, name: str, run_ts: RunTs) -> DataFrame:
-    return Warehouse.from_dir(spark, data_dir, run_ts).table(name)
+def _table(spark: SparkSession, data_dir: str, name: str, run_ts: RunTs, out_dir: str | None) -> DataFrame:
+    wh = Warehouse.from_dir(spark, data_dir, run_ts)
+    store = TableStore(spark, out_dir or new_run_folder(spark, name))
+    if name in RAW_INPUTS:
+        store.write("quarantine", staging.rejected_rows(wh.raw[RAW_INPUTS[name]], RAW_INPUTS[name]), wh.clock.run_id)
+    return wh.write_to(store, name)
 
 
-def stage_users(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def stage_users(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Raw users cleaned and typed; rows with an invalid signup date are quarantined."""
-    return _table(spark, data_dir, "stage_users", run_ts)
+    return _table(spark, data_dir, "stage_users", run_ts, out_dir)
 
 
-def stage_tokens(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def stage_tokens(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Raw tokens with upper-case tickers and title-cased names and categories."""
-    return _table(spark, data_dir, "stage_tokens", run_ts)
+    return _table(spark, data_dir, "stage_tokens", run_ts, out_dir)
 
 
-def stage_trades(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def stage_trades(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Raw trades typed; rows with an unparseable price, quantity or time are quarantined."""
-    return _table(spark, data_dir, "stage_trades", run_ts)
+    return _table(spark, data_dir, "stage_trades", run_ts, out_dir)
 
 
-def stage_transfers(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def stage_transfers(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Raw P2P transfers typed; rows with an unparseable amount or time are quarantined."""
-    return _table(spark, data_dir, "stage_transfers", run_ts)
+    return _table(spark, data_dir, "stage_transfers", run_ts, out_dir)
 
 
-def user_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def user_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """The user dimension, replaced in full each run."""
-    return _table(spark, data_dir, "user_dim", run_ts)
+    return _table(spark, data_dir, "user_dim", run_ts, out_dir)
 
 
-def token_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def token_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """The token dimension, replaced in full each run."""
-    return _table(spark, data_dir, "token_dim", run_ts)
+    return _table(spark, data_dir, "token_dim", run_ts, out_dir)
 
 
-def trade_side_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def trade_side_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Observed trade sides with their two-valued code."""
-    return _table(spark, data_dir, "trade_side_dim", run_ts)
+    return _table(spark, data_dir, "trade_side_dim", run_ts, out_dir)
 
 
-def trade_status_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def trade_status_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Observed trade statuses with their two-valued code."""
-    return _table(spark, data_dir, "trade_status_dim", run_ts)
+    return _table(spark, data_dir, "trade_status_dim", run_ts, out_dir)
 
 
-def transfer_status_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def transfer_status_dim(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Observed transfer statuses with their two-valued code."""
-    return _table(spark, data_dir, "transfer_status_dim", run_ts)
+    return _table(spark, data_dir, "transfer_status_dim", run_ts, out_dir)
 
 
-def trade_facts(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def trade_facts(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """First load of the trade facts: latest version per trade, encoded, with USD notional."""
-    return _table(spark, data_dir, "trade_facts", run_ts)
+    return _table(spark, data_dir, "trade_facts", run_ts, out_dir)
 
 
-def transfer_facts(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def transfer_facts(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """First load of the transfer facts: status encoded, every row kept."""
-    return _table(spark, data_dir, "transfer_facts", run_ts)
+    return _table(spark, data_dir, "transfer_facts", run_ts, out_dir)
 
 
-def trade_details(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def trade_details(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Trade facts with region, token, side and status labels."""
-    return _table(spark, data_dir, "trade_details", run_ts)
+    return _table(spark, data_dir, "trade_details", run_ts, out_dir)
 
 
-def transfer_details(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def transfer_details(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Transfer facts with both parties' regions, token attributes and status label."""
-    return _table(spark, data_dir, "transfer_details", run_ts)
+    return _table(spark, data_dir, "transfer_details", run_ts, out_dir)
 
 
-def token_summary(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def token_summary(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Per token: filled trades and USD volume with shares — does trading rest on a few tokens?"""
-    return _table(spark, data_dir, "token_summary", run_ts)
+    return _table(spark, data_dir, "token_summary", run_ts, out_dir)
 
 
-def user_pareto_monthly(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def user_pareto_monthly(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Per month and user: filled volume, cumulative share, rank and the top-81% flag."""
-    return _table(spark, data_dir, "user_pareto_monthly", run_ts)
+    return _table(spark, data_dir, "user_pareto_monthly", run_ts, out_dir)
 
 
-def user_journey(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def user_journey(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Per active user: first and last time in each role, first product and role."""
-    return _table(spark, data_dir, "user_journey", run_ts)
+    return _table(spark, data_dir, "user_journey", run_ts, out_dir)
 
 
-def region_retention(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def region_retention(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Monthly retention by region, divided by the region's earliest cohort."""
-    return _table(spark, data_dir, "region_retention", run_ts)
+    return _table(spark, data_dir, "region_retention", run_ts, out_dir)
 
 
 def region_retention_by_cohort(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
@@ -113,9 +120,9 @@ def region_retention_by_cohort(spark: SparkSession, data_dir: str, run_ts: RunTs
     return marts.region_retention(wh.events(("region",)), wh.clock, denominator="cohort")
 
 
-def category_retention(spark: SparkSession, data_dir: str, run_ts: RunTs = None) -> DataFrame:
+def category_retention(spark: SparkSession, data_dir: str, run_ts: RunTs = None, out_dir: str | None = None) -> DataFrame:
     """Monthly retention by token category, empty months filled with 0."""
-    return _table(spark, data_dir, "category_retention", run_ts)
+    return _table(spark, data_dir, "category_retention", run_ts, out_dir)
 
 
 def token_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

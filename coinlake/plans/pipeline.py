@@ -165,13 +165,18 @@ class Warehouse:
             self._finished = self.store.finished(self.clock.run_id) if self.store is not None else {}
         return self._finished
 
-    def _persist(self, name: str, df: DataFrame) -> DataFrame:
+    def write_to(self, store: TableStore, name: str) -> DataFrame:
+        """One table of this run, written to ``store`` in its layout and read back."""
+        self._write(store, name, self.table(name))
+        return store.read(name)
+
+    def _write(self, store: TableStore, name: str, df: DataFrame) -> int:
         cluster_by, by_load_date = LAYOUT[name]
         stamp = "updated_at" if "updated_at" in df.columns else ("ingested_at" if "ingested_at" in df.columns else None)
-        rows = self.store.write(
-            name, df, self.clock.run_id, cluster_by=cluster_by, load_date_of=stamp if by_load_date else None
-        )
-        self.written[name] = rows
+        return store.write(name, df, self.clock.run_id, cluster_by=cluster_by, load_date_of=stamp if by_load_date else None)
+
+    def _persist(self, name: str, df: DataFrame) -> DataFrame:
+        self.written[name] = self._write(self.store, name, df)
         if self.on_written:
             self.on_written(name)
         return self.store.read(name)

@@ -21,6 +21,8 @@ from coinlake.session import work_root
 LOAD_DATE = "load_date"
 DELIVERY = "delivery"
 CREATED_MONTH = "created_month"
+#: The table of high-water marks in a store.
+MARKS = "marks"
 #: Columns that only part a table's files; readers don't see them.
 HIDDEN = (LOAD_DATE, DELIVERY, CREATED_MONTH)
 

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from coinlake.plans import analytics, behavior, checks, models
+from coinlake.plans.pipeline import Warehouse
 
 
 def plan_of(df) -> str:
@@ -18,9 +19,19 @@ def plan_of(df) -> str:
     return buf.getvalue()
 
 
+def table(name):
+    """A job that plans one table without writing it."""
+
+    def job(spark, data_dir):
+        return Warehouse.from_dir(spark, data_dir).table(name)
+
+    job.__name__ = name
+    return job
+
+
+TABLES = ["trade_details", "transfer_details", "token_summary", "user_pareto_monthly", "user_journey", "region_retention", "category_retention"]
 JOBS = [
-    models.trade_details, models.transfer_details, models.token_summary, models.user_pareto_monthly,
-    models.user_journey, models.region_retention, models.category_retention, models.transfer_volume_outliers,
+    *[table(name) for name in TABLES], models.transfer_volume_outliers,
     analytics.monthly_active_users, analytics.transfer_net_flow, analytics.top_traders, checks.duplicate_keys,
 ]
 
@@ -33,7 +44,7 @@ def test_no_cartesian_products_or_row_udfs(spark, small_dir, job):
 
 
 def test_small_dimensions_are_broadcast(spark, small_dir):
-    plan = plan_of(models.trade_details(spark, small_dir))
+    plan = plan_of(table("trade_details")(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 3  # tokens, sides and statuses after their size check
 
 
@@ -53,5 +64,5 @@ def test_users_are_joined_only_for_what_is_asked(spark, small_dir):
     def joins(job):
         return len(re.findall(r"\b(?:SortMerge|BroadcastHash|ShuffledHash)Join\b", plan_of(job(spark, small_dir))))
 
-    assert joins(models.user_journey) == 1  # the signup date
+    assert joins(table("user_journey")) == 1  # the signup date
     assert joins(analytics.monthly_active_users) == 0
