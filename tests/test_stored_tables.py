@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinlake.operators.incremental import high_water_mark, newer_than
-from coinlake.plans import incremental
+from coinlake.plans import incremental, warehouse
 from coinlake.plans.builds import build_warehouse
 from coinlake.plans.pipeline import BUILD_ORDER, Warehouse
 from coinlake.session import RunClock, prepare
@@ -113,3 +113,20 @@ def test_merging_leaves_other_parts_alone(spark, scratch_dir):
     after = files()
     store.merge("t", rows(), "run-3", "id", "created")
     assert files() == after and store.finished()["t"] == 7
+
+
+def test_details_are_dealt_out_in_ranges_before_labels_repeat_them(spark):
+    stamp = RunClock()
+    facts = spark.range(0, 200, numPartitions=4).selectExpr(
+        "cast(id + 1000 as string) trade_id", "'U1' user_id", "'T1' token_id", "'TSD1' side_id", "'TST2' status_id", "cast(1 as decimal(18,9)) price_usd",
+        "cast(1 as decimal(19,9)) quantity", "cast(1 as decimal(38,18)) trade_amount_usd", "timestamp'2025-01-01' trade_created_time",
+        "timestamp'2025-01-01' trade_updated_time", "timestamp_ntz'2025-01-01' updated_at",
+    )
+    users, tokens = spark.sql("select 'U1' user_id, 'North' region"), spark.sql("select 'T1' token_id, 'Coin' token_name, 'Pay' category")
+    sides, statuses = spark.sql("select 'TSD1' side_id, 'BUY' side"), spark.sql("select 'TST2' status_id, explode(array('FAILED', 'VOID')) status")
+    details = warehouse.trade_details(facts, users, tokens, sides, statuses, stamp, range_by=["trade_id"])
+    assert details.count() == 400
+    plan = details._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("status_id") < plan.index("RepartitionByExpression")  # the labels' join lies above
+    ends = details.groupBy(F.spark_partition_id().alias("p")).agg(F.min("trade_id").alias("low"), F.max("trade_id").alias("high")).orderBy("low").collect()
+    assert all(a.high < b.low for a, b in zip(ends, ends[1:]))
