@@ -17,9 +17,9 @@ from coinlake.operators.incremental import high_water_mark, newer_than
 from coinlake.plans import incremental, warehouse
 from coinlake.plans.builds import build_warehouse
 from coinlake.plans.pipeline import BUILD_ORDER, Warehouse
-from coinlake.session import RunClock, prepare
+from coinlake.session import RunClock, prepare, work_root
 from coinlake.sources.raw import ingest_csv_extract
-from coinlake.sources.tables import TableStore, write_table
+from coinlake.sources.tables import TableStore, merge_parts, write_table
 from tests.helpers import rows_of
 
 CLOCK = RunClock.of("2024-06-01T00:00:00+00:00")
@@ -130,3 +130,22 @@ def test_details_are_dealt_out_in_ranges_before_labels_repeat_them(spark):
     assert plan.index("status_id") < plan.index("RepartitionByExpression")  # the labels' join lies above
     ends = details.groupBy(F.spark_partition_id().alias("p")).agg(F.min("trade_id").alias("low"), F.max("trade_id").alias("high")).orderBy("low").collect()
     assert all(a.high < b.low for a, b in zip(ends, ends[1:]))
+
+
+def rows_copied(spark, work) -> int:
+    """Rows in the copies that ``work`` leaves beside the tables."""
+    folders = lambda: set(glob.glob(f"{work_root(spark).removeprefix('file:')}/copies/*"))
+    before = folders()
+    work()
+    return sum(spark.read.parquet(folder).count() for folder in folders() - before)
+
+
+def test_merging_copies_only_the_new_rows(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    write_table(spark.sql("select id, 'old' v, if(id = 9, null, id div 4) part from range(10)"), path, partition_by=["part"])
+    new = spark.sql("select 1L id, 'new' v, 0L part union all select 8, 'new', 1 union all select 9, 'new', 1")
+    assert rows_copied(spark, lambda: merge_parts(spark, path, new, "id", "part")) == 3
+    rows = {r.id: (r.v, r.part) for r in spark.read.parquet(path).collect()}
+    # Parts 2 and NULL lost their only rows.
+    assert rows == {n: ("new", n // 8) if n in (1, 8, 9) else ("old", n // 4) for n in range(10)}
+    assert spark.read.parquet(path).count() == 10
