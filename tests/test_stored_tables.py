@@ -19,7 +19,7 @@ from coinlake.plans.builds import build_warehouse
 from coinlake.plans.pipeline import BUILD_ORDER, Warehouse
 from coinlake.session import RunClock, prepare, work_root
 from coinlake.sources.raw import ingest_csv_extract
-from coinlake.sources.tables import TableStore, merge_parts, write_table
+from coinlake.sources.tables import TableStore, change_rows, merge_parts, write_table
 from tests.helpers import rows_of
 
 CLOCK = RunClock.of("2024-06-01T00:00:00+00:00")
@@ -149,3 +149,13 @@ def test_merging_copies_only_the_new_rows(spark, scratch_dir):
     # Parts 2 and NULL lost their only rows.
     assert rows == {n: ("new", n // 8) if n in (1, 8, 9) else ("old", n // 4) for n in range(10)}
     assert spark.read.parquet(path).count() == 10
+
+
+def test_changed_rows_stay_in_their_place(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    write_table(spark.sql("select id, 'old' v, id div 50 load_date from range(0, 100, 1, 4)"), path, partition_by=["load_date"])
+    after = spark.read.parquet(path).withColumn("is_new", F.col("id") == 7).withColumn("v", F.when(F.col("is_new"), "new").otherwise(F.col("v")))
+    changed = []
+    assert rows_copied(spark, lambda: changed.append(change_rows(spark, path, after, "is_new"))) == 0
+    assert changed == [1]
+    assert {r.id: r.v for r in spark.read.parquet(path).collect()} == {n: "new" if n == 7 else "old" for n in range(100)}
