@@ -90,3 +90,8 @@ def test_churn_score_beats_chance_on_held_out_outcomes(spark, small_dir):
     out = behavior.churn_likelihood(spark, small_dir)
     assert out.where("recency_days > 90 or trades < active_months").count() == 0
     assert out.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
+
+
+def test_churn_scores_read_activity_that_was_computed_once(spark, small_dir):
+    plan = behavior.churn_likelihood(spark, small_dir)._jdf.queryExecution().toString()
+    assert "raw_trades" not in plan and "trade_updated_time" not in plan
