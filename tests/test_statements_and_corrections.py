@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from coinlake.operators.boxes import count_in_boxes
-from coinlake.plans import corrections, statements
+from coinlake.plans import behavior, corrections, statements
 from coinlake.plans.behavior import mirrored_trades
 from coinlake.session import RunClock
 from coinlake.sources.raw import RAW_TABLES
@@ -71,6 +71,16 @@ def test_mirrors_equal_a_comparison_of_all_pairs(spark, many_ranges):
     assert got == {i: n for i, n in want.items() if n}
 
 
+def test_only_trades_that_may_have_a_mirror_are_counted(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(behavior, "count_in_boxes", lambda points, *rest: counted.append(points.count()) or count_in_boxes(points, *rest))
+    # One user buys at sizes and times far apart, and sells once at nearly the size of the last purchase.
+    rows = [(f"t{i}", "u", "X", "TSD1", None, Decimal(10) ** i, None, "TST1", hour(1000 * i)) for i in range(8)]
+    rows.append(("sale", "u", "X", "TSD2", None, Decimal("9900000"), None, "TST1", hour(7024)))
+    assert {r.trade_id: r.mirrors for r in mirrored_trades(spark.createDataFrame(rows, TRADES)).collect()} == {"t7": 1, "sale": 1}
+    assert counted == [2]
+
+
 def test_statements_follow_every_movement(spark):
     trade = lambda i, user, token, side, price, size, at, status="TST1": (f"t{i}", user, token, side, price and Decimal(price), size and Decimal(size), None, status, at)
     march, may, june = dt.datetime(2024, 3, 31, 23), dt.datetime(2024, 5, 31, 23, 59, 59, 999999), dt.datetime(2024, 6, 1)
