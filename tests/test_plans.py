@@ -66,3 +66,8 @@ def test_users_are_joined_only_for_what_is_asked(spark, small_dir):
 
     assert joins(table("user_journey")) == 1  # the signup date
     assert joins(analytics.monthly_active_users) == 0
+
+
+def test_staging_tests_each_layout_once(spark, small_dir):
+    plan = Warehouse.from_dir(spark, small_dir).table("stage_trades")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 4  # two numbers and two times
