@@ -71,3 +71,9 @@ def test_users_are_joined_only_for_what_is_asked(spark, small_dir):
 def test_staging_tests_each_layout_once(spark, small_dir):
     plan = Warehouse.from_dir(spark, small_dir).table("stage_trades")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 4  # two numbers and two times
+
+
+def test_key_checks_keep_no_wide_rows(spark, small_dir):
+    plan = checks.key_check_report(spark, small_dir)._jdf.queryExecution().withCachedData().toString()
+    assert "InMemoryRelation" in plan
+    assert not re.search(r"InMemoryRelation \[[^\]]*(sender_region|token_name#\d+, category#\d+, side_id)", plan)
