@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from coinlake.plans import staging, warehouse
 from coinlake.plans.builds import build_warehouse, incremental_build, warehouse_build
 from coinlake.plans.incremental import trade_facts_full_refresh, trade_facts_partition_merge
 from coinlake.plans.pipeline import BUILD_ORDER, Warehouse, load_raw
@@ -15,7 +16,8 @@ from coinlake.sources.raw import ingest_csv_extract, read_raw
 from coinlake.sources.tables import TableStore
 from coinlake.streaming import alerts
 from coinlake.streaming.fact_stream import StreamFolders, current_facts, current_hourly_volume, run_fact_stream
-from tests.helpers import rows_of
+from coinlake.streaming import merge_sink
+from tests.helpers import raw_frame, rows_of
 
 
 def _deliver(df, source, parts, start):
@@ -66,6 +68,40 @@ def test_transfer_stream_keeps_latest_version(spark, small_dir, scratch_dir, gra
     assert got.count() == both.select("transfer_id").distinct().count()
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_batches_are_staged_once_and_merged(spark, scratch_dir, monkeypatch, few):
+    """Made-up transfers: one gets a later version in another month, one an earlier version, one ties, one is new."""
+    prepare(spark)
+    monkeypatch.setattr(merge_sink, "bounded", lambda df: (df.persist(), few))
+    staged_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        staged_rows.add(1)
+        return value
+
+    sink = merge_sink.LatestVersionSink(
+        target=f"{scratch_dir}/target", quarantine=f"{scratch_dir}/quarantine", pending=f"{scratch_dir}/pending",
+        key="transfer_id", created="transfer_created_time", order=warehouse.transfer_version_order,
+        stage=lambda raw, clock: staging.stage_transfers(raw, clock).withColumn("transfer_id", counted("transfer_id")),
+        reject=lambda raw: staging.quarantine(raw, "raw_p2p_transfers"), clock=RunClock(),
+    )
+
+    def transfer(name, created, updated, amount="1"):
+        return (name, "U1", "U2", "KRL", amount, "SUCCESS", f"{created} 10:00:00", f"{updated} 10:00:00")
+
+    first = [transfer(name, "2024-01-05", "2024-03-01") for name in ("LATER", "EARLIER", "TIE")] + [transfer("STAYS", "2024-02-05", "2024-03-01")]
+    then = [
+        transfer("LATER", "2024-04-05", "2024-04-06", "2"), transfer("EARLIER", "2024-01-05", "2024-02-01", "2"),
+        transfer("TIE", "2024-01-05", "2024-03-01"), transfer("NEW", "2024-01-09", "2024-01-09"), transfer("WRONG", "2024-01-09", "2024-01-09", "x"),
+    ]
+    sink(raw_frame(spark, "raw_p2p_transfers", first), 0)
+    sink(raw_frame(spark, "raw_p2p_transfers", then), 1)
+    got = merge_sink.read_target(spark, sink.target).select("transfer_id", F.col("amount").cast("int"), F.month("transfer_created_time")).collect()
+    assert sorted(map(tuple, got)) == [("EARLIER", 1, 1), ("LATER", 2, 4), ("NEW", 1, 1), ("STAYS", 1, 2), ("TIE", 1, 1)]
+    assert staged_rows.value == len(first) + len(then) - 1
+
+
 def test_alert_stream_uses_only_earlier_batches(spark, small_dir, scratch_dir):
     prepare(spark)
     source = f"{scratch_dir}/source"
