@@ -14,13 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinlake.operators.incremental import high_water_mark, newer_than
-from coinlake.plans import incremental, warehouse
+from coinlake.plans import incremental, staging, warehouse
 from coinlake.plans.builds import build_warehouse
 from coinlake.plans.pipeline import BUILD_ORDER, Warehouse
 from coinlake.session import RunClock, prepare, work_root
 from coinlake.sources.raw import ingest_csv_extract
 from coinlake.sources.tables import TableStore, change_rows, merge_parts, write_table
-from tests.helpers import rows_of
+from tests.helpers import raw_frame, rows_of
 
 CLOCK = RunClock.of("2024-06-01T00:00:00+00:00")
 
@@ -159,3 +159,18 @@ def test_changed_rows_stay_in_their_place(spark, scratch_dir):
     assert rows_copied(spark, lambda: changed.append(change_rows(spark, path, after, "is_new"))) == 0
     assert changed == [1]
     assert {r.id: r.v for r in spark.read.parquet(path).collect()} == {n: "new" if n == 7 else "old" for n in range(100)}
+
+
+def test_trade_facts_are_moved_once_to_where_they_are_stored(spark):
+    """Made-up trades: one with three versions, two of which tie on time, and one repeated row."""
+    prepare(spark)
+
+    def trade(name, updated, price="1"):
+        return (name, "U1", "KRL", "BUY", price, "2", "FILLED", "2024-01-05 10:00:00", f"{updated} 10:00:00")
+
+    rows = [trade("A", "2024-01-05"), trade("A", "2024-01-06", "3"), trade("A", "2024-01-06", "2"), trade("B", "2024-01-05"), trade("B", "2024-01-05")]
+    staged = staging.stage_trades(raw_frame(spark, "raw_trades", rows), CLOCK)
+    facts = warehouse.trade_facts(staged, CLOCK, in_ranges=True)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(trade_id") == 1
+    assert sorted((r.trade_id, int(r.price_usd)) for r in facts.collect()) == [("A", 3), ("B", 1)]
